@@ -1,0 +1,46 @@
+"""Each job against its reference SQL in DuckDB, on every test scale and the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from tests.compare import assert_same
+from tests.conftest import data_root
+from tripflow.operators import clean, report
+from tripflow.plans import jobs
+
+CASES = {
+    "kpi_summary": (jobs.kpi_summary, report.KPI_SUMMARY_SQL),
+    "has_data": (jobs.has_data, report.HAS_DATA_SQL),
+    "trips_by_hour": (jobs.trips_by_hour, report.TRIPS_BY_HOUR_SQL),
+    "daily_trend": (jobs.daily_trend, report.DAILY_TREND_SQL),
+    "passenger_distribution": (jobs.passenger_distribution, report.PASSENGER_DISTRIBUTION_SQL),
+    "hour_by_date_counts": (jobs.hour_by_date_counts, report.HOUR_BY_DATE_COUNTS_SQL),
+    "daily_kpis": (jobs.daily_kpis, report.DAILY_KPIS_SQL),
+    "monthly_kpis": (jobs.monthly_kpis, report.MONTHLY_KPIS_SQL),
+    "date_bounds": (jobs.date_bounds, report.DATE_BOUNDS_SQL),
+    "filter_date_range": (jobs.filter_date_range, report.FILTER_DATE_RANGE_SQL),
+    "filter_not_null": (jobs.filter_not_null, report.FILTER_NOT_NULL_SQL),
+    "distance_values": (jobs.distance_values, report.DISTANCE_VALUES_SQL),
+    "plausible_fare_distance": (jobs.plausible_fare_distance, report.PLAUSIBLE_FARE_DISTANCE_SQL),
+    "bound_parameter_query": (jobs.bound_parameter_query, report.KPI_SUMMARY_SQL),
+    "scan_stored_trips": (jobs.scan_stored_trips, report.SCAN_STORED_TRIPS_SQL),
+    "loaded_row_count": (jobs.loaded_row_count, report.LOADED_ROW_COUNT_SQL),
+    "scan_raw_trips": (jobs.scan_raw_trips, clean.SCAN_RAW_TRIPS_SQL),
+    "project_trip_columns": (jobs.project_trip_columns, clean.PROJECT_TRIP_COLUMNS_SQL),
+    "drop_incomplete_trips": (jobs.drop_incomplete_trips, clean.DROP_INCOMPLETE_TRIPS_SQL),
+    "clean_trips": (jobs.clean_trips, clean.CLEAN_TRIPS_SQL),
+    "clean_row_count": (jobs.clean_row_count, clean.CLEAN_ROW_COUNT_SQL),
+}
+
+SCALES = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, name, scale):
+    job, sql = CASES[name]
+    sf_dir = os.path.join(data_root(), scale)
+    assert_same(job(spark, sf_dir), sql, sf_dir)
