@@ -8,8 +8,10 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tripflow.operators import clean, report
-from tripflow.plans import jobs
+from tripflow.operators import clean, histogram, profile, report, requests, stats
+from tripflow.plans import jobs, load
+from tripflow.plans import report as report_plan
+from tripflow.sources import csv, table
 
 CASES = {
     "kpi_summary": (jobs.kpi_summary, report.KPI_SUMMARY_SQL),
@@ -33,6 +35,35 @@ CASES = {
     "drop_incomplete_trips": (jobs.drop_incomplete_trips, clean.DROP_INCOMPLETE_TRIPS_SQL),
     "clean_trips": (jobs.clean_trips, clean.CLEAN_TRIPS_SQL),
     "clean_row_count": (jobs.clean_row_count, clean.CLEAN_ROW_COUNT_SQL),
+    "distance_histogram": (jobs.distance_histogram, histogram.DISTANCE_HISTOGRAM_SQL),
+    "fare_distance_fit": (jobs.fare_distance_fit, stats.FARE_DISTANCE_FIT_SQL),
+    "fare_outlier_trips": (jobs.fare_outlier_trips, stats.FARE_OUTLIER_TRIPS_SQL),
+    "delivery_summary": (jobs.delivery_summary, profile.DELIVERY_SUMMARY_SQL),
+    "late_arrivals_by_file": (jobs.late_arrivals_by_file, profile.LATE_ARRIVALS_BY_FILE_SQL),
+    "dirty_value_profile": (jobs.dirty_value_profile, profile.DIRTY_VALUE_PROFILE_SQL),
+    "duplicate_trip_profile": (jobs.duplicate_trip_profile, profile.DUPLICATE_TRIP_PROFILE_SQL),
+    "null_rate_by_column": (jobs.null_rate_by_column, profile.NULL_RATE_BY_COLUMN_SQL),
+    "resent_record_counts": (jobs.resent_record_counts, profile.RESENT_RECORD_COUNTS_SQL),
+    "quarantine_incomplete_records": (
+        jobs.quarantine_incomplete_records, clean.QUARANTINE_INCOMPLETE_RECORDS_SQL),
+    "number_clean_trips": (jobs.number_clean_trips, clean.NUMBER_CLEAN_TRIPS_SQL),
+    "load_trips_full_refresh": (jobs.load_trips_full_refresh, load.LOAD_TRIPS_FULL_REFRESH_SQL),
+    "create_trip_table": (jobs.create_trip_table, table.CREATE_TRIP_TABLE_SQL),
+    "trip_report": (jobs.trip_report, report_plan.TRIP_REPORT_SQL),
+    "load_then_report": (jobs.load_then_report, report_plan.LOAD_THEN_REPORT_SQL),
+    "csv_export_trips": (jobs.csv_export_trips, csv.CSV_EXPORT_TRIPS_SQL),
+    "csv_roundtrip_check": (jobs.csv_roundtrip_check, report_plan.CSV_ROUNDTRIP_CHECK_SQL),
+    "csv_bulk_load": (jobs.csv_bulk_load, csv.CSV_BULK_LOAD_SQL),
+    "csv_quarantine_load": (jobs.csv_quarantine_load, csv.CSV_QUARANTINE_LOAD_SQL),
+    "resolve_date_filters": (jobs.resolve_date_filters, requests.RESOLVE_DATE_FILTERS_SQL),
+    "report_for_requests": (jobs.report_for_requests, requests.REPORT_FOR_REQUESTS_SQL),
+    "daily_counts_for_requests": (
+        jobs.daily_counts_for_requests, requests.DAILY_COUNTS_FOR_REQUESTS_SQL),
+    "hourly_counts_for_requests": (
+        jobs.hourly_counts_for_requests, requests.HOURLY_COUNTS_FOR_REQUESTS_SQL),
+    "panel_sizes_for_requests": (
+        jobs.panel_sizes_for_requests, requests.PANEL_SIZES_FOR_REQUESTS_SQL),
+    "histogram_for_requests": (jobs.histogram_for_requests, requests.HISTOGRAM_FOR_REQUESTS_SQL),
 }
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

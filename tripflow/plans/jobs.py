@@ -9,9 +9,14 @@ span, distance cap 30 and fare cap 150.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.operators import clean, filters, report
+from tripflow.operators import clean, filters, histogram, profile, report, requests, stats
 from tripflow.operators.filters import Filters
+from tripflow.plans import load
+from tripflow.plans import report as report_plan
+from tripflow.scratch import fresh_path
+from tripflow.sources import csv, table
 from tripflow.schema import STORED_COLUMNS
 from tripflow.sources.parquet import raw_schema_report, read_raw, read_trips
 
@@ -132,3 +137,166 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_row_count(clean.clean_trips(raw_trips(spark, data_dir)))
+
+
+# Distributions of the report's trips.
+
+
+def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return histogram.distance_histogram(spark, stored_trips(spark, data_dir), Filters())
+
+
+def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_distance_quantiles(stored_trips(spark, data_dir), Filters())
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_fare_quantiles(stored_trips(spark, data_dir), Filters())
+
+
+def fare_distance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.fare_distance_fit(stored_trips(spark, data_dir), Filters())
+
+
+def fare_outlier_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.fare_outliers(stored_trips(spark, data_dir), Filters())
+
+
+def sampled_fare_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sampled_fare_distance(stored_trips(spark, data_dir), Filters())
+
+
+# Profiles of raw deliveries.
+
+
+def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.delivery_summary(raw_trips(spark, data_dir))
+
+
+def late_arrivals_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.late_arrivals_by_file(raw_trips(spark, data_dir))
+
+
+def dirty_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.dirty_value_profile(raw_trips(spark, data_dir))
+
+
+def duplicate_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.duplicate_trip_profile(raw_trips(spark, data_dir))
+
+
+def null_rate_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_rate_by_column(spark.read.parquet(table_path(data_dir, "trip_records")))
+
+
+def resent_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.resent_record_counts(raw_trips(spark, data_dir))
+
+
+def quarantine_incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records cleaning drops to a quarantine table and read it back."""
+    path = fresh_path(spark, "quarantine")
+    clean.incomplete_records(raw_trips(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("src_row", "source_file", "missing_column")
+
+
+# Numbering and loading.
+
+
+def number_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.numbered_trips(raw_trips(spark, data_dir))
+
+
+def load_trips_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load.full_refresh(spark, raw_trips(spark, data_dir), fresh_path(spark, "taxi_trips"))
+
+
+def create_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create-if-absent on the folder's stored table, which exists, so nothing changes."""
+    path = table_path(data_dir, "taxi_trips")
+    existed = table.ensure_table(spark, path)
+    rows = read_trips(spark, path).agg(F.count(F.lit(1)).alias("table_rows"))
+    return rows.select(F.lit(existed).alias("existed"), "table_rows")
+
+
+def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plan.panel_sizes(stored_trips(spark, data_dir), Filters())
+
+
+def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plan.load_then_report(
+        spark, raw_trips(spark, data_dir), fresh_path(spark, "taxi_trips")
+    )
+
+
+# CSV transfer.
+
+
+def csv_export_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = fresh_path(spark, "csv_export")
+    csv.write_csv(read_trips(spark, table_path(data_dir, "taxi_trips")), path)
+    return csv.read_csv(spark, path)
+
+
+def csv_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return report_plan.csv_roundtrip(
+        spark, read_trips(spark, table_path(data_dir, "taxi_trips")), fresh_path(spark, "csv_roundtrip")
+    )
+
+
+def _transfer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "transfer_lines")).select(
+        "file_name", "line_no", "line"
+    )
+
+
+def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    good, _rejected = csv.bulk_load_lines(_transfer_lines(spark, data_dir))
+    return good
+
+
+def csv_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load good lines; write bad lines with their reason to a quarantine table."""
+    good, bad = csv.quarantine_load_lines(_transfer_lines(spark, data_dir))
+    bad.write.parquet(fresh_path(spark, "csv_quarantine"))
+    return good
+
+
+# Report requests in one batch.
+
+
+def _batch(spark: SparkSession, data_dir: str) -> requests.RequestBatch:
+    reqs = spark.read.parquet(table_path(data_dir, "report_requests"))
+    return requests.RequestBatch(reqs, read_trips(spark, table_path(data_dir, "taxi_trips")))
+
+
+def resolve_date_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).resolved
+
+
+def report_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).kpis()
+
+
+def daily_counts_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).daily_counts()
+
+
+def hourly_counts_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).hourly_counts()
+
+
+def panel_sizes_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).panel_sizes()
+
+
+def histogram_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).histograms()
+
+
+def fare_points_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).fare_points()
+
+
+def sample_rows_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _batch(spark, data_dir).sample_rows()
