@@ -17,6 +17,7 @@ from tripflow.plans import load
 from tripflow.plans import report as report_plan
 from tripflow.scratch import fresh_path
 from tripflow.sources import csv, table
+from tripflow.streaming import trips as stream_trips
 from tripflow.schema import STORED_COLUMNS
 from tripflow.sources.parquet import raw_schema_report, read_raw, read_trips
 
@@ -300,3 +301,45 @@ def fare_points_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_rows_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).sample_rows()
+
+
+# Streams over the raw deliveries.
+
+
+def _delivery_stream_path(data_dir: str) -> str:
+    # A file stream reads folders or globs; the glob matches the table's file(s).
+    return table_path(data_dir, "trip_records") + "*"
+
+
+def streaming_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_path(spark, "stream_ingest")
+    query = stream_trips.ingest(spark, _delivery_stream_path(data_dir), f"{run}/sink", f"{run}/checkpoint")
+    stream_trips.wait(query)
+    return read_trips(spark, f"{run}/sink")
+
+
+def streaming_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_path(spark, "stream_kpis")
+    query = stream_trips.running_kpis(
+        spark, _delivery_stream_path(data_dir), f"{run}/result", f"{run}/checkpoint"
+    )
+    stream_trips.wait(query)
+    return spark.read.parquet(f"{run}/result")
+
+
+def streaming_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_path(spark, "stream_hours")
+    query = stream_trips.running_trips_by_hour(
+        spark, _delivery_stream_path(data_dir), f"{run}/result", f"{run}/checkpoint"
+    )
+    stream_trips.wait(query)
+    return spark.read.parquet(f"{run}/result")
+
+
+def streaming_daily_trend_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = fresh_path(spark, "stream_daily")
+    query = stream_trips.daily_trend_with_watermark(
+        spark, _delivery_stream_path(data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    stream_trips.wait(query)
+    return spark.read.schema("trip_date date, trip_count bigint").parquet(f"{run}/sink")

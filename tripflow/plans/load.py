@@ -172,3 +172,32 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
   AND NOT isnan(CAST(passenger_count AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(trip_distance AS VARCHAR)::DOUBLE)
   AND NOT isnan(CAST(fare_amount AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(total_amount AS VARCHAR)::DOUBLE)
 """
+
+_CLEAN_RECORDS_SQL = """
+SELECT source_file, src_row, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+       CAST(trunc(passenger_count) AS INTEGER) AS passenger_count, trip_distance, fare_amount, total_amount
+FROM trip_records
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+  AND NOT isnan(CAST(passenger_count AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(trip_distance AS VARCHAR)::DOUBLE)
+  AND NOT isnan(CAST(fare_amount AS VARCHAR)::DOUBLE) AND NOT isnan(CAST(total_amount AS VARCHAR)::DOUBLE)
+"""
+
+# Rows added when every delivery file is new to a table holding taxi_trips.
+LOAD_NEW_DELIVERY_FILES_SQL = f"""
+SELECT (SELECT max(id) FROM taxi_trips) + row_number() OVER (ORDER BY source_file, src_row) AS id,
+       pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, total_amount
+FROM ({_CLEAN_RECORDS_SQL})
+"""
+
+# taxi_trips after replacing the months the delivery touches.
+REPLACE_MONTH_PARTITIONS_SQL = f"""
+WITH n AS ({_CLEAN_RECORDS_SQL}),
+m AS (SELECT DISTINCT date_trunc('month', pickup_datetime) AS month FROM n)
+SELECT id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, total_amount
+FROM taxi_trips
+WHERE pickup_datetime IS NULL OR date_trunc('month', pickup_datetime) NOT IN (SELECT month FROM m)
+UNION ALL
+SELECT (SELECT max(id) FROM taxi_trips) + row_number() OVER (ORDER BY src_row) AS id,
+       pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, total_amount
+FROM n
+"""
