@@ -87,7 +87,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _field(parts: Column, i: int) -> Column:
-    return parts.getItem(i)
+    """Field ``i`` (from 0), NULL when the line has fewer fields."""
+    return F.get(parts, F.lit(i))
 
 
 def _check(text: Column, good_shape: Column, typed: Column) -> Column:
@@ -117,7 +118,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             value = text.try_cast("double")
             shape = text.rlike(NUMBER_SHAPE) | text.rlike(SPECIAL_SHAPE)
         typed[name] = F.when(text != "", value)
-        ok[name] = _check(text, shape, value)
+        ok[name] = F.coalesce(_check(text, shape, value), F.lit(False))
     reason = F.when(F.size(parts) != FIELDS, F.format_string("expected %d fields, found %d", F.lit(FIELDS), F.size(parts)))
     for name in DATA_COLUMNS:
         reason = reason.when(~ok[name], F.lit(f"bad {name}"))
