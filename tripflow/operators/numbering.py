@@ -6,11 +6,12 @@ A global ``row_number()`` puts every row in one task and
 1. Collapse rows that share the order key into one row with their multiplicity
    (rows sharing the key are copies). The hash aggregate combines map-side, so a
    key holding a third of all rows shrinks to one row before any shuffle.
-2. Cut the key space into blocks of ``block_size`` consecutive positions and sum
-   the multiplicities per block: a table with one row per block.
+2. Cut the key space into blocks of ``block_size`` consecutive positions and count
+   the input rows per block: a table with one row per block, combined map-side.
 3. A running sum over that small table gives each block's first id; a running sum
    inside each block gives each key's first id. Blocks hold at most
-   ``block_size`` keys, so no window partition grows with the data.
+   ``block_size`` keys, so no window partition grows with the data. The keys and
+   the block starts are both partitioned by block, which the window needs anyway.
 4. Expand each key back into its copies with consecutive ids. Keys with very
    many copies are first split into chunks that are spread over tasks.
 """
@@ -47,19 +48,20 @@ def number_rows(
         raise TypeError(f"the last order column {last!r} must be integral")
     values = [c for c in df.columns if c not in order_cols]
 
-    keyed = df.groupBy(*order_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in values]
-    )
     # Floor division in integer arithmetic, also right for negative positions.
-    keyed = keyed.withColumn(
-        "_block", F.expr(f"(`{last}` - pmod(`{last}`, {block_size})) div {block_size}")
-    )
+    block = F.expr(f"(`{last}` - pmod(`{last}`, {block_size})) div {block_size}").alias("_block")
     block_keys = [*order_cols[:-1], "_block"]
 
+    keyed = df.groupBy(*order_cols).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in values]
+    ).withColumn("_block", block)
+
+    # Rows per block straight from the input: each task combines its rows into one
+    # count per block before the (tiny) shuffle.
     before = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
     block_start = (
-        keyed.groupBy(*block_keys)
-        .agg(F.sum("_n").alias("_block_rows"))
+        df.groupBy(*order_cols[:-1], block)
+        .agg(F.count(F.lit(1)).alias("_block_rows"))
         .withColumn("_block_start", F.coalesce(F.sum("_block_rows").over(before), F.lit(0)))
         .drop("_block_rows")
     )
