@@ -34,18 +34,28 @@ def _rows(agg_row: DataFrame, names: list[str], key: str, value: str) -> DataFra
 
 
 def delivery_summary(raw: DataFrame) -> DataFrame:
-    """Per delivery file: records, distinct positions, kept and dropped records, pickup span."""
+    """Per delivery file: records, distinct positions, kept and dropped records, pickup span.
+
+    Two grouped aggregates: per (file, position), then per file. The first makes
+    the distinct count a plain count, without expanding rows for it.
+    """
     complete = ~missing_condition(raw)
     day = pickup_date("tpep_pickup_datetime")
+    per_position = raw.groupBy("source_file", "src_row").agg(
+        F.count(F.lit(1)).alias("n"),
+        _count_if(complete).alias("kept"),
+        F.min(day).alias("lo"),
+        F.max(day).alias("hi"),
+    )
     return (
-        raw.groupBy("source_file")
+        per_position.groupBy("source_file")
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.countDistinct("src_row").alias("positions"),
-            _count_if(complete).alias("clean_records"),
-            _count_if(~complete).alias("dropped_records"),
-            F.min(day).alias("min_pickup_date"),
-            F.max(day).alias("max_pickup_date"),
+            F.sum("n").cast("bigint").alias("records"),
+            F.count(F.lit(1)).alias("positions"),
+            F.sum("kept").cast("bigint").alias("clean_records"),
+            (F.sum("n") - F.sum("kept")).cast("bigint").alias("dropped_records"),
+            F.min("lo").alias("min_pickup_date"),
+            F.max("hi").alias("max_pickup_date"),
         )
         .orderBy("source_file")
     )
@@ -82,20 +92,32 @@ DIRTY_CHECKS = [
 
 
 def dirty_value_profile(raw: DataFrame) -> DataFrame:
-    """Counts of implausible values among the clean records, one row per check."""
-    trips = clean_trips(raw)
+    """Counts of implausible values among the clean records, one row per check.
+
+    Clean records are first grouped by their six values (so repeated trips are the
+    rows beyond one per group); every other check depends on those values only,
+    except the file-month check, which is counted inside each group.
+    """
     six = ["pickup_datetime", "dropoff_datetime", "passenger_count",
            "trip_distance", "fare_amount", "total_amount"]
-    counts = trips.agg(
-        _count_if(F.col("fare_amount") < 0).alias("negative_fare"),
-        _count_if(F.col("fare_amount") == 0).alias("zero_fare"),
-        _count_if(F.col("total_amount") < 0).alias("negative_total"),
-        _count_if(F.col("trip_distance") < 0).alias("negative_distance"),
-        _count_if(F.col("trip_distance") == 0).alias("zero_distance"),
-        _count_if(F.col("passenger_count") == 0).alias("zero_passengers"),
-        _count_if(F.col("dropoff_datetime") < F.col("pickup_datetime")).alias("dropoff_before_pickup"),
-        _count_if(month_start("pickup_datetime") != file_month()).alias("outside_file_month"),
-        (F.count(F.lit(1)) - F.countDistinct(*six)).alias("repeated_trip"),
+    groups = clean_trips(raw).groupBy(*six).agg(
+        F.count(F.lit(1)).alias("n"),
+        _count_if(month_start("pickup_datetime") != file_month()).alias("outside"),
+    )
+
+    def rows_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    counts = groups.agg(
+        rows_where(F.col("fare_amount") < 0).alias("negative_fare"),
+        rows_where(F.col("fare_amount") == 0).alias("zero_fare"),
+        rows_where(F.col("total_amount") < 0).alias("negative_total"),
+        rows_where(F.col("trip_distance") < 0).alias("negative_distance"),
+        rows_where(F.col("trip_distance") == 0).alias("zero_distance"),
+        rows_where(F.col("passenger_count") == 0).alias("zero_passengers"),
+        rows_where(F.col("dropoff_datetime") < F.col("pickup_datetime")).alias("dropoff_before_pickup"),
+        F.coalesce(F.sum("outside"), F.lit(0)).cast("bigint").alias("outside_file_month"),
+        F.coalesce(F.sum("n") - F.count(F.lit(1)), F.lit(0)).cast("bigint").alias("repeated_trip"),
     )
     return _rows(counts, DIRTY_CHECKS, "check_name", "row_count")
 

@@ -30,17 +30,20 @@ SAMPLE_LIMIT = 20
 SALTS = 16
 
 
-def resolve_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
+def resolve_requests(requests: DataFrame, trips: DataFrame, bounds=None) -> DataFrame:
     """Effective filter set of each request.
 
     A request with either date unset takes the table's earliest and latest pickup
     date for both; otherwise both dates stay as given, also when reversed or
-    outside the data. Caps pass through unchanged.
+    outside the data. Caps pass through unchanged. ``bounds`` (first and last
+    pickup date) is computed from ``trips`` when not given: one aggregate row.
     """
-    bounds = date_bounds(trips).first()
+    if bounds is None:
+        row = date_bounds(trips).first()
+        bounds = (row["min_date"], row["max_date"])
     unset = F.col("start_date").isNull() | F.col("end_date").isNull()
-    lo = F.lit(bounds["min_date"]).cast("date")
-    hi = F.lit(bounds["max_date"]).cast("date")
+    lo = F.lit(bounds[0]).cast("date")
+    hi = F.lit(bounds[1]).cast("date")
     return requests.select(
         "request_id",
         F.when(unset, lo).otherwise(F.col("start_date")).alias("start_date"),
@@ -55,9 +58,9 @@ class RequestBatch:
 
     def __init__(self, requests: DataFrame, trips: DataFrame):
         self.trips = trips.where(F.col("pickup_datetime").isNotNull())
-        self.resolved = resolve_requests(requests, trips)
         bounds = date_bounds(trips).first()
         self.lo, self.hi = bounds["min_date"], bounds["max_date"]
+        self.resolved = resolve_requests(requests, trips, (self.lo, self.hi))
 
     # Filter sets and their dates.
 
@@ -334,29 +337,79 @@ class RequestBatch:
         )
         return self.back_to_requests(per_set, cols)
 
-    def _top_per_set(self, rows: DataFrame, cols: list[str], n: int) -> DataFrame:
-        """At most ``n`` rows per filter set, lowest ids first, without one huge window.
+    def _first_per_group(self, rows: DataFrame, keys: list[str], n: int) -> DataFrame:
+        """The ``n`` lowest-id rows of each group, with their rank ``_rank`` (from 1).
 
-        A first window keeps ``n`` rows per (filter set, salt), spreading each set
-        over ``SALTS`` partitions; the second ranks at most ``n * SALTS`` rows per set.
+        A salted first pass keeps ``n`` rows per (group, salt), so a hot group is
+        ranked by ``SALTS`` tasks; the second pass ranks at most ``n * SALTS`` rows.
         """
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
-        w1 = Window.partitionBy(*cols, "_salt").orderBy("id")
+        w1 = Window.partitionBy(*keys, "_salt").orderBy("id")
         first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n)
-        w2 = Window.partitionBy(*cols).orderBy("id")
-        return first.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= n).drop(
-            "_salt", "_r"
-        )
+        w2 = Window.partitionBy(*keys).orderBy("id")
+        return first.withColumn("_rank", F.row_number().over(w2)).where(
+            F.col("_rank") <= n
+        ).drop("_salt", "_r")
 
     def fare_points(self, n: int = SCATTER_LIMIT) -> DataFrame:
-        days = self.set_days()
-        points = self.trips.where(
-            plausible_condition(F.lit(float("inf")), F.lit(float("inf")))
-        ).select(pickup_date("pickup_datetime").alias("trip_date"), "id", "trip_distance", "fare_amount")
-        rows = days.join(points, "trip_date").where(
-            (F.col("trip_distance") <= F.col("max_distance")) & (F.col("fare_amount") <= F.col("max_fare"))
+        """At most ``n`` plausible distance and fare pairs per request.
+
+        Trips are bucketed by date and integer distance and fare (``ceil``), and each
+        bucket keeps its ``n`` lowest ids. A filter set walks its qualifying buckets in
+        (date, distance, fare) order, using bucket counts only, and takes whole
+        buckets until ``n`` rows are reached, the last one partly. So each filter set
+        touches at most about ``2 n`` trip rows, however many trips its range holds.
+        """
+        keys = ["trip_date", "d_bucket", "f_bucket"]
+        capped = F.least(F.col("n"), F.lit(n))
+        cand = (
+            self.set_days()
+            .join(self._plausible_buckets(), "trip_date")
+            .where(
+                (F.col("d_bucket") <= F.col("max_distance"))
+                & (F.col("f_bucket") <= F.col("max_fare"))
+            )
+            .withColumn("n", capped)
+        )
+        dates_before = Window.partitionBy(*FS).orderBy("trip_date").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        needed_dates = (
+            cand.groupBy(*FS, "trip_date")
+            .agg(F.sum("n").alias("q"))
+            .withColumn("_date_before", F.coalesce(F.sum("q").over(dates_before), F.lit(0)))
+            .where(F.col("_date_before") < n)
+            .drop("q")
+        )
+        buckets_before = (
+            Window.partitionBy(*FS, "trip_date")
+            .orderBy("d_bucket", "f_bucket")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        needed = (
+            cand.join(needed_dates, [*FS, "trip_date"])
+            .withColumn(
+                "_before",
+                F.col("_date_before") + F.coalesce(F.sum("n").over(buckets_before), F.lit(0)),
+            )
+            .where(F.col("_before") < n)
+            .select(*FS, *keys, "_before")
+        )
+        d, fa = F.col("trip_distance"), F.col("fare_amount")
+        points = self.trips.where(plausible_condition(F.lit(float("inf")), F.lit(float("inf")))).select(
+            pickup_date("pickup_datetime").alias("trip_date"),
+            F.ceil(d).alias("d_bucket"),
+            F.ceil(fa).alias("f_bucket"),
+            "id",
+            "trip_distance",
+            "fare_amount",
+        )
+        ranked = self._first_per_group(points, keys, n)
+        per_set = (
+            needed.join(ranked, keys)
+            .where(F.col("_rank") <= F.lit(n) - F.col("_before"))
+            .select(*FS, "trip_distance", "fare_amount")
         )
-        per_set = self._top_per_set(rows, FS, n).select(*FS, "trip_distance", "fare_amount")
         return self.back_to_requests(per_set)
 
     def sample_rows(self, n: int = SAMPLE_LIMIT) -> DataFrame:
@@ -370,7 +423,7 @@ class RequestBatch:
         w = Window.partitionBy("trip_date").orderBy("id")
         firsts = per_date.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
         rows = self.set_days(cols).join(firsts, "trip_date")
-        per_set = self._top_per_set(rows, cols, n).select(*cols, *STORED_COLUMNS)
+        per_set = self._first_per_group(rows, cols, n).select(*cols, *STORED_COLUMNS)
         return self.back_to_requests(per_set, cols)
 
 

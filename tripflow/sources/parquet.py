@@ -74,11 +74,13 @@ def files_missing_columns(spark: SparkSession, raw: DataFrame) -> DataFrame:
     def footer_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import pyarrow.parquet as pq
 
+        from pyarrow import fs as pafs
+
         for pdf in batches:
             out = []
             for path in pdf["path"]:
-                local = path[len("file:"):] if path.startswith("file:") else path
-                names = set(pq.read_schema(local).names)
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                names = set(pq.read_schema(inner, filesystem=filesystem).names)
                 out.append(",".join(c for c in needed if c not in names))
             yield pd.DataFrame({"path": pdf["path"], "missing": out})
 
@@ -97,7 +99,8 @@ def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> Data
     """
     raw = spark.read.parquet(*paths)
     check_raw_schema(raw)
-    if check_files:
+    # With one file the dataset schema is that file's own footer, already checked.
+    if check_files and len(raw.inputFiles()) > 1:
         bad = files_missing_columns(spark, raw).take(5)
         if bad:
             raise MissingColumnError(
