@@ -96,3 +96,26 @@ def test_month_refresh_keeps_other_months_and_reruns_the_same(spark, raw):
     assert len(kept) == 12
     new_ids = sorted(r[0] for r in once if r[0] > 12)
     assert new_ids == list(range(13, 13 + len(new_ids)))
+
+
+def test_csv_lines_replace_table_in_file_and_line_order(spark):
+    ok = "2025-01-03 19:25:58,2025-01-03 19:31:30,{},0.49,8.63,14.59"
+    # Made-up transfer files: "b" holds a bad line and loads nothing.
+    lines = spark.createDataFrame(
+        [("c", 2, ok.format(3)), ("a", 1, ok.format(1)), ("c", 1, ok.format(2)),
+         ("b", 1, ok.format(9)), ("b", 2, "bad")],
+        "file_name string, line_no bigint, line string",
+    )
+    path = fresh_path(spark, "t")
+    summary = load.load_csv_lines(spark, lines, path).first()
+    assert tuple(summary) == (2, 1, 3)
+    rows = read_trips(spark, path).orderBy("id").collect()
+    assert [(r["id"], r["passenger_count"]) for r in rows] == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_scale_settings_size_partitions():
+    from tripflow.settings import scale_settings
+
+    conf = scale_settings(100 * (1 << 40), total_cores=8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"

@@ -55,6 +55,7 @@ CASES = {
     "csv_roundtrip_check": (jobs.csv_roundtrip_check, report_plan.CSV_ROUNDTRIP_CHECK_SQL),
     "csv_bulk_load": (jobs.csv_bulk_load, csv.CSV_BULK_LOAD_SQL),
     "csv_quarantine_load": (jobs.csv_quarantine_load, csv.CSV_QUARANTINE_LOAD_SQL),
+    "csv_table_load": (jobs.csv_table_load, load.CSV_TABLE_LOAD_SQL),
     "resolve_date_filters": (jobs.resolve_date_filters, requests.RESOLVE_DATE_FILTERS_SQL),
     "report_for_requests": (jobs.report_for_requests, requests.REPORT_FOR_REQUESTS_SQL),
     "daily_counts_for_requests": (

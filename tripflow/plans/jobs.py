@@ -343,3 +343,8 @@ def streaming_daily_trend_watermark(spark: SparkSession, data_dir: str) -> DataF
     )
     stream_trips.wait(query)
     return spark.read.schema("trip_date date, trip_count bigint").parquet(f"{run}/sink")
+
+
+def csv_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a fresh stored table with the transfer files that have no bad line."""
+    return load.load_csv_lines(spark, _transfer_lines(spark, data_dir), fresh_path(spark, "csv_table"))

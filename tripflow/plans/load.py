@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.clean import clean_trips
 from tripflow.operators.numbering import number_rows
 from tripflow.schema import STORED_COLUMNS
-from tripflow.sources import table
+from tripflow.sources import csv, table
 from tripflow.sources.parquet import read_trips
 
 LOG_DIR = "_loads"
@@ -62,6 +62,25 @@ def full_refresh(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     return spark.createDataFrame([(ready, loaded)], "rows_ready bigint, rows_loaded bigint")
 
 
+def load_csv_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Replace the stored table with the rows of every transfer file without a bad line.
+
+    ``lines`` holds (file_name, line_no, line), e.g. from ``csv.read_lines``. A file
+    with any bad line loads nothing; ids number the loaded rows 1..N in file-name
+    then line order. Returns one row: files_loaded, files_rejected, rows_loaded.
+    """
+    good, rejected = csv.bulk_load_lines(lines)
+    table.ensure_table(spark, path)
+    rows = number_rows(good, ["file_name", "line_no"]).select(*STORED_COLUMNS)
+    table.replace_trips(rows, path)
+    loaded = read_trips(spark, path).count()
+    files = lines.select("file_name").distinct().count()
+    bad = rejected.count()
+    return spark.createDataFrame(
+        [(files - bad, bad, loaded)], "files_loaded bigint, files_rejected bigint, rows_loaded bigint"
+    )
+
+
 def _log_path(path: str) -> str:
     return f"{path.rstrip('/')}/{LOG_DIR}"
 
@@ -201,3 +220,12 @@ SELECT (SELECT max(id) FROM taxi_trips) + row_number() OVER (ORDER BY src_row) A
        pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, total_amount
 FROM n
 """
+
+# Files loaded and rejected, and rows loaded, when the transfer files replace the table.
+CSV_TABLE_LOAD_SQL = csv.PARSED_LINES_SQL + """
+SELECT (SELECT count(DISTINCT file_name) FROM t WHERE file_name NOT IN (SELECT file_name FROM t WHERE NOT good))::BIGINT
+         AS files_loaded,
+       (SELECT count(DISTINCT file_name) FROM t WHERE NOT good)::BIGINT AS files_rejected,
+       (SELECT count(*) FROM t WHERE file_name NOT IN (SELECT file_name FROM t WHERE NOT good))::BIGINT
+         AS rows_loaded
+"""

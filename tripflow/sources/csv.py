@@ -180,7 +180,7 @@ def multiset_difference(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFram
 
 
 # Reference SQL (DuckDB) for loading the transfer lines.
-_PARSED_LINES_SQL = r"""
+PARSED_LINES_SQL = r"""
 WITH s AS (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM transfer_lines),
 p AS (
   SELECT file_name, line_no, line, len(f) AS nf,
@@ -208,13 +208,13 @@ t AS (
   FROM p)
 """
 
-CSV_QUARANTINE_LOAD_SQL = _PARSED_LINES_SQL + """
+CSV_QUARANTINE_LOAD_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, pickup_datetime, dropoff_datetime, passenger_count,
        trip_distance, fare_amount, total_amount
 FROM t WHERE good
 """
 
-CSV_BULK_LOAD_SQL = _PARSED_LINES_SQL + """
+CSV_BULK_LOAD_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, pickup_datetime, dropoff_datetime, passenger_count,
        trip_distance, fare_amount, total_amount
 FROM t WHERE file_name NOT IN (SELECT file_name FROM t WHERE NOT good)

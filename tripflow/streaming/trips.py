@@ -56,10 +56,15 @@ def ingest(
     clean = clean_trips(read_deliveries(spark, source, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = number_rows(
-            batch.drop("source_file"), ["src_row"], start_after=batch_id << BATCH_ID_SHIFT
-        ).select(*STORED_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+        # Numbering reads the batch twice (block sizes, then rows); keep it in memory.
+        batch = batch.persist()
+        try:
+            rows = number_rows(
+                batch.drop("source_file"), ["src_row"], start_after=batch_id << BATCH_ID_SHIFT
+            ).select(*STORED_COLUMNS)
+            rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
