@@ -11,7 +11,7 @@ from tests.conftest import data_root
 from tripflow.operators import clean, histogram, profile, report, requests, stats
 from tripflow.plans import jobs, load
 from tripflow.plans import report as report_plan
-from tripflow.sources import csv, table
+from tripflow.sources import csv, parquet, table
 
 CASES = {
     "kpi_summary": (jobs.kpi_summary, report.KPI_SUMMARY_SQL),
@@ -31,6 +31,7 @@ CASES = {
     "scan_stored_trips": (jobs.scan_stored_trips, report.SCAN_STORED_TRIPS_SQL),
     "loaded_row_count": (jobs.loaded_row_count, report.LOADED_ROW_COUNT_SQL),
     "scan_raw_trips": (jobs.scan_raw_trips, clean.SCAN_RAW_TRIPS_SQL),
+    "validate_raw_schema": (jobs.validate_raw_schema, parquet.VALIDATE_RAW_SCHEMA_SQL),
     "project_trip_columns": (jobs.project_trip_columns, clean.PROJECT_TRIP_COLUMNS_SQL),
     "drop_incomplete_trips": (jobs.drop_incomplete_trips, clean.DROP_INCOMPLETE_TRIPS_SQL),
     "clean_trips": (jobs.clean_trips, clean.CLEAN_TRIPS_SQL),

@@ -128,3 +128,23 @@ def read_trips(spark: SparkSession, path: str, with_partition: bool = False) ->
     if with_partition and PARTITION_COLUMN in trips.columns:
         return trips.select(*STORED_COLUMNS, PARTITION_COLUMN)
     return trips.select(*STORED_COLUMNS)
+
+
+# Reference SQL (DuckDB): the needed columns as the raw table declares them.
+VALIDATE_RAW_SCHEMA_SQL = """
+WITH need(column_name, ord) AS (VALUES
+  ('tpep_pickup_datetime', 1), ('tpep_dropoff_datetime', 2), ('passenger_count', 3),
+  ('trip_distance', 4), ('fare_amount', 5), ('total_amount', 6)),
+d AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'trip_records')
+SELECT need.column_name,
+       d.column_name IS NOT NULL AS present,
+       CASE d.data_type WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float' WHEN 'BIGINT' THEN 'bigint'
+                        WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint'
+                        ELSE lower(d.data_type) END AS source_type,
+       coalesce(CASE WHEN need.ord <= 2 THEN d.data_type IN ('TIMESTAMP', 'TIMESTAMP WITH TIME ZONE')
+                     ELSE d.data_type IN ('DOUBLE', 'FLOAT', 'BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT')
+                          OR d.data_type LIKE 'DECIMAL%' END, false) AS usable
+FROM need LEFT JOIN d USING (column_name)
+ORDER BY need.ord
+"""
