@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.scalar import month_start, pickup_date, timestamp_ntz_literal
+from tripflow.functions.scalar import pickup_date, timestamp_ntz_literal
 from tripflow.schema import PARTITION_COLUMN
 
 DEFAULT_MAX_DISTANCE = 30
@@ -139,8 +139,3 @@ def resolve_filters(trips: DataFrame, f: Filters) -> Filters:
         return f
     row = date_bounds(trips).first()
     return dataclasses.replace(f, start_date=row["min_date"], end_date=row["max_date"])
-
-
-def month_condition(months: Column, ts: str = "pickup_datetime") -> Column:
-    """Predicate matching pickups whose month start equals ``months``."""
-    return month_start(ts) == months

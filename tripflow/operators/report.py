@@ -144,9 +144,11 @@ WHERE pickup_datetime >= CAST(:start_date AS TIMESTAMP_NTZ)
 def bound_parameter_query(spark: SparkSession, trips: DataFrame, f: Filters) -> DataFrame:
     """The headline-figures query run as SQL text with its filters bound by name.
 
-    Dates must be ``datetime.date`` values (checked by ``Filters``); text such as an
-    injection attempt is rejected before Spark sees it. Unset dates resolve to the
-    table's date bounds first. The caps are bound too, though the query ignores them.
+    Dates must be ``datetime.date`` values and caps numbers (checked by
+    ``Filters``); text such as an injection attempt is rejected before Spark sees it,
+    and bound values are typed literals that can never change the query. Unset dates
+    resolve to the table's date bounds first. The caps are bound too, though the
+    headline figures do not use them.
     """
     resolved = resolve_filters(trips, f)
     if resolved.full_span:
@@ -157,6 +159,8 @@ def bound_parameter_query(spark: SparkSession, trips: DataFrame, f: Filters) ->
         args={
             "start_date": resolved.start_date,
             "end_date": resolved.end_date,
+            "max_distance": float(resolved.max_distance),
+            "max_fare": float(resolved.max_fare),
         },
         trips=trips,
     )

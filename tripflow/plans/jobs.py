@@ -252,7 +252,9 @@ def _transfer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    good, _rejected = csv.bulk_load_lines(_transfer_lines(spark, data_dir))
+    """Rows of the files without a bad line; rejected files and first bad lines are written."""
+    good, rejected = csv.bulk_load_lines(_transfer_lines(spark, data_dir))
+    rejected.write.parquet(fresh_path(spark, "csv_rejected_files"))
     return good
 
 

@@ -13,6 +13,7 @@ from tripflow.operators.filters import (
     distance_values,
     in_date_range,
     plausible_condition,
+    resolve_filters,
 )
 from tripflow.operators.histogram import DEFAULT_BINS
 from tripflow.plans import load
@@ -42,10 +43,14 @@ def report_panels(spark: SparkSession, trips: DataFrame, f: Filters) -> dict[str
 def panel_sizes(trips: DataFrame, f: Filters) -> DataFrame:
     """Row count of every report panel, from one aggregate pass over one read.
 
-    The distinct hours, dates and passenger counts are small bounded sets (24
-    hours, one entry per calendar date or seat count), so they are collected as
-    sets in the same pass instead of running one distinct aggregation per panel.
+    Unset dates are first resolved from the table's date bounds. Both passes use the
+    same DataFrame, whose file listing is fixed when it is created, so bounds and
+    panels see one consistent table. The distinct hours, dates and passenger counts
+    are small bounded sets (24 hours, one entry per calendar date or seat count), so
+    they are collected as sets in the same pass instead of running one distinct
+    aggregation per panel.
     """
+    f = resolve_filters(trips, f)
     rows = in_date_range(trips, f)
     counts = rows.agg(
         F.count(F.lit(1)).alias("rows"),
