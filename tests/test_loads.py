@@ -47,6 +47,14 @@ def test_reload_is_idempotent_and_removes_old_months(spark, raw):
     assert {m.isoformat()[:7] for m in months} <= {"2024-12", "2025-01"}
 
 
+def test_full_refresh_of_an_empty_delivery(spark, raw):
+    path = fresh_path(spark, "t")
+    load.full_refresh(spark, raw, path)
+    summary = load.full_refresh(spark, raw.limit(0), path).first()
+    assert tuple(summary) == (0, 0)
+    assert read_trips(spark, path).count() == 0
+
+
 def test_replace_with_no_rows_leaves_empty_readable_table(spark, raw):
     path = fresh_path(spark, "t")
     load.full_refresh(spark, raw, path)

@@ -34,6 +34,8 @@ def scale_settings(
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
         "spark.sql.parquet.filterPushdown": "true",
+        # min/max/count of a column (such as the largest stored id) from file footers.
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
 
