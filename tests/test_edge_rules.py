@@ -80,3 +80,14 @@ def test_reversed_range_is_empty(trips):
     f = Filters(JAN2, JAN1)
     assert tuple(report.kpi_summary(trips, f).first()) == (0, 0.0, 0.0, 0.0)
     assert report.has_data(trips, f).first()["has_data"] is False
+
+
+def test_report_panels_agree_with_panel_sizes(spark, trips):
+    from tripflow.plans.report import panel_sizes, report_panels
+
+    for f in (Filters(JAN1, JAN2), Filters(), Filters(JAN2, JAN1, max_distance=5, max_fare=20)):
+        panels = report_panels(spark, trips, f)
+        sizes = {r["panel"]: r["row_count"] for r in panel_sizes(trips, f).collect()}
+        assert set(panels) == set(sizes)
+        for name, df in panels.items():
+            assert df.count() == sizes[name], name
