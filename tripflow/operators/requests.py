@@ -256,7 +256,20 @@ class RequestBatch:
         """
         cols = ["start_date", "end_date", "max_distance"]
         days = self.set_days(cols)
-        buckets = self._distance_buckets()
+        # Distinct distances per date (0 <= d, NaN out), and their integer buckets;
+        # both come from one scan of the trips.
+        values = (
+            self.trips.where(distance_condition(F.lit(float("inf"))))
+            .groupBy(
+                pickup_date("pickup_datetime").alias("trip_date"),
+                F.col("trip_distance").alias("x"),
+            )
+            .agg(F.count(F.lit(1)).alias("n"))
+            .withColumn("bucket", F.ceil("x"))
+        )
+        buckets = values.groupBy("trip_date", "bucket").agg(
+            F.min("x").alias("d_min"), F.max("x").alias("d_max")
+        )
         spans = (
             days.join(buckets, "trip_date")
             .where(F.col("bucket") <= F.col("max_distance"))
@@ -279,16 +292,6 @@ class RequestBatch:
         )
         sets = sets.select(*cols, lo.alias("lo"), hi.alias("hi"))
         binnings = sets.select("lo", "hi", "max_distance").distinct()
-
-        values = (
-            self.trips.where(distance_condition(F.lit(float("inf"))))
-            .groupBy(
-                pickup_date("pickup_datetime").alias("trip_date"),
-                F.col("trip_distance").alias("x"),
-            )
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("bucket", F.ceil("x"))
-        )
         binning_buckets = binnings.withColumn(
             "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("max_distance").cast("bigint")))
         )

@@ -128,16 +128,19 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     then position. Safe to rerun, and to rerun after a stop at any point.
     """
     table.ensure_table(spark, path)
+    has_log = table.path_exists(spark, _log_path(path))
     log = read_load_log(spark, path)
     start_max = table.max_id(spark, path)
+    base = start_max
 
-    pending = _open_run(log, "append")
+    pending = _open_run(log, "append") if has_log else None
     if pending is not None:
-        _run_id, base, token, files = pending
+        run, pending_base, token, files = pending
         batch = raw.join(files.distinct(), "source_file", "left_semi")
-        _append_missing(spark, numbered_trips(batch, base, by_file=True), path, base)
-        _write_log(spark, path, [(_run_id, "append", "committed", None, base, token)])
+        _append_missing(spark, numbered_trips(batch, pending_base, by_file=True), path, pending_base)
+        _write_log(spark, path, [(run, "append", "committed", None, pending_base, token)])
         log = read_load_log(spark, path)
+        base = table.max_id(spark, path)
 
     loaded = log.where((F.col("kind") == "append") & (F.col("stage") == "planned")).select(
         "source_file"
@@ -146,8 +149,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     # The new file names (not their rows) go through the driver into the load log.
     files = [r["source_file"] for r in new_files.collect()]
     if files:
-        run = _next_run(log)
-        base = table.max_id(spark, path)
+        run = _next_run(log) if has_log or pending is not None else 1
         token = uuid.uuid4().hex
         _write_log(spark, path, [(run, "append", "planned", f, base, token) for f in files])
         planned = read_load_log(spark, path).where(
