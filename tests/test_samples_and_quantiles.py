@@ -67,6 +67,9 @@ def test_seeded_sample_is_uniform_and_repeatable(trips):
     a = [r["id"] for r in stats.sampled_fare_distance(trips, Filters(), seed=7).collect()]
     b = [r["id"] for r in stats.sampled_fare_distance(trips.repartition(5), Filters(), seed=7).collect()]
     assert sorted(a) == sorted(b) and len(set(a)) == 5000
+    ranked = plausible_fares(trips, Filters()).withColumn("r", stats.sample_rank(7))
+    brute = [r["id"] for r in ranked.orderBy("r", "id").limit(5000).collect()]
+    assert sorted(a) == sorted(brute)
     rows = plausible_fares(trips, Filters()).join(
         trips.select("id", F.to_date("pickup_datetime").alias("d")), "id"
     ).collect()

@@ -3,8 +3,8 @@ least-squares fit of fare on distance, fare outliers and a seeded uniform sample
 
 Quantiles use Spark's mergeable quantile sketch, the fit uses the built-in
 regression aggregates (one pass, numerically stable co-moments), and the sample
-ranks rows by a seeded hash, so all of them run in one distributed pass with
-bounded state per task.
+ranks rows by a seeded hash and keeps only rows under a rank threshold, so all of
+them run as distributed passes with bounded state per task.
 """
 
 from __future__ import annotations
@@ -105,23 +105,39 @@ def fare_outliers(trips: DataFrame, f: Filters, k: float = OUTLIER_K) -> DataFra
     )
 
 
+def sample_rank(seed: int, key: str = "id"):
+    """A seeded pseudo-random number in [0, 1) per row, from a hash of ``key``.
+
+    It does not depend on partitioning or order, so the same seed and input always
+    give the same sample.
+    """
+    bits = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return bits.cast("double") / F.lit(float(2**63))
+
+
 def sampled_fare_distance(
     trips: DataFrame, f: Filters, n: int = SAMPLE_SIZE, seed: int = 42
 ) -> DataFrame:
     """A seeded uniform sample of ``n`` distinct plausible trips (all when fewer).
 
-    Each row gets a pseudo-random rank from a seeded hash of its id, which does not
-    depend on partitioning, and the ``n`` lowest ranks are kept by a per-task top-n
-    followed by a merge of at most ``n`` rows per task.
+    The sample is the ``n`` rows with the smallest seeded rank, so every subset of
+    size ``n`` is equally likely. Rather than ranking all rows, a first pass counts
+    the qualifying rows, and only rows whose rank falls under a threshold that keeps
+    about ``n`` plus a wide margin are ranked; if fewer than ``n`` pass (very
+    unlikely), the threshold is raised. No task or the driver ever holds more than a
+    few times ``n`` rows.
     """
-    rank = F.xxhash64(F.lit(seed), F.col("id"))
-    return (
-        plausible_fares(trips, f)
-        .withColumn("_rank", rank)
-        .orderBy("_rank", "id")
-        .limit(n)
-        .select("id", "trip_distance", "fare_amount")
-    )
+    points = plausible_fares(trips, f).withColumn("_rank", sample_rank(seed))
+    total = points.count()
+    if total <= n:
+        return points.select("id", "trip_distance", "fare_amount")
+    fraction = min(1.0, (n + 10 * n**0.5 + 100) / total)
+    while True:
+        candidates = points.where(F.col("_rank") < F.lit(fraction))
+        if fraction >= 1.0 or candidates.count() >= n:
+            break
+        fraction = min(1.0, fraction * 2)
+    return candidates.orderBy("_rank", "id").limit(n).select("id", "trip_distance", "fare_amount")
 
 
 # Reference SQL (DuckDB) for the default filters: whole span, caps 30 and 150.
