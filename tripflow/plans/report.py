@@ -92,13 +92,9 @@ def csv_roundtrip(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame
     """Export ``trips`` to headerless CSV at ``path``, read it back and count differences."""
     csv.write_csv(trips, path)
     back = csv.read_csv(spark, path)
-    written = trips.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    read = back.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    diff = csv.multiset_difference(trips.select(*DATA_COLUMNS), back, DATA_COLUMNS)
+    diff = csv.compare_multisets(trips.select(*DATA_COLUMNS), back, DATA_COLUMNS)
     return diff.select(
-        F.lit(written).cast("bigint").alias("rows_written"),
-        F.lit(read).cast("bigint").alias("rows_read"),
-        "rows_differing",
+        F.col("rows_a").alias("rows_written"), F.col("rows_b").alias("rows_read"), "rows_differing"
     )
 
 

@@ -161,22 +161,33 @@ def quarantine_load_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def multiset_difference(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
-    """One row: rows of ``a`` or ``b`` without an equal partner in the other.
+def compare_multisets(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: rows in ``a``, rows in ``b``, and rows of either without an equal partner.
 
     Doubles are compared bit for bit through their exact text (so -0.0 differs from
     0.0), timestamps to the microsecond and NULL equals NULL. One grouped aggregate
     over the union, combined map-side, so many identical rows cost one group.
     """
     def keyed(df: DataFrame, sign: int) -> DataFrame:
-        keys = [
-            F.col(c).cast("string").alias(c) for c in cols
-        ]
+        keys = [F.col(c).cast("string").alias(c) for c in cols]
         return df.select(*keys, F.lit(sign).alias("_sign"))
 
     both = keyed(a, 1).unionByName(keyed(b, -1))
-    per_row = both.groupBy(*cols).agg(F.sum("_sign").alias("_d"))
-    return per_row.agg(F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("rows_differing"))
+    per_row = both.groupBy(*cols).agg(
+        F.sum("_sign").alias("_d"),
+        F.count(F.when(F.col("_sign") > 0, F.lit(1))).alias("_a"),
+        F.count(F.when(F.col("_sign") < 0, F.lit(1))).alias("_b"),
+    )
+    return per_row.agg(
+        F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias("rows_a"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias("rows_b"),
+        F.coalesce(F.sum(F.abs("_d")), F.lit(0)).cast("bigint").alias("rows_differing"),
+    )
+
+
+def multiset_difference(a: DataFrame, b: DataFrame, cols: list[str]) -> DataFrame:
+    """One row: rows of ``a`` or ``b`` without an equal partner in the other."""
+    return compare_multisets(a, b, cols).select("rows_differing")
 
 
 # Reference SQL (DuckDB) for loading the transfer lines.
