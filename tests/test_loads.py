@@ -127,3 +127,20 @@ def test_scale_settings_size_partitions():
     conf = scale_settings(100 * (1 << 40), total_cores=8000)
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_files_without_positions_number_by_file_then_row(spark):
+    src = os.path.join(data_root(), "sf0.001", "trip_records.parquet")
+    folder = fresh_path(spark, "plain")
+    full = spark.read.parquet(src).orderBy("src_row")
+    first = full.where(F.col("src_row") <= 600).drop("src_row", "source_file")
+    second = full.where(F.col("src_row") > 600).drop("src_row", "source_file")
+    first.coalesce(1).write.parquet(f"{folder}/a")
+    second.coalesce(1).write.parquet(f"{folder}/b")
+    raw = read_raw(spark, f"{folder}/a", f"{folder}/b")
+    path = fresh_path(spark, "t")
+    load.full_refresh(spark, raw, path, by_file=True)
+    got = [tuple(r)[1:] for r in read_trips(spark, path).orderBy("id").collect()]
+    want = [tuple(r)[1:] for r in load.numbered_trips(
+        read_raw(spark, src)).orderBy("id").collect()]
+    assert got == want

@@ -1,7 +1,7 @@
 """Load jobs: full refresh, incremental loads of new delivery files and month refresh.
 
-All three clean the raw records, number the clean trips gap-free in source order
-(see ``tripflow.operators.numbering``) and write the stored table in one parallel
+Each load cleans the raw records, numbers the clean trips gap-free in source order
+(see ``tripflow.operators.numbering``) and writes the stored table in one parallel
 write. Row counts are observed during the write instead of by a second pass.
 
 Incremental loads and month refreshes keep a small load log inside the table
@@ -46,15 +46,19 @@ def numbered_trips(raw: DataFrame, start_after: int = 0, by_file: bool = False)
     return number_rows(clean, order, start_after=start_after).select(*STORED_COLUMNS)
 
 
-def full_refresh(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, raw: DataFrame, path: str, by_file: bool = False
+) -> DataFrame:
     """Replace the stored table at ``path`` with the clean, numbered raw records.
 
     Creates the table if absent, replaces every old row, and returns one row:
     ``rows_ready`` (counted while writing) and ``rows_loaded`` (read back after).
+    Ids follow ``src_row``, or file name then position with ``by_file`` (for files
+    whose positions restart in every file).
     """
     table.ensure_table(spark, path)
     observed = Observation("full_refresh")
-    table.replace_trips(numbered_trips(raw), path, observed)
+    table.replace_trips(numbered_trips(raw, by_file=by_file), path, observed)
     ready = int(observed.get["rows_written"])
     loaded = read_trips(spark, path).count()
     if ready != loaded:

@@ -96,6 +96,8 @@ def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> Data
     Numeric columns of any numeric type are read as double and timestamps as
     wall-clock timestamp_ntz; values pass through unchanged and other columns are
     dropped by the scan. A missing or unusable needed column fails the read.
+    Files without ``src_row``/``source_file`` columns get the row's index within its
+    file and the file's path instead.
     """
     raw = spark.read.parquet(*paths)
     check_raw_schema(raw)
@@ -108,9 +110,16 @@ def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> Data
                 + "; ".join(f"{r['path']}: {r['missing']}" for r in bad)
             )
     cols = []
-    for name in ("src_row", "source_file"):
-        if name in raw.columns:
-            cols.append(F.col(name).cast("bigint" if name == "src_row" else "string").alias(name))
+    if "src_row" in raw.columns:
+        cols.append(F.col("src_row").cast("bigint").alias("src_row"))
+    else:
+        # No recorded position: use the row's index inside its file. Source order is
+        # then file path, then row index (number with ``by_file=True``).
+        cols.append(F.col("_metadata.row_index").cast("bigint").alias("src_row"))
+    if "source_file" in raw.columns:
+        cols.append(F.col("source_file").cast("string").alias("source_file"))
+    else:
+        cols.append(F.col("_metadata.file_path").alias("source_file"))
     for name in TIME_COLUMNS:
         cols.append(F.col(name).cast("timestamp_ntz").alias(name))
     for name in NUMERIC_COLUMNS:
