@@ -84,7 +84,10 @@ def test_new_files_recover_from_a_stopped_run(spark, raw):
     load._write_log(spark, path, [(1, "append", "planned", f, 12, "stopped") for f in files])
     planned = load.numbered_trips(raw, 12, by_file=True)
     table.append_trips(planned.where(F.pmod("id", F.lit(2)) == 0), path)
+    status = load.load_log_status(spark, path).collect()
+    assert len(status) == len(files) and not any(r["committed"] for r in status)
     load.load_new_files(spark, raw, path)
+    assert all(r["committed"] for r in load.load_log_status(spark, path).collect())
     expected = sorted(tuple(r) for r in load.numbered_trips(edge_raw(spark)).collect()) + sorted(
         tuple(r) for r in planned.collect()
     )

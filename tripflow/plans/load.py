@@ -97,6 +97,19 @@ def read_load_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(log)
 
 
+def load_log_status(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery files recorded by incremental loads: run, file, starting id, committed.
+
+    One row per planned file; ``committed`` tells whether its run finished.
+    """
+    log = read_load_log(spark, path)
+    planned = log.where((F.col("kind") == "append") & (F.col("stage") == "planned"))
+    done = log.where(F.col("stage") == "committed").select("run", F.lit(True).alias("committed")).distinct()
+    return planned.join(done, "run", "left").select(
+        "run", "source_file", "base_id", F.coalesce("committed", F.lit(False)).alias("committed")
+    )
+
+
 def _write_log(spark: SparkSession, path: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
 
