@@ -60,6 +60,9 @@ def test_replace_with_no_rows_leaves_empty_readable_table(spark, raw):
     load.full_refresh(spark, raw, path)
     table.replace_trips(table.empty_trips(spark), path)
     assert read_trips(spark, path).count() == 0
+    load.full_refresh(spark, raw, path)
+    table.truncate_trips(spark, path)
+    assert read_trips(spark, path).count() == 0 and table.max_id(spark, path) == 0
 
 
 def test_new_files_load_once_and_continue_ids(spark, raw):

@@ -92,6 +92,11 @@ def replace_trips(trips: DataFrame, path: str, observation: Observation | None =
     )
 
 
+def truncate_trips(spark: SparkSession, path: str) -> None:
+    """Remove every row, keeping an empty readable table at ``path``."""
+    replace_trips(empty_trips(spark), path)
+
+
 def append_trips(trips: DataFrame, path: str) -> None:
     """Add ``trips`` to the table; existing files are not touched."""
     _layout(trips).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
