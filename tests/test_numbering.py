@@ -57,3 +57,10 @@ def test_file_then_position_order(spark):
     assert [(r["source_file"], r["src_row"]) for r in rows] == [
         ("a", 2), ("a", 2), ("a", 5), ("b", 0), ("b", 1)
     ]
+
+
+def test_null_positions_are_kept_and_come_first(spark):
+    # Made-up rows, one without a position.
+    df = spark.createDataFrame([(5,), (None,), (2,)], "src_row bigint")
+    rows = number_rows(df, ["src_row"]).orderBy("id").collect()
+    assert [(r["id"], r["src_row"]) for r in rows] == [(1, None), (2, 2), (3, 5)]

@@ -71,7 +71,9 @@ def number_rows(
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    firsts = keyed.join(block_start, block_keys).withColumn(
+    # Null-safe, so rows with a NULL position keep their place (first) and are kept.
+    on = [keyed[c].eqNullSafe(block_start[c]) for c in block_keys]
+    firsts = keyed.join(block_start, on).drop(*[block_start[c] for c in block_keys]).withColumn(
         "_first",
         F.lit(start_after + 1)
         + F.col("_block_start")
