@@ -1,5 +1,5 @@
-"""Command-line entry point for scheduled runs (``spark-submit -m tripflow.cli ...``
-or ``python -m tripflow``).
+"""Command-line entry point for scheduled runs
+(``spark-submit --py-files tripflow.zip tripflow/cli.py ...`` or ``python -m tripflow``).
 
 Subcommands:
 
