@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,8 +32,10 @@ def test_ingest_survives_a_restart(spark, deliveries):
     first = stream.ingest(spark, source, f"{run}/sink", f"{run}/ck", max_files_per_trigger=1,
                           available_now=False)
     # Stop after the first micro-batch, then resume from the checkpoint.
-    while first.lastProgress is None:
+    deadline = time.time() + 120
+    while first.lastProgress is None and first.exception() is None and time.time() < deadline:
         first.awaitTermination(0.2)
+    assert first.exception() is None
     first.stop()
     second = stream.ingest(spark, source, f"{run}/sink", f"{run}/ck", max_files_per_trigger=1)
     stream.wait(second)
