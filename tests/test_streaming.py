@@ -75,3 +75,14 @@ def test_watermarked_daily_counts_never_exceed_batch_counts(spark, deliveries):
            spark.read.schema("trip_date date, trip_count bigint").parquet(f"{run}/sink").collect()}
     full = {r[0]: r[1] for r in clean_trips(raw).groupBy(F.to_date("pickup_datetime")).count().collect()}
     assert got and all(n <= full[d] for d, n in got.items())
+
+
+def test_ingest_stops_on_a_file_without_a_needed_column(spark):
+    raw = spark.read.parquet(os.path.join(data_root(), "sf0.001", "trip_records.parquet"))
+    folder = fresh_path(spark, "broken-deliveries")
+    raw.limit(50).coalesce(1).write.parquet(f"{folder}/part0")
+    raw.limit(50).drop("fare_amount").coalesce(1).write.parquet(f"{folder}/part1")
+    run = fresh_path(spark, "ingest-broken")
+    query = stream.ingest(spark, f"{folder}/part*", f"{run}/sink", f"{run}/ck")
+    with pytest.raises(Exception, match="fare_amount"):
+        stream.wait(query)

@@ -17,19 +17,27 @@ from tripflow.functions.scalar import pickup_hour, round_cents
 from tripflow.operators.clean import clean_trips
 from tripflow.operators.numbering import number_rows
 from tripflow.schema import RAW_SCHEMA, STORED_COLUMNS
+from tripflow.sources.parquet import MissingColumnError, footer_missing_columns
 
 # Ids of one micro-batch start at batch_id * 2^40, leaving room for 2^40 rows each.
 BATCH_ID_SHIFT = 40
 
 
 def read_deliveries(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
-    """Raw delivery files under ``path`` (a folder or a glob) as a stream."""
+    """Raw delivery files under ``path`` (a folder or a glob) as a stream.
+
+    ``with_file`` adds ``_file``, the path of the file each record came from.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    stream = reader.load(path)
+    if with_file:
+        stream = stream.withColumn("_file", F.col("_metadata.file_path"))
+    return stream
 
 
 def _run(query: StreamingQuery, timeout_s: float | None) -> None:
@@ -51,22 +59,31 @@ def ingest(
     Each micro-batch is numbered in source order from ``batch_id << 40`` (ids are
     unique, gaps between batches are expected) and written to its own
     ``batch=<id>`` folder in overwrite mode, so a replayed batch replaces its own
-    partial output instead of adding to it.
+    partial output instead of adding to it. A batch whose files lack a needed column
+    stops the stream before anything of it is written (the declared schema would
+    otherwise read the column as NULL and drop every record).
     """
-    clean = clean_trips(read_deliveries(spark, source, max_files_per_trigger))
+    raw = read_deliveries(spark, source, max_files_per_trigger, with_file=True)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Numbering reads the batch twice (block sizes, then rows); keep it in memory.
         batch = batch.persist()
         try:
+            files = [r["_file"] for r in batch.select("_file").distinct().collect()]
+            bad = {f: footer_missing_columns(f) for f in files}
+            bad = {f: m for f, m in bad.items() if m}
+            if bad:
+                raise MissingColumnError(f"delivery files lack needed columns: {bad}")
             rows = number_rows(
-                batch.drop("source_file"), ["src_row"], start_after=batch_id << BATCH_ID_SHIFT
+                clean_trips(batch.drop("_file")).drop("source_file"),
+                ["src_row"],
+                start_after=batch_id << BATCH_ID_SHIFT,
             ).select(*STORED_COLUMNS)
             rows.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
         finally:
             batch.unpersist()
 
-    writer = clean.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
