@@ -62,14 +62,14 @@ def check_raw_schema(raw: DataFrame) -> None:
         raise MissingColumnError(f"raw trips lack usable columns: {found}")
 
 
-def footer_missing_columns(path: str) -> list[str]:
-    """Needed raw columns absent from one Parquet file's own footer."""
+def footer_missing_columns(path: str, required: tuple[str, ...] = tuple(NEEDED_RAW)) -> list[str]:
+    """Required columns absent from one Parquet file's own footer."""
     import pyarrow.parquet as pq
     from pyarrow import fs as pafs
 
     filesystem, inner = pafs.FileSystem.from_uri(path)
     names = set(pq.read_schema(inner, filesystem=filesystem).names)
-    return [c for c in NEEDED_RAW if c not in names]
+    return [c for c in required if c not in names]
 
 
 def files_missing_columns(spark: SparkSession, raw: DataFrame) -> DataFrame:

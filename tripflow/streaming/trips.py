@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripflow.functions.scalar import pickup_hour, round_cents
 from tripflow.operators.clean import clean_trips
 from tripflow.operators.numbering import number_rows
-from tripflow.schema import RAW_SCHEMA, STORED_COLUMNS
+from tripflow.schema import NEEDED_RAW, RAW_SCHEMA, STORED_COLUMNS
 from tripflow.sources.parquet import MissingColumnError, footer_missing_columns
 
 # Ids of one micro-batch start at batch_id * 2^40, leaving room for 2^40 rows each.
@@ -70,7 +70,8 @@ def ingest(
         batch = batch.persist()
         try:
             files = [r["_file"] for r in batch.select("_file").distinct().collect()]
-            bad = {f: footer_missing_columns(f) for f in files}
+            # Positions are numbered within the batch, so they are required too.
+            bad = {f: footer_missing_columns(f, ("src_row", *NEEDED_RAW)) for f in files}
             bad = {f: m for f, m in bad.items() if m}
             if bad:
                 raise MissingColumnError(f"delivery files lack needed columns: {bad}")
