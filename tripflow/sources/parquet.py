@@ -72,13 +72,15 @@ def footer_missing_columns(path: str, required: tuple[str, ...] = tuple(NEEDED_R
     return [c for c in required if c not in names]
 
 
-def files_missing_columns(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Input files whose own footer lacks a needed column.
+def files_missing_columns(
+    spark: SparkSession, raw: DataFrame, required: tuple[str, ...] = tuple(NEEDED_RAW)
+) -> DataFrame:
+    """Input files whose own footer lacks a required column.
 
     Spark reads a column absent from one file as NULL, so each file's footer is
     checked. The check runs as a Spark job over the file list, reading footers only.
     """
-    needed = list(NEEDED_RAW)
+    needed = list(required)
 
     # Defined inside so that it travels to the Python workers by value.
     def footer_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,7 +115,9 @@ def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> Data
     check_raw_schema(raw)
     # With one file the dataset schema is that file's own footer, already checked.
     if check_files and len(raw.inputFiles()) > 1:
-        bad = files_missing_columns(spark, raw).take(5)
+        # A position column, once present, must be in every file too.
+        required = (*NEEDED_RAW, *[c for c in ("src_row",) if c in raw.columns])
+        bad = files_missing_columns(spark, raw, required).take(5)
         if bad:
             raise MissingColumnError(
                 "files lack needed columns: "
