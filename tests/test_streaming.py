@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -86,3 +87,42 @@ def test_ingest_stops_on_a_file_without_a_needed_column(spark):
     query = stream.ingest(spark, f"{folder}/part*", f"{run}/sink", f"{run}/ck")
     with pytest.raises(Exception, match="fare_amount"):
         stream.wait(query)
+
+
+def _deliveries_with_late_rows(spark, folder):
+    """Three made-up delivery files; the last brings rows for an already closed date."""
+    from tripflow.schema import RAW_SCHEMA
+
+    def rows(start, day_hours):
+        out = []
+        for i, (day, hour) in enumerate(day_hours):
+            pickup = dt.datetime(2025, 1, day, hour, 0)
+            out.append((start + i, "trips_2025-01.parquet", pickup,
+                        pickup + dt.timedelta(minutes=10), 1.0, 2.0, 10.0, 12.0))
+        return out
+
+    files = [
+        rows(1, [(10, 8)] * 10 + [(20, 9)] * 5),
+        rows(100, [(19, 12)] * 2 + [(25, 7)] * 4),
+        rows(200, [(10, 10)] * 3 + [(20, 10)]),
+    ]
+    for i, part in enumerate(files):
+        spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_watermark_drops_rows_for_closed_dates(spark):
+    folder = fresh_path(spark, "late-deliveries")
+    _deliveries_with_late_rows(spark, folder)
+    run = fresh_path(spark, "watermark")
+    query = stream.daily_trend_with_watermark(
+        spark, f"{folder}/part*", f"{run}/sink", f"{run}/ck", lateness="1 day",
+        max_files_per_trigger=1,
+    )
+    stream.wait(query)
+    got = {r["trip_date"]: r["trip_count"] for r in spark.read.schema(
+        "trip_date date, trip_count bigint").parquet(f"{run}/sink").collect()}
+    # The first file moves the watermark to 01-19 09:00, which closes 01-10 while the
+    # second file is processed; the third file's rows for 01-10 come after that and
+    # are dropped, while its row for 01-20 (still open) counts. 01-25 is still open
+    # when the input ends.
+    assert got == {dt.date(2025, 1, 10): 10, dt.date(2025, 1, 19): 2, dt.date(2025, 1, 20): 6}

@@ -157,9 +157,11 @@ def daily_trend_with_watermark(
 ) -> StreamingQuery:
     """Trips per pickup date, each date closed once the watermark passes it.
 
-    A date's count is appended to the file sink when the watermark (latest pickup
-    seen minus ``lateness``) passes the end of that date; records arriving for a
-    closed date are dropped. Dates still open when the input ends are not emitted.
+    A date's count is appended to the file sink once the watermark (latest pickup
+    seen in earlier micro-batches minus ``lateness``) passes the end of that date.
+    Records for a date closed in an earlier micro-batch are dropped; records that
+    arrive in the micro-batch that closes their date still count. Dates still open
+    when the input ends are not emitted.
     """
     clean = clean_trips(read_deliveries(spark, source, max_files_per_trigger))
     counts = (
