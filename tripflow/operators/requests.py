@@ -182,26 +182,28 @@ class RequestBatch:
         )
 
     def panel_sizes(self) -> DataFrame:
+        """Row count of each report panel per request.
+
+        One per-date summary (trips, the hours seen as a 24-bit mask, the set of
+        passenger counts) gives the row, date, hour and passenger panels in a single
+        join with the filter sets' dates; the two capped panels come from the integer
+        distance and fare buckets.
+        """
         days = self.set_days()
-        in_range = days.join(self.daily(), "trip_date").groupBy(*FS).agg(
-            F.sum("trips").alias("rows"), F.count(F.lit(1)).alias("dates")
+        per_date = self.trips.groupBy(pickup_date("pickup_datetime").alias("trip_date")).agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.bit_or(F.expr("shiftleft(1, hour(pickup_datetime))")).alias("hour_mask"),
+            F.collect_set("passenger_count").alias("seats"),
         )
-        hours = (
-            days.join(self.hourly(), "trip_date")
+        in_range = (
+            days.join(per_date, "trip_date")
             .groupBy(*FS)
-            .agg(F.countDistinct("pickup_hour").alias("hours"))
-        )
-        passengers = (
-            days.join(
-                self.trips.where(F.col("passenger_count").isNotNull())
-                .groupBy(
-                    pickup_date("pickup_datetime").alias("trip_date"), "passenger_count"
-                )
-                .agg(F.count(F.lit(1)).alias("n")),
-                "trip_date",
+            .agg(
+                F.sum("trips").alias("rows"),
+                F.count(F.lit(1)).alias("dates"),
+                F.bit_count(F.bit_or("hour_mask")).alias("hours"),
+                F.size(F.array_distinct(F.flatten(F.collect_list("seats")))).alias("passengers"),
             )
-            .groupBy(*FS)
-            .agg(F.countDistinct("passenger_count").alias("passengers"))
         )
         distances = (
             days.join(self._distance_buckets(), "trip_date")
@@ -219,7 +221,7 @@ class RequestBatch:
             .agg(F.sum("n").alias("plausible"))
         )
         per_set = self.filter_sets()
-        for part in (in_range, hours, passengers, distances, plausible):
+        for part in (in_range, distances, plausible):
             per_set = per_set.join(
                 part, [per_set[c].eqNullSafe(part[c]) for c in FS], "left"
             ).select(per_set["*"], *[part[c] for c in part.columns if c not in FS])
