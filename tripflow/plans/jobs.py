@@ -15,11 +15,11 @@ from tripflow.operators import clean, filters, histogram, profile, report, reque
 from tripflow.operators.filters import Filters
 from tripflow.plans import load
 from tripflow.plans import report as report_plan
+from tripflow.schema import STORED_COLUMNS
 from tripflow.scratch import fresh_path
 from tripflow.sources import csv, table
-from tripflow.streaming import trips as stream_trips
-from tripflow.schema import STORED_COLUMNS
 from tripflow.sources.parquet import raw_schema_report, read_raw, read_trips
+from tripflow.streaming import trips as stream_trips
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,10 +28,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def stored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's stored trip table (with its month column when partitioned)."""
     return read_trips(spark, table_path(data_dir, "taxi_trips"), with_partition=True)
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw delivery records, schema-checked."""
     return read_raw(spark, table_path(data_dir, "trip_records"))
 
 
