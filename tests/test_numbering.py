@@ -64,3 +64,14 @@ def test_null_positions_are_kept_and_come_first(spark):
     df = spark.createDataFrame([(5,), (None,), (2,)], "src_row bigint")
     rows = number_rows(df, ["src_row"]).orderBy("id").collect()
     assert [(r["id"], r["src_row"]) for r in rows] == [(1, None), (2, 2), (3, 5)]
+
+
+def test_sparse_positions_get_wide_blocks(spark):
+    from tripflow.operators import numbering
+
+    # Made-up positions spread far apart.
+    df = spark.createDataFrame([(0,), (10**15,), (3 * 10**15,)], "src_row bigint")
+    width = numbering.block_size_for(df, "src_row")
+    assert (3 * 10**15) // width < numbering.MAX_BLOCKS
+    rows = number_rows(df, ["src_row"]).orderBy("id").collect()
+    assert [r["src_row"] for r in rows] == [0, 10**15, 3 * 10**15]

@@ -6,8 +6,9 @@ A global ``row_number()`` puts every row in one task and
 1. Collapse rows that share the order key into one row with their multiplicity
    (rows sharing the key are copies). The hash aggregate combines map-side, so a
    key holding a third of all rows shrinks to one row before any shuffle.
-2. Cut the key space into blocks of ``block_size`` consecutive positions and count
-   the input rows per block: a table with one row per block, combined map-side.
+2. Cut the key space into blocks of ``block_size`` consecutive positions (wide
+   enough that there are at most ``MAX_BLOCKS`` blocks) and count the input rows
+   per block: a table with one row per block, combined map-side.
 3. A running sum over that small table gives each block's first id; a running sum
    inside each block gives each key's first id. Blocks hold at most
    ``block_size`` keys, so no window partition grows with the data. The keys and
@@ -24,6 +25,21 @@ from pyspark.sql import types as T
 
 DEFAULT_BLOCK = 1 << 20
 DEFAULT_CHUNK = 1 << 20
+# Upper bound on the number of blocks, so the block-offset table stays small.
+MAX_BLOCKS = 1 << 20
+
+
+def block_size_for(df: DataFrame, column: str) -> int:
+    """A block width keeping the number of blocks of ``column`` at most ``MAX_BLOCKS``.
+
+    Dense positions get the default width; sparse ones get wider blocks, so the
+    running sum over blocks never grows with the data. Reads one column once.
+    """
+    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    if row["lo"] is None:
+        return DEFAULT_BLOCK
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return max(DEFAULT_BLOCK, -(-span // MAX_BLOCKS))
 
 
 def number_rows(
@@ -31,7 +47,7 @@ def number_rows(
     order_cols: list[str],
     start_after: int = 0,
     id_col: str = "id",
-    block_size: int = DEFAULT_BLOCK,
+    block_size: int | None = None,
     chunk_size: int = DEFAULT_CHUNK,
 ) -> DataFrame:
     """Give rows ids ``start_after + 1 .. start_after + N`` ascending in ``order_cols``.
@@ -40,6 +56,8 @@ def number_rows(
     record); they take consecutive ids in no particular order. The last order
     column must be integral; the others, if any, define coarser groups (such as the
     delivery file) ordered before it. Ids do not depend on how the input is split.
+    ``block_size`` defaults to a width chosen from the positions' range (one pass
+    over that column), which bounds the number of blocks.
     """
     if not order_cols:
         raise ValueError("number_rows needs at least one order column")
@@ -47,6 +65,8 @@ def number_rows(
     if not isinstance(df.schema[last].dataType, T.IntegralType):
         raise TypeError(f"the last order column {last!r} must be integral")
     values = [c for c in df.columns if c not in order_cols]
+    if block_size is None:
+        block_size = block_size_for(df, last)
 
     # Floor division in integer arithmetic, also right for negative positions.
     block = F.expr(f"(`{last}` - pmod(`{last}`, {block_size})) div {block_size}").alias("_block")
