@@ -252,9 +252,10 @@ class RequestBatch:
         """Thirty-bin distance histogram per request over its own min and max.
 
         The span of each filter set comes from per-date integer buckets. Filter sets
-        that share a span and cap share one binning, and counts are computed per
-        binning, date and bin from per-date distinct distances, so the work grows
-        with distinct distances and binnings, not with requests times trips.
+        that share a span and cap share one binning, and counts are computed once per
+        binning, date and bin from the date's distinct distances (joined on the
+        date), so the work grows with distinct distances and binnings, not with
+        requests times trips.
         """
         cols = ["start_date", "end_date", "max_distance"]
         days = self.set_days(cols)
@@ -293,10 +294,12 @@ class RequestBatch:
             .otherwise(F.col("v_hi"))
         )
         sets = sets.select(*cols, lo.alias("lo"), hi.alias("hi"))
-        binnings = sets.select("lo", "hi", "max_distance").distinct()
-        binning_buckets = binnings.withColumn(
-            "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("max_distance").cast("bigint")))
+        # Each filter set's dates with its binning; distinct (binning, date) pairs are
+        # binned once and shared by every filter set with that binning.
+        set_days = days.join(sets, [days[c].eqNullSafe(sets[c]) for c in cols]).select(
+            *[days[c] for c in cols], "trip_date", "lo", "hi"
         )
+        binning_days = set_days.select("lo", "hi", "max_distance", "trip_date").distinct()
         step = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
 
         def edge(k: Column) -> Column:
@@ -313,15 +316,13 @@ class RequestBatch:
             .otherwise(guess)
         )
         binned = (
-            binning_buckets.join(values, "bucket")
+            binning_days.join(values.drop("bucket"), "trip_date")
             .where(x <= F.col("max_distance"))
             .groupBy("lo", "hi", "max_distance", "trip_date", bin_col.alias("bin"))
             .agg(F.sum("n").alias("n"))
         )
         counts = (
-            days.join(sets, [days[c].eqNullSafe(sets[c]) for c in cols])
-            .select(*[days[c] for c in cols], "trip_date", "lo", "hi")
-            .join(binned, ["lo", "hi", "max_distance", "trip_date"])
+            set_days.join(binned, ["lo", "hi", "max_distance", "trip_date"])
             .groupBy(*cols, "bin")
             .agg(F.sum("n").cast("bigint").alias("trip_count"))
         )
