@@ -41,8 +41,17 @@ def kpi_summary(trips: DataFrame, f: Filters) -> DataFrame:
 
 
 def has_data(trips: DataFrame, f: Filters) -> DataFrame:
-    """One row: whether the date range holds any trip."""
-    return in_date_range(trips, f).agg((F.count(F.lit(1)) > 0).alias("has_data"))
+    """One row: whether the date range holds any trip.
+
+    Each scan task stops at its first row in range (a per-task limit of one), so
+    this never counts the whole range.
+    """
+    return (
+        in_date_range(trips, f)
+        .select(F.lit(1).alias("one"))
+        .limit(1)
+        .agg((F.count(F.lit(1)) > 0).alias("has_data"))
+    )
 
 
 def trips_by_hour(trips: DataFrame, f: Filters) -> DataFrame:
