@@ -150,3 +150,13 @@ def test_files_without_positions_number_by_file_then_row(spark):
     want = [tuple(r)[1:] for r in load.numbered_trips(
         read_raw(spark, src)).orderBy("id").collect()]
     assert got == want
+
+
+def test_apply_settings_on_a_separate_session(spark):
+    from tripflow.settings import apply_settings, scale_settings
+
+    other = spark.newSession()
+    apply_settings(other, scale_settings(1 << 30, total_cores=4))
+    assert other.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert other.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "5000"
+    assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") != "5000"
