@@ -91,3 +91,18 @@ def test_report_panels_agree_with_panel_sizes(spark, trips):
         assert set(panels) == set(sizes)
         for name, df in panels.items():
             assert df.count() == sizes[name], name
+
+
+def test_grouped_panels_match_the_single_panels(spark, trips):
+    from tripflow.plans.report import grouped_panels
+
+    for f in (Filters(JAN1, JAN2), Filters(), Filters(JAN2, JAN1)):
+        shared = grouped_panels(spark, trips, f)
+        assert tuple(shared["kpis"].first()) == tuple(report.kpi_summary(trips, f).first())
+        for name, single in (
+            ("hourly", report.trips_by_hour(trips, f)),
+            ("daily", report.daily_trend(trips, f)),
+            ("passengers", report.passenger_distribution(trips, f)),
+        ):
+            assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in single.collect()]
+            assert shared[name].columns == single.columns

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.scalar import pickup_date, pickup_hour
+from tripflow.functions.scalar import pickup_date, pickup_hour, round_cents
 from tripflow.operators import histogram, report
 from tripflow.operators.filters import (
     Filters,
@@ -22,17 +22,64 @@ from tripflow.sources import csv
 from tripflow.sources.parquet import read_trips
 
 
+def grouped_panels(spark: SparkSession, trips: DataFrame, f: Filters) -> dict[str, DataFrame]:
+    """Headline figures and the hourly, daily and passenger counts from one pass.
+
+    One grouping-sets aggregate over the date-filtered trips yields all four panels
+    (a few dozen rows per hour, date and seat count, plus the overall row). It is
+    checkpointed into the session's checkpoint folder, which cuts the lineage, so the
+    four panels read that small result instead of scanning the trips four times.
+    """
+    rows = in_date_range(trips, f).select(
+        pickup_hour("pickup_datetime").alias("pickup_hour"),
+        pickup_date("pickup_datetime").alias("trip_date"),
+        "passenger_count",
+        "fare_amount",
+        "trip_distance",
+        "total_amount",
+    )
+    keys = ["pickup_hour", "trip_date", "passenger_count"]
+    combined = rows.groupingSets([[k] for k in keys] + [[]], *keys).agg(
+        F.grouping_id().alias("_set"),
+        F.count(F.lit(1)).alias("trip_count"),
+        F.avg("fare_amount").alias("_avg_fare"),
+        F.avg("trip_distance").alias("_avg_distance"),
+        F.sum("total_amount").alias("_revenue"),
+    )
+    if spark.sparkContext.getCheckpointDir():
+        combined = combined.checkpoint(eager=True)
+    # grouping_id bits follow the key order: a set that groups only by key i has
+    # every bit set except bit (2 - i).
+    only = {k: 7 - (1 << (2 - i)) for i, k in enumerate(keys)}
+    overall = combined.where(F.col("_set") == 7).agg(
+        F.coalesce(F.max("trip_count"), F.lit(0)).cast("bigint").alias("total_trips"),
+        round_cents(F.max("_avg_fare")).alias("avg_fare"),
+        round_cents(F.max("_avg_distance")).alias("avg_distance"),
+        round_cents(F.max("_revenue")).alias("total_revenue"),
+    )
+
+    def counts(key: str) -> DataFrame:
+        part = combined.where((F.col("_set") == only[key]) & F.col(key).isNotNull())
+        return part.select(key, "trip_count").orderBy(key)
+
+    return {
+        "kpis": overall,
+        "hourly": counts("pickup_hour"),
+        "daily": counts("trip_date"),
+        "passengers": counts("passenger_count"),
+    }
+
+
 def report_panels(spark: SparkSession, trips: DataFrame, f: Filters) -> dict[str, DataFrame]:
-    """All panels of the report for one filter set, as lazy DataFrames.
+    """All panels of the report for one filter set.
 
-    Only the panels a caller consumes are computed. Unset dates mean the table's
-    whole span, which needs no pass over the table to resolve.
+    The headline figures and the three grouped counts come from one shared pass
+    (``grouped_panels``); the distance values, histogram, scatter points and
+    preview are lazy DataFrames. Unset dates mean the table's whole span, which
+    needs no pass over the table to resolve.
     """
     return {
-        "kpis": report.kpi_summary(trips, f),
-        "hourly": report.trips_by_hour(trips, f),
-        "daily": report.daily_trend(trips, f),
-        "passengers": report.passenger_distribution(trips, f),
+        **grouped_panels(spark, trips, f),
         "distances": distance_values(trips, f),
         "histogram": histogram.distance_histogram(spark, trips, f),
         "fare_distance": report.fare_vs_distance(trips, f),
