@@ -133,7 +133,10 @@ def _next_run(log: DataFrame) -> int:
 
 
 def _append_missing(spark: SparkSession, rows: DataFrame, path: str, base: int) -> None:
-    """Append the rows whose ids are not yet in the table (ids above ``base`` only)."""
+    """Append the rows whose ids are not yet in the table (ids above ``base`` only).
+
+    Used when finishing a stopped run, which may have written part of its rows.
+    """
     present = read_trips(spark, path).where(F.col("id") > F.lit(base)).select("id")
     table.append_trips(rows.join(present, "id", "left_anti"), path)
 
@@ -173,7 +176,9 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
             (F.col("run") == run) & (F.col("stage") == "planned")
         )
         batch = raw.join(planned.select("source_file").distinct(), "source_file", "left_semi")
-        _append_missing(spark, numbered_trips(batch, base, by_file=True), path, base)
+        # A new run has written nothing yet, so its rows are appended as they are; if
+        # it stops, the next run finishes it through the planned entry above.
+        table.append_trips(numbered_trips(batch, base, by_file=True), path)
         _write_log(spark, path, [(run, "append", "committed", None, base, token)])
     return read_trips(spark, path).where(F.col("id") > F.lit(start_max))
 
