@@ -58,6 +58,7 @@ CASES = {
     "csv_quarantine_load": (jobs.csv_quarantine_load, csv.CSV_QUARANTINE_LOAD_SQL),
     "csv_table_load": (jobs.csv_table_load, load.CSV_TABLE_LOAD_SQL),
     "resolve_date_filters": (jobs.resolve_date_filters, requests.RESOLVE_DATE_FILTERS_SQL),
+    "distinct_filter_sets": (jobs.distinct_filter_sets, requests.DISTINCT_FILTER_SETS_SQL),
     "report_for_requests": (jobs.report_for_requests, requests.REPORT_FOR_REQUESTS_SQL),
     "daily_counts_for_requests": (
         jobs.daily_counts_for_requests, requests.DAILY_COUNTS_FOR_REQUESTS_SQL),

@@ -78,6 +78,10 @@ class RequestBatch:
             "trip_date", F.explode(F.sequence(first, last))
         )
 
+    def filter_set_counts(self) -> DataFrame:
+        """Distinct effective filter sets with the number of requests sharing each."""
+        return self.resolved.groupBy(*FS).agg(F.count(F.lit(1)).alias("requests"))
+
     def back_to_requests(self, per_set: DataFrame, cols: list[str] = FS) -> DataFrame:
         """Join per-filter-set rows back to every request with that filter set."""
         cond = [self.resolved[c].eqNullSafe(per_set[c]) for c in cols]
@@ -447,6 +451,11 @@ FROM report_requests,
       FROM taxi_trips) b
 """
 
+DISTINCT_FILTER_SETS_SQL = f"""
+SELECT start_date, end_date, max_distance, max_fare, count(*)::BIGINT AS requests
+FROM ({RESOLVE_DATE_FILTERS_SQL}) GROUP BY 1, 2, 3, 4
+"""
+
 _REQUEST_TRIPS = f"""
 r AS ({RESOLVE_DATE_FILTERS_SQL}),
 t AS (SELECT *, CAST(pickup_datetime AS DATE) AS d, hour(pickup_datetime)::INTEGER AS h

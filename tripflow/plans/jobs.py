@@ -279,6 +279,11 @@ def resolve_date_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).resolved
 
 
+def distinct_filter_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The effective filter sets of the submitted requests and how many share each."""
+    return _batch(spark, data_dir).filter_set_counts()
+
+
 def report_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch(spark, data_dir).kpis()
 
