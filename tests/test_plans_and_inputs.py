@@ -66,9 +66,9 @@ def test_bound_parameters_reject_text(spark, stored):
     with pytest.raises(TypeError):
         Filters("2024-12-01' OR '1'='1", dt.date(2024, 12, 31))
     f = Filters(dt.date(2025, 3, 1), dt.date(2025, 3, 31))
-    bound = report.bound_parameter_query(spark, stored, f).first()
-    direct = report.kpi_summary(stored, f).first()
-    assert tuple(bound) == tuple(direct)
+    query = report.bound_parameter_query(spark, stored, f)
+    assert tuple(query.first()) == tuple(report.kpi_summary(stored, f).first())
+    assert "PartitionFilters: [isnotnull(pickup_month" in _plan(query)
 
 
 def test_raw_schema_check_and_missing_column(spark):

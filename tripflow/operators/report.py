@@ -19,7 +19,7 @@ from tripflow.operators.filters import (
     plausible_fares,
     resolve_filters,
 )
-from tripflow.schema import STORED_COLUMNS
+from tripflow.schema import PARTITION_COLUMN, STORED_COLUMNS
 
 SCATTER_LIMIT = 5000
 SAMPLE_LIMIT = 20
@@ -149,6 +149,11 @@ WHERE pickup_datetime >= CAST(:start_date AS TIMESTAMP_NTZ)
   AND pickup_datetime < CAST(date_add(:end_date, 1) AS TIMESTAMP_NTZ)
 """
 
+# Added when the table is partitioned by pickup month, so whole months are skipped.
+KPI_PARAMETER_MONTHS_SQL = """
+  AND pickup_month BETWEEN trunc(:start_date, 'MM') AND trunc(:end_date, 'MM')
+"""
+
 
 def bound_parameter_query(spark: SparkSession, trips: DataFrame, f: Filters) -> DataFrame:
     """The headline-figures query run as SQL text with its filters bound by name.
@@ -163,8 +168,11 @@ def bound_parameter_query(spark: SparkSession, trips: DataFrame, f: Filters) ->
     if resolved.full_span:
         # The table has no pickups, so no date can be bound.
         return kpi_summary(trips, f)
+    text = KPI_PARAMETER_SQL
+    if PARTITION_COLUMN in trips.columns:
+        text = text.rstrip() + KPI_PARAMETER_MONTHS_SQL
     raw = spark.sql(
-        KPI_PARAMETER_SQL,
+        text,
         args={
             "start_date": resolved.start_date,
             "end_date": resolved.end_date,
