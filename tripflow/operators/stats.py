@@ -124,7 +124,7 @@ def sampled_fare_distance(
     size ``n`` is equally likely. Rather than ranking all rows, a first pass counts
     the qualifying rows, and only rows whose rank falls under a threshold that keeps
     about ``n`` plus a wide margin are ranked; if fewer than ``n`` pass (very
-    unlikely), the threshold is raised. No task or the driver ever holds more than a
+    unlikely), the threshold is raised. No task or the Spark driver ever holds more than a
     few times ``n`` rows.
     """
     points = plausible_fares(trips, f).withColumn("_rank", sample_rank(seed))
