@@ -73,6 +73,8 @@ def test_new_files_load_once_and_continue_ids(spark, raw):
     again = load.load_new_files(spark, first, path).count()
     assert again == 0
     more = load.load_new_files(spark, raw, path).count()
+    logged = load._largest_id(spark, load.read_load_log(spark, path), path, True)
+    assert logged == table.max_id(spark, path)
     total = read_trips(spark, path)
     ids = sorted(r["id"] for r in total.select("id").collect())
     assert ids == list(range(1, 13 + added + more))
@@ -84,7 +86,7 @@ def test_new_files_recover_from_a_stopped_run(spark, raw):
     table.replace_trips(load.numbered_trips(edge_raw(spark)), path)
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
     # Stop after the plan is logged and half of the run's rows are written.
-    load._write_log(spark, path, [(1, "append", "planned", f, 12, "stopped") for f in files])
+    load._write_log(spark, path, [(1, "append", "planned", f, 12, "stopped", None) for f in files])
     planned = load.numbered_trips(raw, 12, by_file=True)
     table.append_trips(planned.where(F.pmod("id", F.lit(2)) == 0), path)
     status = load.load_log_status(spark, path).collect()

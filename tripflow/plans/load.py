@@ -26,7 +26,10 @@ from tripflow.sources import csv, table
 from tripflow.sources.parquet import read_trips
 
 LOG_DIR = "_loads"
-LOG_SCHEMA = "run bigint, kind string, stage string, source_file string, base_id bigint, token string"
+LOG_SCHEMA = (
+    "run bigint, kind string, stage string, source_file string, base_id bigint, token string, "
+    "last_id bigint"
+)
 
 
 class LoadMismatchError(RuntimeError):
@@ -127,6 +130,19 @@ def _open_run(log: DataFrame, kind: str):
     return head["run"], int(first["base_id"]), first["token"], run.select("source_file")
 
 
+def _largest_id(spark: SparkSession, log: DataFrame, path: str, has_log: bool) -> int:
+    """Largest stored id: from the last committed run in the log, else a scan of the ids.
+
+    Every logged run records the largest id after it, and only logged runs (or a
+    full refresh, which starts a new log) change the table's ids.
+    """
+    if has_log:
+        row = log.where(F.col("stage") == "committed").agg(F.max("last_id").alias("m")).first()
+        if row["m"] is not None:
+            return int(row["m"])
+    return table.max_id(spark, path)
+
+
 def _next_run(log: DataFrame) -> int:
     row = log.agg(F.max("run").alias("m")).first()
     return int(row["m"] or 0) + 1
@@ -150,7 +166,7 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     table.ensure_table(spark, path)
     has_log = table.path_exists(spark, _log_path(path))
     log = read_load_log(spark, path)
-    start_max = table.max_id(spark, path)
+    start_max = _largest_id(spark, log, path, has_log)
     base = start_max
 
     pending = _open_run(log, "append") if has_log else None
@@ -158,9 +174,11 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
         run, pending_base, token, files = pending
         batch = raw.join(files.distinct(), "source_file", "left_semi")
         _append_missing(spark, numbered_trips(batch, pending_base, by_file=True), path, pending_base)
-        _write_log(spark, path, [(run, "append", "committed", None, pending_base, token)])
-        log = read_load_log(spark, path)
+        # Finishing a stopped run is rare; its largest id comes from a scan.
         base = table.max_id(spark, path)
+        _write_log(spark, path, [(run, "append", "committed", None, pending_base, token, base)])
+        log = read_load_log(spark, path)
+        start_max = min(start_max, pending_base)
 
     loaded = log.where((F.col("kind") == "append") & (F.col("stage") == "planned")).select(
         "source_file"
@@ -171,15 +189,17 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     if files:
         run = _next_run(log) if has_log or pending is not None else 1
         token = uuid.uuid4().hex
-        _write_log(spark, path, [(run, "append", "planned", f, base, token) for f in files])
+        _write_log(spark, path, [(run, "append", "planned", f, base, token, None) for f in files])
         planned = read_load_log(spark, path).where(
             (F.col("run") == run) & (F.col("stage") == "planned")
         )
         batch = raw.join(planned.select("source_file").distinct(), "source_file", "left_semi")
         # A new run has written nothing yet, so its rows are appended as they are; if
         # it stops, the next run finishes it through the planned entry above.
-        table.append_trips(numbered_trips(batch, base, by_file=True), path)
-        _write_log(spark, path, [(run, "append", "committed", None, base, token)])
+        observed = Observation(f"append-{run}")
+        table.append_trips(numbered_trips(batch, base, by_file=True), path, observed)
+        last = base + int(observed.get["rows_written"])
+        _write_log(spark, path, [(run, "append", "committed", None, base, token, last)])
     return read_trips(spark, path).where(F.col("id") > F.lit(start_max))
 
 
@@ -200,11 +220,13 @@ def refresh_months(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     if earlier["b"] is not None:
         run, base = int(earlier["r"]), int(earlier["b"])
     else:
-        run, base = _next_run(log), table.max_id(spark, path)
-        _write_log(spark, path, [(run, "months", "planned", None, base, token)])
-    rows = numbered_trips(raw, base)
-    table.replace_months(rows, path)
-    _write_log(spark, path, [(run, "months", "committed", None, base, token)])
+        has_log = table.path_exists(spark, _log_path(path))
+        run, base = _next_run(log), _largest_id(spark, log, path, has_log)
+        _write_log(spark, path, [(run, "months", "planned", None, base, token, None)])
+    observed = Observation(f"months-{run}")
+    table.replace_months(numbered_trips(raw, base), path, observed)
+    last = base + int(observed.get["rows_written"])
+    _write_log(spark, path, [(run, "months", "committed", None, base, token, last)])
     return read_trips(spark, path)
 
 

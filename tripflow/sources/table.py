@@ -80,11 +80,8 @@ def replace_trips(trips: DataFrame, path: str, observation: Observation | None =
     ``observation``, if given, receives ``rows_written``, counted as the files are
     written (after the range sampling pass, so each row counts once).
     """
-    rows = _layout(trips)
-    if observation is not None:
-        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows_written"))
     (
-        rows
+        _observed(_layout(trips), observation)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)
@@ -97,15 +94,29 @@ def truncate_trips(spark: SparkSession, path: str) -> None:
     replace_trips(empty_trips(spark), path)
 
 
-def append_trips(trips: DataFrame, path: str) -> None:
-    """Add ``trips`` to the table; existing files are not touched."""
-    _layout(trips).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+def _observed(rows: DataFrame, observation: Observation | None) -> DataFrame:
+    if observation is None:
+        return rows
+    return rows.observe(observation, F.count(F.lit(1)).alias("rows_written"))
 
 
-def replace_months(trips: DataFrame, path: str) -> None:
-    """Replace exactly the months present in ``trips``; all other months stay as they are."""
+def append_trips(trips: DataFrame, path: str, observation: Observation | None = None) -> None:
+    """Add ``trips`` to the table; existing files are not touched.
+
+    ``observation``, if given, receives ``rows_written``.
+    """
+    _observed(_layout(trips), observation).write.mode("append").partitionBy(
+        PARTITION_COLUMN
+    ).parquet(path)
+
+
+def replace_months(trips: DataFrame, path: str, observation: Observation | None = None) -> None:
+    """Replace exactly the months present in ``trips``; all other months stay as they are.
+
+    ``observation``, if given, receives ``rows_written``.
+    """
     (
-        _layout(trips)
+        _observed(_layout(trips), observation)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
