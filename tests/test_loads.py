@@ -162,3 +162,13 @@ def test_apply_settings_on_a_separate_session(spark):
     assert other.conf.get("spark.sql.shuffle.partitions") == "8"
     assert other.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") == "5000"
     assert spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold") != "5000"
+
+
+def test_new_files_after_a_full_refresh_skip_the_refreshed_files(spark, raw):
+    path = fresh_path(spark, "t")
+    early = raw.where(F.col("source_file") <= "trips_2025-02.parquet")
+    load.full_refresh(spark, early, path)
+    added = load.load_new_files(spark, raw, path)
+    assert added.count() == load.numbered_trips(raw).count() - load.numbered_trips(early).count()
+    ids = sorted(r["id"] for r in read_trips(spark, path).select("id").collect())
+    assert ids == list(range(1, len(ids) + 1))

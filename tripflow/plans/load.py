@@ -66,6 +66,18 @@ def full_refresh(
     loaded = read_trips(spark, path).count()
     if ready != loaded:
         raise LoadMismatchError(f"wrote {ready} rows but the table holds {loaded}")
+    # The replace removed the old load log; start a new one naming the loaded files,
+    # so later incremental loads skip them and continue after the largest id.
+    token = uuid.uuid4().hex
+    files = []
+    if "source_file" in raw.columns:
+        files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
+    _write_log(
+        spark,
+        path,
+        [(1, "refresh", "planned", f, 0, token, None) for f in files]
+        + [(1, "refresh", "committed", None, 0, token, ready)],
+    )
     return spark.createDataFrame([(ready, loaded)], "rows_ready bigint, rows_loaded bigint")
 
 
@@ -180,9 +192,9 @@ def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
         log = read_load_log(spark, path)
         start_max = min(start_max, pending_base)
 
-    loaded = log.where((F.col("kind") == "append") & (F.col("stage") == "planned")).select(
-        "source_file"
-    )
+    loaded = log.where(
+        F.col("kind").isin("append", "refresh") & (F.col("stage") == "planned")
+    ).select("source_file")
     new_files = raw.select("source_file").distinct().join(loaded, "source_file", "left_anti")
     # The new file names (not their rows) go through the driver into the load log.
     files = [r["source_file"] for r in new_files.collect()]
