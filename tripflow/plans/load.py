@@ -4,12 +4,14 @@ Each load cleans the raw records, numbers the clean trips gap-free in source ord
 (see ``tripflow.operators.numbering``) and writes the stored table in one parallel
 write. Row counts are observed during the write instead of by a second pass.
 
-Incremental loads and month refreshes keep a small load log inside the table
-folder (``_loads``, hidden from table readers). A run first logs its plan (the
-delivery files and the id it continues after), then writes, then logs the commit.
-A rerun after a stop finds the planned but uncommitted run and finishes it with
-the same ids, adding only the rows that are not yet there, so nothing is added
-twice and no id is skipped.
+Loads keep a small load log inside the table folder (``_loads``, hidden from table
+readers): the delivery files loaded and the largest id after each run, so later
+runs skip loaded files and continue the ids without scanning the table. A full
+refresh starts a new log. An incremental run first logs its plan (the delivery
+files and the id it continues after), then writes, then logs the commit. A rerun
+after a stop finds the planned but uncommitted run and finishes it with the same
+ids, adding only the rows that are not yet there, so nothing is added twice and no
+id is skipped.
 """
 
 from __future__ import annotations
