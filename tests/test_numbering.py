@@ -75,3 +75,14 @@ def test_sparse_positions_get_wide_blocks(spark):
     assert (3 * 10**15) // width < numbering.MAX_BLOCKS
     rows = number_rows(df, ["src_row"]).orderBy("id").collect()
     assert [r["src_row"] for r in rows] == [0, 10**15, 3 * 10**15]
+
+
+def test_too_many_blocks_are_merged(spark, monkeypatch):
+    from tripflow.operators import numbering
+
+    monkeypatch.setattr(numbering, "MAX_BLOCKS", 2)
+    # Made-up positions, each in its own default-width block.
+    positions = [5, 3 * 2**20, 7 * 2**20 + 1, 7 * 2**20 + 2, 40 * 2**20]
+    df = spark.createDataFrame([(p,) for p in positions], "src_row bigint")
+    rows = number_rows(df, ["src_row"]).orderBy("id").collect()
+    assert [(r["id"], r["src_row"]) for r in rows] == list(enumerate(sorted(positions), 1))

@@ -6,9 +6,10 @@ A global ``row_number()`` puts every row in one task and
 1. Collapse rows that share the order key into one row with their multiplicity
    (rows sharing the key are copies). The hash aggregate combines map-side, so a
    key holding a third of all rows shrinks to one row before any shuffle.
-2. Cut the key space into blocks of ``block_size`` consecutive positions (wide
-   enough that there are at most ``MAX_BLOCKS`` blocks) and count the input rows
-   per block: a table with one row per block, combined map-side.
+2. Cut the key space into blocks of ``block_size`` consecutive positions and count
+   the input rows per block: a table with one row per block, combined map-side and
+   checkpointed; if there are more than ``MAX_BLOCKS`` blocks, neighbouring blocks
+   are merged.
 3. A running sum over that small table gives each block's first id; a running sum
    inside each block gives each key's first id. Blocks hold at most
    ``block_size`` keys, so no window partition grows with the data. The keys and
@@ -19,7 +20,7 @@ A global ``row_number()`` puts every row in one task and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,8 +57,8 @@ def number_rows(
     record); they take consecutive ids in no particular order. The last order
     column must be integral; the others, if any, define coarser groups (such as the
     delivery file) ordered before it. Ids do not depend on how the input is split.
-    ``block_size`` defaults to a width chosen from the positions' range (one pass
-    over that column), which bounds the number of blocks.
+    By default the block counts are computed once up front (and checkpointed), and
+    blocks are widened when there would be more than ``MAX_BLOCKS`` of them.
     """
     if not order_cols:
         raise ValueError("number_rows needs at least one order column")
@@ -65,26 +66,42 @@ def number_rows(
     if not isinstance(df.schema[last].dataType, T.IntegralType):
         raise TypeError(f"the last order column {last!r} must be integral")
     values = [c for c in df.columns if c not in order_cols]
-    if block_size is None:
-        block_size = block_size_for(df, last)
+    prefix = order_cols[:-1]
 
-    # Floor division in integer arithmetic, also right for negative positions.
-    block = F.expr(f"(`{last}` - pmod(`{last}`, {block_size})) div {block_size}").alias("_block")
-    block_keys = [*order_cols[:-1], "_block"]
+    def block_of(column: str, width: int) -> Column:
+        # Floor division in integer arithmetic, also right for negative positions.
+        return F.expr(f"({column} - pmod({column}, {width})) div {width}")
 
+    # Rows per block straight from the input: each task combines its rows into one
+    # count per block before the (tiny) shuffle.
+    width = block_size or DEFAULT_BLOCK
+    block_rows = df.groupBy(*prefix, block_of(f"`{last}`", width).alias("_block")).agg(
+        F.count(F.lit(1)).alias("_block_rows")
+    )
+    if block_size is None:
+        # Materialize the block counts once (in the checkpoint folder, when one is
+        # set), which also proves how many blocks there are; too many (sparse
+        # positions) are merged k at a time, without another pass over the rows.
+        if df.sparkSession.sparkContext.getCheckpointDir():
+            block_rows = block_rows.checkpoint(eager=True)
+        if block_rows.count() > MAX_BLOCKS:
+            span = block_rows.agg(F.min("_block").alias("lo"), F.max("_block").alias("hi")).first()
+            k = -(-(int(span["hi"]) - int(span["lo"]) + 1) // MAX_BLOCKS)
+            width *= k
+            block_rows = block_rows.groupBy(*prefix, block_of("_block", k).alias("_block")).agg(
+                F.sum("_block_rows").alias("_block_rows")
+            )
+
+    block = block_of(f"`{last}`", width).alias("_block")
+    block_keys = [*prefix, "_block"]
     keyed = df.groupBy(*order_cols).agg(
         F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in values]
     ).withColumn("_block", block)
 
-    # Rows per block straight from the input: each task combines its rows into one
-    # count per block before the (tiny) shuffle.
     before = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
-    block_start = (
-        df.groupBy(*order_cols[:-1], block)
-        .agg(F.count(F.lit(1)).alias("_block_rows"))
-        .withColumn("_block_start", F.coalesce(F.sum("_block_rows").over(before), F.lit(0)))
-        .drop("_block_rows")
-    )
+    block_start = block_rows.withColumn(
+        "_block_start", F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
+    ).drop("_block_rows")
 
     within = (
         Window.partitionBy(*block_keys)
@@ -92,8 +109,11 @@ def number_rows(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Null-safe, so rows with a NULL position keep their place (first) and are kept.
-    on = [keyed[c].eqNullSafe(block_start[c]) for c in block_keys]
-    firsts = keyed.join(block_start, on).drop(*[block_start[c] for c in block_keys]).withColumn(
+    starts = block_start.select(
+        *[F.col(c).alias(f"_start_{i}") for i, c in enumerate(block_keys)], "_block_start"
+    )
+    on = [keyed[c].eqNullSafe(starts[f"_start_{i}"]) for i, c in enumerate(block_keys)]
+    firsts = keyed.join(starts, on).drop(*[f"_start_{i}" for i in range(len(block_keys))]).withColumn(
         "_first",
         F.lit(start_after + 1)
         + F.col("_block_start")
