@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     ArrayType, BinaryType, IntegerType, LongType, StructType,
 )
 
+from tripflow.llm.prefilter import Prefilter
 from tripflow.llm.shingle_join import long_lists, mixed
 
 SIZE = 100
@@ -45,7 +46,7 @@ def anchor_runs(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
     and the anchor's place."""
     for begin in range(0, len(text) - SIZE + 1, CHUNK):
         part = np.frombuffer(text, np.uint8)[begin : begin + CHUNK + SIZE - 1]
-        powers, factor, size = {}, np.uint64(0x9E3779B97F4A7C15), 1
+        powers, factor, size = {}, np.array([0x9E3779B97F4A7C15], np.uint64), 1
         hashes = part.astype(np.uint64) + np.uint64(1)
         while size <= ANCHOR:
             powers[size] = hashes, factor
@@ -82,13 +83,15 @@ PIECE = (
 )
 
 
-@F.arrow_udf(ArrayType(PIECE))
-def pieces(texts: pa.Array) -> pa.Array:
-    """Anchor, hash of the whole piece, start and size, and the anchor's place in the text."""
+def pieces(texts: pa.Array, recurs: Prefilter) -> pa.Array:
+    """Anchor, hash of the whole piece, start and size, and the anchor's place in the text, for
+    anchors that may recur."""
     columns, counts = [[] for _ in range(5)], [0]
     for value in texts:
         text, n = (value.as_py() or "").encode(), 0
-        for hashes, first, windows, at in anchor_runs(text):
+        for run in anchor_runs(text):
+            likely = recurs(run[0])
+            hashes, first, windows, at = (column[likely] for column in run)
             sizes = windows + SIZE - 1
             bounds = zip(first.tolist(), (first + sizes).tolist(), strict=True)
             whole = np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in bounds], np.uint64)
@@ -229,10 +232,12 @@ def remove_repeats(
 
     recurring = (
         own.select(F.explode(anchors("text")).alias("anchor")).groupBy("anchor").count()
-        .filter("count > 1").select("anchor")
+        .filter("count > 1").select("anchor").checkpoint()
     )
+    recurs = Prefilter(recurring)
+    cut = F.arrow_udf(ArrayType(PIECE))(lambda texts: pieces(texts, recurs))
     members = (
-        own.select("doc", "text_id", F.explode(pieces("text")).alias("piece"))
+        own.select("doc", "text_id", F.explode(cut("text")).alias("piece"))
         .select("doc", "text_id", "piece.*").join(recurring, "anchor", "left_semi").checkpoint()
     )
     firsts = members.groupBy("anchor", "whole").agg(
@@ -245,9 +250,11 @@ def remove_repeats(
         firsts.join(crowds, "anchor").select("anchor", "first.*", (F.col("n") > CROWD).alias("crowded"))
         .groupBy("doc", "text_id")
         .agg(F.collect_list(F.struct("anchor", "start", "size", "at", "crowded")).alias("wanted"))
+        .checkpoint()
     )
+    place_id = F.xxhash64("doc", "text_id")
     strings = (
-        own.join(wanted, ["doc", "text_id"]).dropDuplicates(["doc", "text_id"])
+        own.filter(Prefilter(wanted.select(place_id)).may_have(place_id)).join(wanted, ["doc", "text_id"]).dropDuplicates(["doc", "text_id"])
         .select("doc", "text_id", F.explode(cut_out("text", "wanted")).alias("part"))
         .select("doc", "text_id", "part.*").withColumn("size", F.octet_length("string")).checkpoint()
     )
@@ -263,12 +270,16 @@ def remove_repeats(
     spans = (
         repeated.union(later_than_first(strings, different, ["key", "string"])).union(compared)
         .groupBy("doc", "text_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+        .checkpoint()
     )
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != into.lower()]).alias("row"),
         F.col(text).alias("text"), ids[0].alias("doc"), ids[1].alias("text_id"),
     )
-    return rows.join(spans, ["doc", "text_id"], "left").select("row.*", without("text", "spans").alias(into))
+    rows = rows.withColumn("likely", Prefilter(spans.select(place_id)).may_have(place_id))
+    changed = rows.filter("likely").join(spans, ["doc", "text_id"], "left").select("row", "text", "spans")
+    same = rows.filter("NOT likely").select("row", "text", F.lit(None).cast(spans.schema["spans"].dataType))
+    return changed.union(same).select("row.*", without("text", "spans").alias(into))
 
 
 def later_than_first(rows: DataFrame, firsts: DataFrame, by: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructType
 
 from tripflow.llm.components import connected_components
+from tripflow.llm.prefilter import Prefilter
 
 WORDS, PERCENT = 3, 90
 #: Sizes of sets that are blocked alike: up to the first limit, to the next, and so on.
@@ -116,20 +117,26 @@ def similar_sets(
     profiles = own.select("key", profile_of(words, percent)("text").alias("p")).select("key", "p.*").checkpoint()
     keyed = profiles.select(F.explode("keys").alias("block"), "id")
     shared = keyed.groupBy("block").agg(F.min("id").alias("a"), F.max("id").alias("b")).filter("a <> b")
-    members = keyed.join(shared.select("block"), "block", "left_semi").distinct().checkpoint()
+    shared = shared.select("block").checkpoint()
+    candidates = profiles.select(F.explode(Prefilter(shared).those_with("keys")).alias("block"), "id")
+    members = candidates.join(shared, "block", "left_semi").distinct().checkpoint()
 
-    # The set with most company leads each of its blocks.
+    # The set with most company leads each of its blocks. Then every set takes the foremost of its
+    # leaders, and every block that of its sets, so that few leaders are left for each set.
     company = members.groupBy("block").agg(F.count("*").alias("n"))
     standing = members.join(company, "block").groupBy("id").agg(F.sum("n").alias("company"))
-    leaders = members.join(standing, "id").groupBy("block").agg(
-        F.max(F.struct("company", "id"))["id"].alias("leader")
-    )
-    pairs = members.join(leaders, "block").select("id", "leader").distinct()
+    leaders = standing.select("id", F.struct("company", F.col("id").alias("leader")).alias("first"))
+    for _ in range(2):
+        blocks = members.join(leaders, "id").groupBy("block").agg(F.max("first").alias("first"))
+        led_by = members.join(blocks, "block").select("id", "first").distinct()
+        leaders = led_by.groupBy("id").agg(F.max("first").alias("first"))
+    pairs = led_by.select("id", "first.leader")
 
     one_text = profiles.groupBy("id").agg(F.min("key").alias("key"))
-    wanted = members.select("id").distinct().join(one_text, "id")
+    wanted = members.select("id").distinct().join(one_text, "id").checkpoint()
+    likely = Prefilter(wanted.select(F.xxhash64("key"))).may_have(F.xxhash64("key"))
     sets = (
-        own.join(wanted, "key").select("id", set_of(words)("text").alias("set"))
+        own.filter(likely).join(wanted, "key").select("id", set_of(words)("text").alias("set"))
         .dropDuplicates(["id"]).checkpoint()
     )
     led = (
