@@ -85,3 +85,20 @@ def test_read_lines_numbers_lines(spark):
     lines = csv.read_lines(spark, path).orderBy("line_no").collect()
     assert [(r["line_no"], r["line"]) for r in lines] == [(1, "x,1"), (2, "y,2")]
     assert F is not None
+
+
+def test_line_breaks_in_fields_are_bad(spark):
+    # Made-up transfer lines whose last field ends in a carriage return or line feed.
+    good = "2025-01-01 00:00:00,2025-01-01 00:10:00,1,2.5,10.0,14.59"
+    rows = [("f", 1, good), ("f", 2, good + "\r"), ("f", 3, good + "\n")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    reasons = [r["reason"] for r in csv.parse_lines(lines).orderBy("line_no").collect()]
+    assert reasons == [None, "bad total_amount", "bad total_amount"]
+
+
+def test_equal_file_names_in_two_folders_stay_apart(spark, tmp_path):
+    for folder, text in (("a", "1"), ("b", "2")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "x.csv").write_text(text)
+    rows = csv.read_lines(spark, f"{tmp_path}/*/x.csv").collect()
+    assert len({r["file_name"] for r in rows}) == 2

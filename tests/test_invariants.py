@@ -79,7 +79,7 @@ def test_histogram_matches_numpy_on_random_values(spark, values):
 def test_numbering_is_a_stable_rank(spark, positions, parts):
     # Made-up positions; repeated positions stand for copies of one record.
     df = spark.createDataFrame([(p,) for p in positions], "src_row bigint").repartition(parts)
-    rows = number_rows(df, ["src_row"], block_size=16, chunk_size=3).collect()
+    rows = number_rows(df, ["src_row"], block_size=16).collect()
     got = sorted((r["id"], r["src_row"]) for r in rows)
     assert [i for i, _ in got] == list(range(1, len(positions) + 1))
     assert [p for _, p in got] == sorted(positions)

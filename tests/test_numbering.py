@@ -37,7 +37,7 @@ def test_hot_key_is_split_into_chunks(spark):
     # Made-up rows: one position holds most of the rows.
     hot = spark.range(0, 5000).select(F.lit(7).cast("bigint").alias("src_row"), F.lit("x").alias("v"))
     cold = spark.range(0, 300).select((F.col("id") * 3).alias("src_row"), F.lit("y").alias("v"))
-    out = number_rows(hot.unionByName(cold), ["src_row"], start_after=100, block_size=64, chunk_size=256)
+    out = number_rows(hot.unionByName(cold), ["src_row"], start_after=100, block_size=64)
     rows = out.collect()
     assert sorted(r["id"] for r in rows) == list(range(101, 101 + 5300))
     by_row = {}
@@ -66,23 +66,16 @@ def test_null_positions_are_kept_and_come_first(spark):
     assert [(r["id"], r["src_row"]) for r in rows] == [(1, None), (2, 2), (3, 5)]
 
 
-def test_sparse_positions_get_wide_blocks(spark):
-    from tripflow.operators import numbering
-
-    # Made-up positions spread far apart.
-    df = spark.createDataFrame([(0,), (10**15,), (3 * 10**15,)], "src_row bigint")
-    width = numbering.block_size_for(df, "src_row")
-    assert (3 * 10**15) // width < numbering.MAX_BLOCKS
+def test_sparse_positions_are_summed_in_groups(spark):
+    # Made-up positions in far-apart blocks, so in several groups of blocks.
+    positions = [-7, 5, 3 * 2**20, 7 * 2**20 + 1, 7 * 2**20 + 2, 10**15, 3 * 10**15]
+    df = spark.createDataFrame([(p,) for p in positions], "src_row bigint")
     rows = number_rows(df, ["src_row"]).orderBy("id").collect()
-    assert [r["src_row"] for r in rows] == [0, 10**15, 3 * 10**15]
-
+    assert [(r["id"], r["src_row"]) for r in rows] == list(enumerate(positions, 1))
 
-def test_too_many_blocks_are_merged(spark, monkeypatch):
-    from tripflow.operators import numbering
 
-    monkeypatch.setattr(numbering, "MAX_BLOCKS", 2)
-    # Made-up positions, each in its own default-width block.
-    positions = [5, 3 * 2**20, 7 * 2**20 + 1, 7 * 2**20 + 2, 40 * 2**20]
-    df = spark.createDataFrame([(p,) for p in positions], "src_row bigint")
-    rows = number_rows(df, ["src_row"]).orderBy("id").collect()
-    assert [(r["id"], r["src_row"]) for r in rows] == list(enumerate(sorted(positions), 1))
+def test_different_rows_with_one_position_fail(spark):
+    # Made-up rows: the same position with two distances.
+    df = spark.createDataFrame([(1, 1.5), (1, 9.5)], "src_row bigint, trip_distance double")
+    with pytest.raises(Exception, match="different rows share one position"):
+        number_rows(df, ["src_row"]).collect()

@@ -5,17 +5,16 @@ A global ``row_number()`` puts every row in one task and
 
 1. Collapse rows that share the order key into one row with their multiplicity
    (rows sharing the key are copies). The hash aggregate combines map-side, so a
-   key holding a third of all rows shrinks to one row before any shuffle.
+   key holding a third of all rows shrinks to one row before any shuffle. Rows that
+   share the key but differ fail the job.
 2. Cut the key space into blocks of ``block_size`` consecutive positions and count
    the input rows per block: a table with one row per block, combined map-side and
-   checkpointed; if there are more than ``MAX_BLOCKS`` blocks, neighbouring blocks
-   are merged.
-3. A running sum over that small table gives each block's first id; a running sum
+   checkpointed.
+3. Running sums over groups of blocks and within each group give each block's first id; a running sum
    inside each block gives each key's first id. Blocks hold at most
    ``block_size`` keys, so no window partition grows with the data. The keys and
    the block starts are both partitioned by block, which the window needs anyway.
-4. Expand each key back into its copies with consecutive ids. Keys with very
-   many copies are first split into chunks that are spread over tasks.
+4. Expand each key back into its copies with consecutive ids, chunk by chunk.
 """
 
 from __future__ import annotations
@@ -25,22 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK = 1 << 20
-DEFAULT_CHUNK = 1 << 20
-# Upper bound on the number of blocks, so the block-offset table stays small.
-MAX_BLOCKS = 1 << 20
-
-
-def block_size_for(df: DataFrame, column: str) -> int:
-    """A block width keeping the number of blocks of ``column`` at most ``MAX_BLOCKS``.
-
-    Dense positions get the default width; sparse ones get wider blocks, so the
-    running sum over blocks never grows with the data. Reads one column once.
-    """
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if row["lo"] is None:
-        return DEFAULT_BLOCK
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(DEFAULT_BLOCK, -(-span // MAX_BLOCKS))
+# Blocks whose row counts are summed together.
+GROUP = 1 << 10
+# Copies of one record that are numbered in one array.
+CHUNK = 1 << 16
 
 
 def number_rows(
@@ -48,17 +35,15 @@ def number_rows(
     order_cols: list[str],
     start_after: int = 0,
     id_col: str = "id",
-    block_size: int | None = None,
-    chunk_size: int = DEFAULT_CHUNK,
+    block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Give rows ids ``start_after + 1 .. start_after + N`` ascending in ``order_cols``.
 
     Rows that agree on every order column must be identical (copies of one
-    record); they take consecutive ids in no particular order. The last order
+    record), else the job fails; they take consecutive ids in no particular order. The last order
     column must be integral; the others, if any, define coarser groups (such as the
     delivery file) ordered before it. Ids do not depend on how the input is split.
-    By default the block counts are computed once up front (and checkpointed), and
-    blocks are widened when there would be more than ``MAX_BLOCKS`` of them.
+    The row counts of the blocks are checkpointed, so the session needs a checkpoint folder.
     """
     if not order_cols:
         raise ValueError("number_rows needs at least one order column")
@@ -74,34 +59,24 @@ def number_rows(
 
     # Rows per block straight from the input: each task combines its rows into one
     # count per block before the (tiny) shuffle.
-    width = block_size or DEFAULT_BLOCK
-    block_rows = df.groupBy(*prefix, block_of(f"`{last}`", width).alias("_block")).agg(
+    block_rows = df.groupBy(*prefix, block_of(f"`{last}`", block_size).alias("_block")).agg(
         F.count(F.lit(1)).alias("_block_rows")
-    )
-    if block_size is None:
-        # Materialize the block counts once (in the checkpoint folder, when one is
-        # set), which also proves how many blocks there are; too many (sparse
-        # positions) are merged k at a time, without another pass over the rows.
-        if df.sparkSession.sparkContext.getCheckpointDir():
-            block_rows = block_rows.checkpoint(eager=True)
-        if block_rows.count() > MAX_BLOCKS:
-            span = block_rows.agg(F.min("_block").alias("lo"), F.max("_block").alias("hi")).first()
-            k = -(-(int(span["hi"]) - int(span["lo"]) + 1) // MAX_BLOCKS)
-            width *= k
-            block_rows = block_rows.groupBy(*prefix, block_of("_block", k).alias("_block")).agg(
-                F.sum("_block_rows").alias("_block_rows")
-            )
-
-    block = block_of(f"`{last}`", width).alias("_block")
+    ).checkpoint()
+
+    block = block_of(f"`{last}`", block_size).alias("_block")
     block_keys = [*prefix, "_block"]
+    same = F.xxhash64(*values) if values else None
     keyed = df.groupBy(*order_cols).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.any_value(c).alias(c) for c in values]
+        F.count(F.lit(1)).alias("_n"),
+        *[F.any_value(c).alias(c) for c in values],
+        *([F.min(same).alias("_low"), F.max(same).alias("_high")] if values else []),
     ).withColumn("_block", block)
+    if values:
+        clash = F.raise_error(F.lit(f"different rows share one position in {order_cols}"))
+        counted = F.when(F.col("_low") == F.col("_high"), F.col("_n")).otherwise(clash.cast("bigint"))
+        keyed = keyed.withColumn("_n", counted).drop("_low", "_high")
 
-    before = Window.orderBy(*block_keys).rowsBetween(Window.unboundedPreceding, -1)
-    block_start = block_rows.withColumn(
-        "_block_start", F.coalesce(F.sum("_block_rows").over(before), F.lit(0))
-    ).drop("_block_rows")
+    block_start = running_starts(block_rows, prefix, block_of("_block", GROUP))
 
     within = (
         Window.partitionBy(*block_keys)
@@ -120,26 +95,33 @@ def number_rows(
         + F.coalesce(F.sum("_n").over(within), F.lit(0)),
     )
 
-    small = firsts.where(F.col("_n") <= chunk_size).withColumn(
-        "_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1))
-    )
-    large = (
-        firsts.where(F.col("_n") > chunk_size)
-        .withColumn(
-            "_chunk",
-            F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(chunk_size).cast("bigint"))),
-        )
-        .repartition("_chunk", *order_cols)
-        .withColumn(
-            "_k",
-            F.explode(
-                F.sequence(
-                    F.col("_chunk"),
-                    F.least(F.col("_chunk") + F.lit(chunk_size), F.col("_n")) - 1,
-                )
-            ),
-        )
-        .drop("_chunk")
+    # In two steps, so that no array of copies grows beyond one chunk.
+    chunk = F.lit(CHUNK)
+    copies = firsts.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, chunk))
+    ).withColumn(
+        "_k", F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + chunk, F.col("_n")) - 1))
     )
     out_cols = [(F.col("_first") + F.col("_k")).cast("bigint").alias(id_col), *order_cols, *values]
-    return small.select(*out_cols).unionByName(large.select(*out_cols))
+    return copies.select(*out_cols)
+
+
+def running_starts(block_rows: DataFrame, prefix: list[str], group: Column) -> DataFrame:
+    """``_block_start``: the rows in all blocks before each block.
+
+    Summed over groups of blocks first, then within each group, so that no task sees all blocks.
+    """
+    grouped = block_rows.withColumn("_group", group)
+    keys = [*prefix, "_group"]
+    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    groups = (
+        grouped.groupBy(*keys).agg(F.sum("_block_rows").alias("_rows"))
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+        .select(*[F.col(c).alias(f"_of_{i}") for i, c in enumerate(keys)], "_before")
+    )
+    inside = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = grouped.withColumn("_inside", F.coalesce(F.sum("_block_rows").over(inside), F.lit(0)))
+    on = [placed[c].eqNullSafe(groups[f"_of_{i}"]) for i, c in enumerate(keys)]
+    return placed.join(groups, on).select(
+        *prefix, "_block", (F.col("_before") + F.col("_inside")).alias("_block_start")
+    )

@@ -42,8 +42,9 @@ def numbered_trips(raw: DataFrame, start_after: int = 0, by_file: bool = False)
     """Clean trips with ids ``start_after + 1 ..`` in source order, as stored rows.
 
     Source order is ascending ``src_row``, or ``source_file`` then ``src_row`` when
-    ``by_file`` is set.
+    ``by_file`` is set or the positions were counted within each file.
     """
+    by_file = by_file or raw.schema["src_row"].metadata.get("per_file", False)
     clean = clean_trips(raw)
     order = ["source_file", "src_row"] if by_file else ["src_row"]
     if not by_file:

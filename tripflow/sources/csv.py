@@ -21,10 +21,10 @@ from tripflow.schema import CSV_SCHEMA, CSV_TIMESTAMP_READ, DATA_COLUMNS
 FIELDS = len(DATA_COLUMNS)
 
 # Shapes of good field text. Digits are ASCII only.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-SPECIAL_SHAPE = r"^(?i)[+-]?(nan|infinity)$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+SPECIAL_SHAPE = r"^(?i)[+-]?(nan|infinity)\z"
 
 
 def _timestamp_text(c: str) -> Column:
@@ -73,12 +73,13 @@ def read_csv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFram
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files as (file_name, line_no, line), line numbers from 1.
+    The name is the file's whole path, so files with equal names in two folders stay apart.
 
     Each file is read as one value and split, so this suits transfer files of
     moderate size; very large files are better loaded with ``read_csv``.
     """
     files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
+        F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)
     return files.select(

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tripflow.schema import STORED_COLUMNS, STORED_SCHEMA
 
-# Column types for a table Spark creates, matching the stored schema.
+# Column types for a table Spark creates, in Spark's names, matching the stored schema.
 CREATE_COLUMN_TYPES = (
     "id BIGINT, pickup_datetime TIMESTAMP, dropoff_datetime TIMESTAMP, passenger_count INTEGER, "
-    "trip_distance DOUBLE PRECISION, fare_amount DOUBLE PRECISION, total_amount DOUBLE PRECISION"
+    "trip_distance DOUBLE, fare_amount DOUBLE, total_amount DOUBLE"
 )
 
 

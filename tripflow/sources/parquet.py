@@ -102,6 +102,10 @@ def files_missing_columns(
     )
 
 
+#: Marks positions that start anew in every file.
+PER_FILE = {"per_file": True}
+
+
 def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> DataFrame:
     """Raw trip records: position, delivery file and the six needed columns.
 
@@ -128,8 +132,8 @@ def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> Data
         cols.append(F.col("src_row").cast("bigint").alias("src_row"))
     else:
         # No recorded position: use the row's index inside its file. Source order is
-        # then file path, then row index (number with ``by_file=True``).
-        cols.append(F.col("_metadata.row_index").cast("bigint").alias("src_row"))
+        # then file path, then row index, as the column's metadata says.
+        cols.append(F.col("_metadata.row_index").cast("bigint").alias("src_row", metadata=PER_FILE))
     if "source_file" in raw.columns:
         cols.append(F.col("source_file").cast("string").alias("source_file"))
     else:
