@@ -73,7 +73,7 @@ def test_new_files_load_once_and_continue_ids(spark, raw):
     again = load.load_new_files(spark, first, path).count()
     assert again == 0
     more = load.load_new_files(spark, raw, path).count()
-    logged = load._largest_id(spark, load.read_load_log(spark, path), path, True)
+    logged = load._largest_id(spark, load.read_load_log(spark, path), path)
     assert logged == table.max_id(spark, path)
     total = read_trips(spark, path)
     ids = sorted(r["id"] for r in total.select("id").collect())
@@ -81,16 +81,39 @@ def test_new_files_load_once_and_continue_ids(spark, raw):
     assert total.count() == 12 + load.numbered_trips(raw).count()
 
 
-def test_new_files_recover_from_a_stopped_run(spark, raw):
+class Stopped(Exception):
+    """Stands for a lost driver in these tests."""
+
+
+def stop_in(monkeypatch, name: str, keep):
+    """Let the table's write step ``name`` write only the rows that ``keep`` selects, then stop."""
+    write = getattr(table, name)
+
+    def part(rows, *args):
+        write(rows.where(keep), args[0])
+        raise Stopped
+
+    monkeypatch.setattr(table, name, part)
+
+
+def test_new_files_recover_from_a_stopped_run(spark, raw, monkeypatch):
     path = fresh_path(spark, "t")
     table.replace_trips(load.numbered_trips(edge_raw(spark)), path)
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
-    # Stop after the plan is logged and half of the run's rows are written.
-    load._write_log(spark, path, [(1, "append", "planned", f, 12, "stopped", None) for f in files])
     planned = load.numbered_trips(raw, 12, by_file=True)
-    table.append_trips(planned.where(F.pmod("id", F.lit(2)) == 0), path)
+    # Stop after the plan is logged and half of the run's rows are written.
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_in(patch, "append_trips", F.pmod("id", F.lit(2)) == 0)
+        load.load_new_files(spark, raw, path)
     status = load.load_log_status(spark, path).collect()
     assert len(status) == len(files) and not any(r["committed"] for r in status)
+    # Another delivery can't take the stopped one's place.
+    before = _rows(spark, path)
+    with pytest.raises(load.UnfinishedLoadError):
+        load.load_new_files(spark, raw.where(F.col("source_file") != files[0]), path)
+    with pytest.raises(load.UnfinishedLoadError):
+        load.refresh_months(spark, raw, path)
+    assert _rows(spark, path) == before
     load.load_new_files(spark, raw, path)
     assert all(r["committed"] for r in load.load_log_status(spark, path).collect())
     expected = sorted(tuple(r) for r in load.numbered_trips(edge_raw(spark)).collect()) + sorted(
@@ -100,6 +123,49 @@ def test_new_files_recover_from_a_stopped_run(spark, raw):
     assert load.load_new_files(spark, raw, path).count() == 0
 
 
+def test_readers_see_old_rows_while_a_full_refresh_is_stopped(spark, raw, monkeypatch):
+    path = fresh_path(spark, "t")
+    load.full_refresh(spark, edge_raw(spark), path)
+    before = _rows(spark, path)
+    for step, keep in (("write_rows", F.lit(False)), ("write_rows", F.col("id") < 50)):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            stop_in(patch, step, keep)
+            load.full_refresh(spark, raw, path)
+        assert _rows(spark, path) == before
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(load, "_write_log", lambda *_: (_ for _ in ()).throw(Stopped))
+        load.full_refresh(spark, raw, path)
+    assert _rows(spark, path) == before
+    load.full_refresh(spark, raw, path)
+    assert _rows(spark, path) == sorted(tuple(r) for r in load.numbered_trips(raw).collect())
+    # The log came with the rows, so nothing is loaded again.
+    assert load.load_new_files(spark, raw, path).count() == 0
+
+
+def test_files_of_a_month_refresh_are_not_appended_again(spark, raw):
+    path = fresh_path(spark, "t")
+    stored = load.refresh_months(spark, raw, path).count()
+    assert load.load_new_files(spark, raw, path).count() == 0
+    assert read_trips(spark, path).count() == stored
+
+
+def test_corrected_month_gets_new_ids(spark, raw, monkeypatch):
+    path = fresh_path(spark, "t")
+    table.replace_trips(load.numbered_trips(edge_raw(spark)), path)
+    first = load.refresh_months(spark, raw, path).count()
+    largest = table.max_id(spark, path)
+    # Made-up correction: the same files with one column changed and some records gone.
+    corrected = raw.where(F.col("src_row") % 5 != 0).withColumn("fare_amount", F.col("fare_amount") + 1)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_in(patch, "replace_months", F.col("pickup_datetime") < F.lit("2025-03-01").cast("timestamp_ntz"))
+        load.refresh_months(spark, corrected, path)
+    rows = load.refresh_months(spark, corrected, path).collect()
+    ids = sorted(r["id"] for r in rows)
+    new = [i for i in ids if i > largest]
+    assert len(set(ids)) == len(ids) < first
+    assert new == list(range(largest + 1, largest + 1 + load.numbered_trips(corrected).count()))
+
+
 def test_month_refresh_keeps_other_months_and_reruns_the_same(spark, raw):
     path = fresh_path(spark, "t")
     stored = load.numbered_trips(edge_raw(spark))

@@ -64,7 +64,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
             return row.asDict()
         if args.command == "append":
             return {"rows_added": load.load_new_files(spark, raw, args.table).count()}
-        return {"rows": load.refresh_months(spark, raw, args.table).count()}
+        return {"rows": load.refresh_months(spark, raw, args.table, args.by_file).count()}
     trips = read_trips(spark, args.table, with_partition=True)
     out = args.out.rstrip("/")
     if args.command == "report":

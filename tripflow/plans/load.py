@@ -5,19 +5,15 @@ Each load cleans the raw records, numbers the clean trips gap-free in source ord
 write. Row counts are observed during the write instead of by a second pass.
 
 Loads keep a small load log inside the table folder (``_loads``, hidden from table
-readers): the delivery files loaded and the largest id after each run, so later
-runs skip loaded files and continue the ids without scanning the table. A full
-refresh starts a new log. An incremental run first logs its plan (the delivery
-files and the id it continues after), then writes, then logs the commit. A rerun
-after a stop finds the planned but uncommitted run and finishes it with the same
-ids, adding only the rows that are not yet there, so nothing is added twice and no
-id is skipped.
+readers): the delivery files of every run with a fingerprint of their records, and the
+largest id after it. Later runs skip loaded files and continue the ids without scanning
+the table. A run first logs its plan, then writes, then logs the commit. After a stop the
+same delivery must be loaded again before any other; it gets the same ids, and nothing is
+added twice. A full refresh can follow at any time: its rows and its new log appear together.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +22,7 @@ from tripflow.operators.numbering import number_rows
 from tripflow.schema import STORED_COLUMNS
 from tripflow.sources import csv, table
 from tripflow.sources.parquet import read_trips
+from tripflow.sources.versions import current_folder, new_version
 
 LOG_DIR = "_loads"
 LOG_SCHEMA = (
@@ -38,6 +35,10 @@ class LoadMismatchError(RuntimeError):
     """The table does not hold the rows the load wrote."""
 
 
+class UnfinishedLoadError(RuntimeError):
+    """An earlier load was stopped, and this delivery doesn't finish it."""
+
+
 def numbered_trips(raw: DataFrame, start_after: int = 0, by_file: bool = False) -> DataFrame:
     """Clean trips with ids ``start_after + 1 ..`` in source order, as stored rows.
 
@@ -62,25 +63,22 @@ def full_refresh(
     Ids follow ``src_row``, or file name then position with ``by_file`` (for files
     whose positions restart in every file).
     """
-    table.ensure_table(spark, path)
-    observed = Observation("full_refresh")
-    table.replace_trips(numbered_trips(raw, by_file=by_file), path, observed)
-    ready = int(observed.get["rows_written"])
-    loaded = read_trips(spark, path).count()
-    if ready != loaded:
-        raise LoadMismatchError(f"wrote {ready} rows but the table holds {loaded}")
-    # The replace removed the old load log; start a new one naming the loaded files,
-    # so later incremental loads skip them and continue after the largest id.
-    token = uuid.uuid4().hex
     files = []
     if "source_file" in raw.columns:
         files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
-    _write_log(
-        spark,
-        path,
-        [(1, "refresh", "planned", f, 0, token, None) for f in files]
-        + [(1, "refresh", "committed", None, 0, token, ready)],
-    )
+    observed = Observation("full_refresh")
+    with new_version(spark, path) as folder:
+        table.write_rows(numbered_trips(raw, by_file=by_file), folder, observed)
+        ready = int(observed.get["rows_written"])
+        loaded = read_trips(spark, folder).count()
+        if ready != loaded:
+            raise LoadMismatchError(f"wrote {ready} rows but the table holds {loaded}")
+        _write_log(
+            spark,
+            folder,
+            [(1, "refresh", "planned", f, 0, None, None) for f in files]
+            + [(1, "refresh", "committed", None, 0, None, ready)],
+        )
     return spark.createDataFrame([(ready, loaded)], "rows_ready bigint, rows_loaded bigint")
 
 
@@ -103,13 +101,9 @@ def load_csv_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFram
     )
 
 
-def _log_path(path: str) -> str:
-    return f"{path.rstrip('/')}/{LOG_DIR}"
-
-
 def read_load_log(spark: SparkSession, path: str) -> DataFrame:
     """The table's load log (empty when none was written)."""
-    log = _log_path(path)
+    log = f"{current_folder(spark, path).rstrip('/')}/{LOG_DIR}"
     if not table.path_exists(spark, log):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(log)
@@ -128,120 +122,110 @@ def load_log_status(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _write_log(spark: SparkSession, path: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(path))
-
-
-def _open_run(log: DataFrame, kind: str):
-    """The planned but uncommitted run of ``kind``, as (run, base_id, token, files) or None."""
-    planned = log.where((F.col("kind") == kind) & (F.col("stage") == "planned"))
-    committed = log.where(F.col("stage") == "committed").select("run")
-    open_runs = planned.join(committed, "run", "left_anti")
-    head = open_runs.agg(F.max("run").alias("run")).first()
-    if head["run"] is None:
-        return None
-    run = open_runs.where(F.col("run") == head["run"])
-    first = run.select("base_id", "token").first()
-    return head["run"], int(first["base_id"]), first["token"], run.select("source_file")
+def _write_log(spark: SparkSession, folder: str, rows: list[tuple]) -> None:
+    log = f"{folder.rstrip('/')}/{LOG_DIR}"
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
 
 
-def _largest_id(spark: SparkSession, log: DataFrame, path: str, has_log: bool) -> int:
-    """Largest stored id: from the last committed run in the log, else a scan of the ids.
+def file_contents(raw: DataFrame) -> dict[str, str]:
+    """The delivery's files, each with a fingerprint of its records in any order."""
+    record = F.xxhash64(*[c for c in raw.columns if c != "source_file"]).cast("decimal(20,0)")
+    files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.sum(record).alias("sum"))
+    return {r["source_file"]: f"{r['n']}:{r['sum']}" for r in files.collect()}
 
-    Every logged run records the largest id after it, and only logged runs (or a
-    full refresh, which starts a new log) change the table's ids.
-    """
-    if has_log:
-        row = log.where(F.col("stage") == "committed").agg(F.max("last_id").alias("m")).first()
-        if row["m"] is not None:
-            return int(row["m"])
-    return table.max_id(spark, path)
 
+def _last_run(log: DataFrame) -> tuple[int, str, int, dict[str, str], bool] | None:
+    """The newest run: number, kind, the id it continues after, its files, and if it ended."""
+    newest = log.agg(F.max("run").alias("run")).first()["run"]
+    if newest is None:
+        return None
+    rows = log.where(F.col("run") == newest).collect()
+    files = {r["source_file"]: r["token"] for r in rows if r["stage"] == "planned"}
+    ended = any(r["stage"] == "committed" for r in rows)
+    return newest, rows[0]["kind"], int(rows[0]["base_id"]), files, ended
 
-def _next_run(log: DataFrame) -> int:
-    row = log.agg(F.max("run").alias("m")).first()
-    return int(row["m"] or 0) + 1
 
+def _largest_id(spark: SparkSession, log: DataFrame, path: str) -> int:
+    """Largest stored id: from the last committed run in the log, else a scan of the ids."""
+    row = log.where(F.col("stage") == "committed").agg(F.max("last_id").alias("m")).first()
+    return table.max_id(spark, path) if row["m"] is None else int(row["m"])
 
-def _append_missing(spark: SparkSession, rows: DataFrame, path: str, base: int) -> None:
-    """Append the rows whose ids are not yet in the table (ids above ``base`` only).
 
-    Used when finishing a stopped run, which may have written part of its rows.
-    """
-    present = read_trips(spark, path).where(F.col("id") > F.lit(base)).select("id")
-    table.append_trips(rows.join(present, "id", "left_anti"), path)
+def _unfinished(kind: str, files: dict[str, str]) -> UnfinishedLoadError:
+    names = ", ".join(sorted(files)[:5])
+    return UnfinishedLoadError(
+        f"a load of kind '{kind}' was stopped; first repeat it with its unchanged files "
+        f"({len(files)}: {names}), or run a full refresh"
+    )
 
 
 def load_new_files(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Append the clean records of delivery files not loaded before; return the rows added.
 
     Ids continue gap-free after the largest stored id, ordered by delivery file and
-    then position. Safe to rerun, and to rerun after a stop at any point.
+    then position. Safe to rerun, and to rerun after a stop at any point. If the files of
+    a stopped run are missing or changed, it raises UnfinishedLoadError and adds nothing.
     """
     table.ensure_table(spark, path)
-    has_log = table.path_exists(spark, _log_path(path))
-    log = read_load_log(spark, path)
-    start_max = _largest_id(spark, log, path, has_log)
-    base = start_max
-
-    pending = _open_run(log, "append") if has_log else None
-    if pending is not None:
-        run, pending_base, token, files = pending
-        batch = raw.join(files.distinct(), "source_file", "left_semi")
-        _append_missing(spark, numbered_trips(batch, pending_base, by_file=True), path, pending_base)
-        # Finishing a stopped run is rare; its largest id comes from a scan.
+    folder, log = current_folder(spark, path), read_load_log(spark, path)
+    last = _last_run(log)
+    if last is not None and not last[-1]:
+        run, kind, start, files, _ = last
+        batch = raw.where(F.col("source_file").isin(list(files)))
+        if kind != "append" or file_contents(batch) != files:
+            raise _unfinished(kind, files)
+        # The stopped run may have written its rows already.
+        present = read_trips(spark, path).where(F.col("id") > F.lit(start)).select("id")
+        rows = numbered_trips(batch, start, by_file=True)
+        table.append_trips(rows.join(present, "id", "left_anti"), path)
         base = table.max_id(spark, path)
-        _write_log(spark, path, [(run, "append", "committed", None, pending_base, token, base)])
+        _write_log(spark, folder, [(run, "append", "committed", None, start, None, base)])
         log = read_load_log(spark, path)
-        start_max = min(start_max, pending_base)
+    else:
+        run = last[0] if last else 0
+        start = base = _largest_id(spark, log, path)
 
-    loaded = log.where(
-        F.col("kind").isin("append", "refresh") & (F.col("stage") == "planned")
-    ).select("source_file")
+    loaded = log.where(F.col("stage") == "planned").select("source_file")
     new_files = raw.select("source_file").distinct().join(loaded, "source_file", "left_anti")
-    # The new file names (not their rows) go through the driver into the load log.
-    files = [r["source_file"] for r in new_files.collect()]
-    if files:
-        run = _next_run(log) if has_log or pending is not None else 1
-        token = uuid.uuid4().hex
-        _write_log(spark, path, [(run, "append", "planned", f, base, token, None) for f in files])
-        planned = read_load_log(spark, path).where(
-            (F.col("run") == run) & (F.col("stage") == "planned")
-        )
-        batch = raw.join(planned.select("source_file").distinct(), "source_file", "left_semi")
-        # A new run has written nothing yet, so its rows are appended as they are; if
-        # it stops, the next run finishes it through the planned entry above.
+    names = [r["source_file"] for r in new_files.collect()]
+    if names:
+        run += 1
+        batch = raw.where(F.col("source_file").isin(names))
+        plan = [(run, "append", "planned", f, base, c, None) for f, c in file_contents(batch).items()]
+        _write_log(spark, folder, plan)
         observed = Observation(f"append-{run}")
         table.append_trips(numbered_trips(batch, base, by_file=True), path, observed)
-        last = base + int(observed.get["rows_written"])
-        _write_log(spark, path, [(run, "append", "committed", None, base, token, last)])
-    return read_trips(spark, path).where(F.col("id") > F.lit(start_max))
+        end = base + int(observed.get["rows_written"])
+        _write_log(spark, folder, [(run, "append", "committed", None, base, None, end)])
+    return read_trips(spark, path).where(F.col("id") > F.lit(start))
 
 
-def refresh_months(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Replace the stored rows of every pickup month the delivery holds.
+def refresh_months(
+    spark: SparkSession, raw: DataFrame, path: str, by_file: bool = False
+) -> DataFrame:
+    """Replace the stored rows of every pickup month the delivery holds; return the table.
 
-    Rows of other months (and rows without a pickup) stay with their ids; the new
-    rows continue the ids after the largest id stored before the delivery was
-    first applied, so rerunning the same delivery gives the same table.
+    Rows of other months (and rows without a pickup) stay with their ids; the new rows
+    continue the ids after the largest one stored before. Repeating the last delivery,
+    record for record, changes nothing; a corrected one is new even under the same names.
     """
     table.ensure_table(spark, path)
-    log = read_load_log(spark, path)
-    files = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
-    token = "|".join(files)
-    earlier = log.where(
-        (F.col("kind") == "months") & (F.col("stage") == "planned") & (F.col("token") == token)
-    ).agg(F.max("base_id").alias("b"), F.max("run").alias("r")).first()
-    if earlier["b"] is not None:
-        run, base = int(earlier["r"]), int(earlier["b"])
+    folder, log = current_folder(spark, path), read_load_log(spark, path)
+    files, last = file_contents(raw), _last_run(log)
+    same = last is not None and last[1] == "months" and last[3] == files
+    if not files or (same and last[-1]):
+        return read_trips(spark, path)
+    if last is not None and not last[-1]:
+        if not same:
+            raise _unfinished(last[1], last[3])
+        run, base = last[0], last[2]
     else:
-        has_log = table.path_exists(spark, _log_path(path))
-        run, base = _next_run(log), _largest_id(spark, log, path, has_log)
-        _write_log(spark, path, [(run, "months", "planned", None, base, token, None)])
+        run, base = (last[0] if last else 0) + 1, _largest_id(spark, log, path)
+        _write_log(spark, folder, [(run, "months", "planned", f, base, c, None) for f, c in files.items()])
     observed = Observation(f"months-{run}")
-    table.replace_months(numbered_trips(raw, base), path, observed)
-    last = base + int(observed.get["rows_written"])
-    _write_log(spark, path, [(run, "months", "committed", None, base, token, last)])
+    table.replace_months(numbered_trips(raw, base, by_file), path, observed)
+    end = base + int(observed.get["rows_written"])
+    _write_log(spark, folder, [(run, "months", "committed", None, base, None, end)])
     return read_trips(spark, path)
 
 

@@ -17,6 +17,7 @@ from tripflow.schema import (
     STORED_SCHEMA,
     TIME_COLUMNS,
 )
+from tripflow.sources.versions import current_folder
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -151,7 +152,7 @@ def read_trips(spark: SparkSession, path: str, with_partition: bool = False) ->
     When the table is partitioned by pickup month, ``with_partition`` keeps that
     column so date filters can prune directories; it is never part of an output.
     """
-    trips = spark.read.schema(STORED_SCHEMA).parquet(path)
+    trips = spark.read.schema(STORED_SCHEMA).parquet(current_folder(spark, path))
     if with_partition and PARTITION_COLUMN in trips.columns:
         return trips.select(*STORED_COLUMNS, PARTITION_COLUMN)
     return trips.select(*STORED_COLUMNS)

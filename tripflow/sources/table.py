@@ -6,9 +6,8 @@ sorted by pickup time before writing, so Parquet row-group statistics skip most
 row groups of a date-range query, and a busy date is spread over several tasks
 and files rather than landing in one.
 
-Writes go through Spark's file commit protocol: files become visible only when the
-job commits, and a stopped job leaves only hidden ``_temporary`` output that the
-next overwrite removes.
+Replacing the table writes a new version and then publishes it in one step (see
+``tripflow.sources.versions``), so readers see all old or all new rows.
 """
 
 from __future__ import annotations
@@ -19,18 +18,12 @@ from pyspark.sql import functions as F
 from tripflow.functions.scalar import month_start
 from tripflow.schema import PARTITION_COLUMN, STORED_COLUMNS, STORED_SCHEMA
 from tripflow.sources.parquet import read_trips
-
-
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, hpath
+from tripflow.sources.versions import current_folder, file_system, new_version
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system."""
-    fs, hpath = _fs_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -62,31 +55,27 @@ def ensure_table(spark: SparkSession, path: str) -> bool:
     """
     if table_exists(spark, path):
         return True
-    (
-        empty_trips(spark)
-        .withColumn(PARTITION_COLUMN, month_start("pickup_datetime"))
-        .write.mode("errorifexists")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    replace_trips(empty_trips(spark), path)
     return False
 
 
-def replace_trips(trips: DataFrame, path: str, observation: Observation | None = None) -> None:
-    """Replace the whole table with ``trips``: no old row or month survives.
+def write_rows(trips: DataFrame, folder: str, observation: Observation | None = None) -> None:
+    """Write ``trips`` in the table's layout to a new folder.
 
-    Static overwrite is requested explicitly: dynamic overwrite would keep the
-    months the new rows lack. Replacing with no rows leaves an empty readable table.
     ``observation``, if given, receives ``rows_written``, counted as the files are
     written (after the range sampling pass, so each row counts once).
     """
-    (
-        _observed(_layout(trips), observation)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    _observed(_layout(trips), observation).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+
+
+def replace_trips(trips: DataFrame, path: str) -> None:
+    """Replace the whole table with ``trips``: no old row or month survives.
+
+    Readers see the old rows until all new ones are written. Replacing with no rows
+    leaves an empty readable table.
+    """
+    with new_version(trips.sparkSession, path) as folder:
+        write_rows(trips, folder)
 
 
 def truncate_trips(spark: SparkSession, path: str) -> None:
@@ -107,7 +96,7 @@ def append_trips(trips: DataFrame, path: str, observation: Observation | None =
     """
     _observed(_layout(trips), observation).write.mode("append").partitionBy(
         PARTITION_COLUMN
-    ).parquet(path)
+    ).parquet(current_folder(trips.sparkSession, path))
 
 
 def replace_months(trips: DataFrame, path: str, observation: Observation | None = None) -> None:
@@ -120,7 +109,7 @@ def replace_months(trips: DataFrame, path: str, observation: Observation | None
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
+        .parquet(current_folder(trips.sparkSession, path))
     )
 
 
