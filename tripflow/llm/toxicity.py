@@ -26,6 +26,8 @@ WORD = re.compile(r"[^\W\d_]+")
 LONGEST = 40
 MAX_REMEMBERED = 500_000
 ORDINARY_BYTES, TOXIC_BYTES = 65536, 2048
+#: A toxic word is in at least this share of the toxic texts, and in this many.
+LEAST_SHARE, LEAST_TEXTS = 0.05, 5
 
 
 def window(word: str) -> bytes:
@@ -104,8 +106,9 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
     """Train on texts with labels (1: toxic): two thirds for dictionaries, the rest to calibrate.
 
-    The toxic dictionary learns from the windows that the ordinary one cannot shorten and that
-    occur in toxic texts four times as often as in ordinary ones, or more.
+    The toxic dictionary holds the windows that occur in toxic texts eight times as often as in
+    ordinary ones, or more. They are few, and zstandard's own trainer leaves out some of so few,
+    so they make up the dictionary as they are, the most frequent last.
     """
     rows = [(t, y) for t, y in rows if t and y is not None]
     learn, check = [r for i, r in enumerate(rows) if i % 3], rows[::3]
@@ -113,20 +116,16 @@ def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
     if not texts[0] or not texts[1]:
         return ToxicityModel()
     often = {y: Counter(w for words in texts[y] for w in words) for y in (0, 1)}
-    common = [window(w) for w, n in often[0].items() for _ in range(min(n, 20)) if n > 1]
+    common = [window(w) for w, n in sorted(often[0].items()) for _ in range(min(n, 20)) if n > 1]
     model = ToxicityModel(ordinary=train_dictionary(common, ORDINARY_BYTES))
-    plain = compressor(model.ordinary)
-    odds = 4 * len(texts[1]) / len(texts[0])
-    marked = [
-        w for w, n in often[1].items()
-        if n > 1 + odds * (often[0][w] + 1) and len(plain.compress(window(w))) >= len(window(w))
-    ]
-    toxic = [window(w) for w in sorted(marked, key=often[1].get) for _ in range(often[1][w])]
-    model.toxic = train_dictionary(toxic, TOXIC_BYTES)
+    odds, least = 8 * len(texts[1]) / len(texts[0]), max(LEAST_TEXTS, LEAST_SHARE * len(texts[1]))
+    marked = [(n, w) for w, n in often[1].items() if n >= least and n > odds * (often[0][w] + 1)]
+    model.toxic = b"".join(window(w) for _, w in sorted(marked))[-TOXIC_BYTES:]
     labels = np.array([y for _, y in check], float)
+    gains = [Counter(map(model.gain, WORD.findall(t.lower()))) for t, _ in check]
     fits = []
     for least in range(4, 20):
-        counts = np.log1p([model.toxic_windows(t, least) for t, _ in check])
+        counts = np.log1p([sum(n for gain, n in g.items() if gain >= least) for g in gains])
         intercept, slope, likelihood = logistic(counts, labels)
         fits.append((likelihood, least, intercept, slope))
     _, model.least_gain, model.intercept, model.slope = max(fits)
