@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
@@ -53,13 +54,13 @@ def test_report_panels_run_without_python(stored):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_numbering_gathers_only_block_totals_in_one_partition(spark):
+def test_numbering_gathers_only_totals_of_block_groups_in_one_partition(spark):
     raw = read_raw(spark, os.path.join(data_root(), "sf0.001", "trip_records.parquet"))
     plan = _plan(numbered_trips(raw))
     nodes = plan.split("\n\n")
     single = [n for n in nodes if "Arguments: SinglePartition" in n]
     assert single
-    assert all("_block_rows" in n and "pickup_datetime" not in n for n in single)
+    assert all(re.search(r"Input \[2\]: \[_group#\d+L, _rows#\d+L\]", n) for n in single)
 
 
 def test_bound_parameters_reject_text(spark, stored):
