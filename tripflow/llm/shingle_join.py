@@ -25,6 +25,8 @@ from tripflow.llm.components import connected_components
 from tripflow.llm.prefilter import Prefilter
 
 WORDS, PERCENT = 3, 90
+#: One block is spare for so many that are needed.
+SPARE = 4
 #: Sizes of sets that are blocked alike: up to the first limit, to the next, and so on.
 LIMITS = [9]
 while LIMITS[-1] < 2**40:
@@ -60,12 +62,17 @@ def block_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     level = int(np.searchsorted(LIMITS, n))
     # A set close under its limit also meets the sets just above it.
     for limit in LIMITS[level : level + 1 + (100 * n > percent * LIMITS[level])]:
-        # More than the shingles that two such sets can differ in.
-        blocks = 2 * limit * (100 - percent) // (100 + percent) + 1
-        place = ((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
+        # More than the shingles that two such sets can differ in, and some to spare.
+        needed = 2 * limit * (100 - percent) // (100 + percent) + 1
+        spare = needed // SPARE
+        blocks = needed + spare
+        place = (((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)).astype(np.int64)
         sums = np.zeros(blocks, np.uint64)
-        np.add.at(sums, place.astype(np.int64), mixed(hashes))
-        keys.append(mixed(sums + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(limit << 20))))
+        np.add.at(sums, place, mixed(hashes))
+        own = mixed(sums + mixed(np.arange(blocks, dtype=np.uint64) + np.uint64(limit << 20)))
+        # Such sets share more blocks than are spare. The fullest of these is never among the
+        # spare emptiest ones of either set, so those can go: they say little.
+        keys.append(own[np.lexsort((own, np.bincount(place, minlength=blocks)))[spare:]])
     return np.concatenate(keys)
 
 
@@ -130,27 +137,33 @@ def similar_sets(
         blocks = members.join(leaders, "id").groupBy("block").agg(F.max("first").alias("first"))
         led_by = members.join(blocks, "block").select("id", "first").distinct()
         leaders = led_by.groupBy("id").agg(F.max("first").alias("first"))
-    pairs = led_by.select("id", "first.leader")
+    pairs = led_by.select("id", "first.leader").filter("id <> leader").checkpoint()
 
     one_text = profiles.groupBy("id").agg(F.min("key").alias("key"))
-    wanted = members.select("id").distinct().join(one_text, "id").checkpoint()
+    roles = pairs.select("id", F.lit(False).alias("leads")).union(pairs.select("leader", F.lit(True)))
+    wanted = roles.groupBy("id").agg(F.max("leads").alias("leads")).join(one_text, "id").checkpoint()
     likely = Prefilter(wanted.select(F.xxhash64("key"))).may_have(F.xxhash64("key"))
     sets = (
-        own.filter(likely).join(wanted, "key").select("id", set_of(words)("text").alias("set"))
+        own.filter(likely).join(wanted, "key").select("id", "leads", set_of(words)("text").alias("set"))
         .dropDuplicates(["id"]).checkpoint()
     )
     led = (
-        pairs.filter("id <> leader").join(sets, "id")
-        .join(sets.select(F.col("id").alias("leader"), F.col("set").alias("leading")), "leader")
+        pairs.join(sets.drop("leads"), "id")
+        .join(sets.filter("leads").select(F.col("id").alias("leader"), F.col("set").alias("leading")), "leader")
         .select(
             "id", "leader", F.size("set").alias("n"), F.size("leading").alias("leading_n"),
-            F.concat(F.array_except("set", "leading"), F.array_except("leading", "set")).alias("apart"),
+            F.sort_array(F.array_except("set", "leading")).alias("more"),
+            F.sort_array(F.array_except("leading", "set")).alias("less"),
+        )
+        .select(
+            "id", "leader", "n",
+            alike(F.size("more") + F.size("less"), F.col("n") + F.col("leading_n"), percent).alias("linked"),
+            *first_differences(percent),
         )
-        .withColumn("linked", alike(F.size("apart"), F.col("n") + F.col("leading_n"), percent))
         .checkpoint()
     )
     links = led.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
-    links = links.union(derived_links(led, connected_components(links), percent))
+    links = links.union(derived_links(led, connected_components(links), sets, percent))
     roots = connected_components(links)
 
     grouped = one_text.join(roots, one_text["id"] == roots["node"], "left")
@@ -163,31 +176,55 @@ def similar_sets(
     )
 
 
-def derived_links(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links between sets with the same leader that aren't connected yet, from their differences.
+def first_differences(percent: int) -> list[Column]:
+    """By what a set can meet those alike to it among the followers of its leader.
+
+    Alike sets differ in a small part of their size. Of their common differences from the leader,
+    the first ones therefore stand near the start of both sorted lists. Sets with ``many`` shingles
+    of their own share ``several`` of these; others may share only shingles that both lack.
+    """
+    most = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
+    several = F.floor(most / 2).cast("int") + 1
+    many = F.size("more") >= most + several
+    firsts = F.when(many, F.slice("more", 1, most + several)).otherwise(
+        F.concat("more", F.slice("less", 1, most + 1))
+    )
+    return [several.alias("several"), many.alias("many"), firsts.alias("firsts")]
+
+
+def derived_links(led: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets with the same leader that aren't connected yet.
 
     A set that isn't alike its leader can only be alike a set that shares some of its differences
-    from the leader. So sets meet by (leader, difference), where not all are connected already.
+    from the leader, so sets meet by those, and only the few pairs that share enough of them are
+    compared. Sets whose leader has no other followers, or whose leader's followers are all
+    connected, are done.
     """
     roots = roots.select(F.col("node").alias("id"), "root")
     placed = led.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.select(
-        "leader", F.explode("apart").alias("shingle"), "id", "root", "linked", "n",
-        F.size("apart").alias("n_apart"),
-    )
-    mixed_lists = apart.groupBy("leader", "shingle").agg(
+    unsettled = placed.groupBy("leader").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.bool_and("linked").alias("all")
-    ).filter("low <> high AND NOT all").select("leader", "shingle")
-    lists = apart.join(mixed_lists, ["leader", "shingle"], "left_semi")
-    other = lists.select("leader", "shingle", *[F.col(c).alias(f"{c}_2") for c in ("id", "root", "linked", "n", "n_apart")])
-    met = lists.filter("NOT linked").join(other, ["leader", "shingle"]).filter(
-        "root <> root_2 AND (linked_2 OR id < id_2)"
-        f" AND 100 * n >= {percent} * n_2 AND 100 * n_2 >= {percent} * n"
+    ).filter("low <> high AND NOT all").select("leader")
+    lists = placed.join(unsettled, "leader", "left_semi").select(
+        F.explode("firsts").alias("shingle"), "leader", "id", "root", "n", "linked", "several", "many"
+    ).select(F.xxhash64("leader", "shingle").alias("meet"), "id", "root", "n", "linked", "several", "many")
+    other = lists.select("meet", *[F.col(c).alias(f"{c}_2") for c in lists.columns[1:]])
+    least = F.when(F.col("many") | F.col("many_2"), F.least("several", "several_2")).otherwise(1)
+    met = (
+        lists.filter("NOT linked").join(other, "meet")
+        .filter(
+            "root <> root_2 AND (linked_2 OR id < id_2)"
+            f" AND 100 * n >= {percent} * n_2 AND 100 * n_2 >= {percent} * n"
+        )
+        .groupBy("id", "id_2").agg(F.count("*").alias("both"), F.min(least).alias("least"))
+        .filter("both >= least").select("id", "id_2").checkpoint()
     )
+    likely = Prefilter(met.select("id").union(met.select("id_2"))).may_have(F.col("id"))
+    first = sets.filter(likely).select("id", "set")
+    second = first.select(F.col("id").alias("id_2"), F.col("set").alias("set_2"))
+    sizes = F.size("set") + F.size("set_2")
     return (
-        met.groupBy("leader", "id", "id_2", "n", "n_2", "n_apart", "n_apart_2").agg(F.count("*").alias("both"))
-        .filter(alike(
-            F.col("n_apart") + F.col("n_apart_2") - 2 * F.col("both"), F.col("n") + F.col("n_2"), percent
-        ))
+        met.join(first, "id").join(second, "id_2")
+        .filter(alike(sizes - 2 * F.size(F.array_intersect("set", "set_2")), sizes, percent))
         .select(F.col("id").alias("a"), F.col("id_2").alias("b"))
     )
