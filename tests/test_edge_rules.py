@@ -87,7 +87,7 @@ def test_report_panels_agree_with_panel_sizes(spark, trips):
 
     for f in (Filters(JAN1, JAN2), Filters(), Filters(JAN2, JAN1, max_distance=5, max_fare=20)):
         panels = report_panels(spark, trips, f)
-        sizes = {r["panel"]: r["row_count"] for r in panel_sizes(trips, f).collect()}
+        sizes = {r["panel"]: r["row_count"] for r in panel_sizes(spark, trips, f).collect()}
         assert set(panels) == set(sizes)
         for name, df in panels.items():
             assert df.count() == sizes[name], name

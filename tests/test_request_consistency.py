@@ -29,7 +29,7 @@ def test_batch_matches_single_filter_answers(spark):
         single = report.kpi_summary(trips, f).first()
         assert tuple(kpis[rid])[1:5] == tuple(single)
         assert kpis[rid]["has_data"] == (single["total_trips"] > 0)
-        want = {r["panel"]: r["row_count"] for r in panel_sizes(trips, f).collect()}
+        want = {r["panel"]: r["row_count"] for r in panel_sizes(spark, trips, f).collect()}
         assert sizes[rid] == want
         got = [tuple(r)[1:] for r in sorted(hists[rid], key=lambda r: r["bin"])]
         assert got == [tuple(r) for r in histogram.distance_histogram(spark, trips, f).collect()]

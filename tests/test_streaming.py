@@ -9,8 +9,10 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same
 from tests.conftest import data_root
 from tripflow.operators.clean import clean_trips
+from tripflow.schema import RAW_SCHEMA
 from tripflow.scratch import fresh_path
 from tripflow.sources.parquet import read_raw, read_trips
 from tripflow.streaming import trips as stream
@@ -66,16 +68,15 @@ def test_running_figures_after_restart(spark, deliveries):
     assert hours.agg(F.sum("trip_count")).first()[0] == row["total_trips"]
 
 
-def test_watermarked_daily_counts_never_exceed_batch_counts(spark, deliveries):
-    raw, source = deliveries
-    run = fresh_path(spark, "daily")
-    q = stream.daily_trend_with_watermark(spark, source, f"{run}/sink", f"{run}/ck",
-                                          max_files_per_trigger=1)
-    stream.wait(q)
-    got = {r["trip_date"]: r["trip_count"] for r in
-           spark.read.schema("trip_date date, trip_count bigint").parquet(f"{run}/sink").collect()}
-    full = {r[0]: r[1] for r in clean_trips(raw).groupBy(F.to_date("pickup_datetime")).count().collect()}
-    assert got and all(n <= full[d] for d, n in got.items())
+def test_daily_counts_do_not_depend_on_batches(spark, deliveries):
+    _, source = deliveries
+    for files in (1, None):
+        run = fresh_path(spark, "daily")
+        stream.wait(stream.daily_trend_with_watermark(
+            spark, source, f"{run}/sink", f"{run}/ck", max_files_per_trigger=files
+        ))
+        assert_same(stream.daily_trend(spark, f"{run}/sink"), stream.STREAMING_DAILY_TREND_SQL,
+                    os.path.join(data_root(), "sf0.001"))
 
 
 def test_ingest_stops_on_a_file_without_a_needed_column(spark):
@@ -89,40 +90,27 @@ def test_ingest_stops_on_a_file_without_a_needed_column(spark):
         stream.wait(query)
 
 
-def _deliveries_with_late_rows(spark, folder):
-    """Three made-up delivery files; the last brings rows for an already closed date."""
-    from tripflow.schema import RAW_SCHEMA
-
-    def rows(start, day_hours):
-        out = []
-        for i, (day, hour) in enumerate(day_hours):
-            pickup = dt.datetime(2025, 1, day, hour, 0)
-            out.append((start + i, "trips_2025-01.parquet", pickup,
-                        pickup + dt.timedelta(minutes=10), 1.0, 2.0, 10.0, 12.0))
-        return out
-
-    files = [
-        rows(1, [(10, 8)] * 10 + [(20, 9)] * 5),
-        rows(100, [(19, 12)] * 2 + [(25, 7)] * 4),
-        rows(200, [(10, 10)] * 3 + [(20, 10)]),
+def test_late_and_future_pickups_close_no_date(spark):
+    """Made-up deliveries: a clock that runs years ahead, and trips two and three months late."""
+    folder, run = fresh_path(spark, "late-deliveries"), fresh_path(spark, "watermark")
+    files = {
+        "2025-01": [(2025, 1, 10), (2025, 1, 31), (2031, 5, 1)],
+        "2025-03": [(2025, 3, 1), (2025, 1, 10), (2024, 12, 31)],
+        "2025-04": [(2025, 4, 2), (2025, 1, 10), (2025, 2, 1)],
+    }
+    for i, (month, days) in enumerate(files.items()):
+        rows = [
+            (n, f"trips_{month}.parquet", dt.datetime(*day, 9), dt.datetime(*day, 10), 1.0, 2.0, 10.0, 12.0)
+            for n, day in enumerate(days)
+        ]
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
+        # One run for each delivery: every later one resumes from the checkpoint.
+        stream.wait(stream.daily_trend_with_watermark(
+            spark, f"{folder}/part*", f"{run}/sink", f"{run}/ck"
+        ))
+    assert sorted(map(tuple, stream.daily_trend(spark, f"{run}/sink").collect())) == [
+        (dt.date(2025, 1, 10), 2, True), (dt.date(2025, 1, 31), 1, True), (dt.date(2025, 2, 1), 1, False),
+        (dt.date(2025, 3, 1), 1, False), (dt.date(2025, 4, 2), 1, False),
     ]
-    for i, part in enumerate(files):
-        spark.createDataFrame(part, RAW_SCHEMA).coalesce(1).write.parquet(f"{folder}/part{i}")
-
-
-def test_watermark_drops_rows_for_closed_dates(spark):
-    folder = fresh_path(spark, "late-deliveries")
-    _deliveries_with_late_rows(spark, folder)
-    run = fresh_path(spark, "watermark")
-    query = stream.daily_trend_with_watermark(
-        spark, f"{folder}/part*", f"{run}/sink", f"{run}/ck", lateness="1 day",
-        max_files_per_trigger=1,
-    )
-    stream.wait(query)
-    got = {r["trip_date"]: r["trip_count"] for r in spark.read.schema(
-        "trip_date date, trip_count bigint").parquet(f"{run}/sink").collect()}
-    # The first file moves the watermark to 01-19 09:00, which closes 01-10 while the
-    # second file is processed; the third file's rows for 01-10 come after that and
-    # are dropped, while its row for 01-20 (still open) counts. 01-25 is still open
-    # when the input ends.
-    assert got == {dt.date(2025, 1, 10): 10, dt.date(2025, 1, 19): 2, dt.date(2025, 1, 20): 6}
+    faults = spark.read.parquet(f"{run}/sink").filter("clock_faults > 0").select("trip_date", "clock_faults")
+    assert faults.collect() == [(dt.date(2025, 1, 1), 1)]

@@ -71,7 +71,7 @@ def run(spark: SparkSession, argv: list[str]) -> dict:
         f = Filters(args.start, args.end, args.max_distance, args.max_fare)
         for name, df in report.report_panels(spark, trips, f).items():
             df.write.mode("errorifexists").parquet(f"{out}/{name}")
-        return {r["panel"]: r["row_count"] for r in report.panel_sizes(trips, f).collect()}
+        return {r["panel"]: r["row_count"] for r in report.panel_sizes(spark, trips, f).collect()}
     batch = RequestBatch(spark.read.parquet(args.requests), trips)
     panels = {
         "kpis": batch.kpis(),

@@ -223,7 +223,7 @@ def create_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_plan.panel_sizes(stored_trips(spark, data_dir), Filters())
+    return report_plan.panel_sizes(spark, stored_trips(spark, data_dir), Filters())
 
 
 def load_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,7 +351,7 @@ def streaming_daily_trend_watermark(spark: SparkSession, data_dir: str) -> DataF
         spark, _delivery_stream_path(data_dir), f"{run}/sink", f"{run}/checkpoint"
     )
     stream_trips.wait(query)
-    return spark.read.schema("trip_date date, trip_count bigint").parquet(f"{run}/sink")
+    return stream_trips.daily_trend(spark, f"{run}/sink")
 
 
 def csv_table_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,10 @@ from tripflow.functions.scalar import pickup_date, pickup_hour, round_cents
 from tripflow.operators import histogram, report
 from tripflow.operators.filters import (
     Filters,
-    distance_condition,
     distance_values,
     in_date_range,
-    plausible_condition,
     resolve_filters,
 )
-from tripflow.operators.histogram import DEFAULT_BINS
 from tripflow.plans import load
 from tripflow.schema import DATA_COLUMNS
 from tripflow.sources import csv
@@ -87,43 +86,19 @@ def report_panels(spark: SparkSession, trips: DataFrame, f: Filters) -> dict[str
     }
 
 
-def panel_sizes(trips: DataFrame, f: Filters) -> DataFrame:
-    """Row count of every report panel, from one aggregate pass over one read.
+def panel_sizes(spark: SparkSession, trips: DataFrame, f: Filters) -> DataFrame:
+    """Compute every report panel and return its row count.
 
-    Unset dates are first resolved from the table's date bounds. Both passes use the
-    same DataFrame, whose file listing is fixed when it is created, so bounds and
-    panels see one consistent table. The distinct hours, dates and passenger counts
-    are small bounded sets (24 hours, one entry per calendar date or seat count), so
-    they are collected as sets in the same pass instead of running one distinct
-    aggregation per panel.
+    Unset dates are first resolved from the table's date bounds. All panels use the same
+    DataFrame, whose file listing is fixed when it is created, so bounds and panels see one
+    consistent table.
     """
-    f = resolve_filters(trips, f)
-    rows = in_date_range(trips, f)
-    counts = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set(pickup_hour("pickup_datetime"))).alias("hours"),
-        F.size(F.collect_set(pickup_date("pickup_datetime"))).alias("dates"),
-        F.size(F.collect_set("passenger_count")).alias("passengers"),
-        F.count(F.when(distance_condition(f.max_distance), F.lit(1))).alias("distances"),
-        F.count(F.when(plausible_condition(f.max_distance, f.max_fare), F.lit(1))).alias("plausible"),
-    )
-    panels = F.array(
-        F.struct(F.lit("kpis").alias("panel"), F.lit(1).cast("bigint").alias("row_count")),
-        F.struct(F.lit("hourly").alias("panel"), F.col("hours").cast("bigint").alias("row_count")),
-        F.struct(F.lit("daily").alias("panel"), F.col("dates").cast("bigint").alias("row_count")),
-        F.struct(F.lit("passengers").alias("panel"), F.col("passengers").cast("bigint").alias("row_count")),
-        F.struct(F.lit("distances").alias("panel"), F.col("distances").cast("bigint").alias("row_count")),
-        F.struct(F.lit("histogram").alias("panel"), F.lit(DEFAULT_BINS).cast("bigint").alias("row_count")),
-        F.struct(
-            F.lit("fare_distance").alias("panel"),
-            F.least(F.col("plausible"), F.lit(report.SCATTER_LIMIT)).cast("bigint").alias("row_count"),
-        ),
-        F.struct(
-            F.lit("sample").alias("panel"),
-            F.least(F.col("rows"), F.lit(report.SAMPLE_LIMIT)).cast("bigint").alias("row_count"),
-        ),
-    )
-    return counts.select(F.explode(panels).alias("p")).select("p.*")
+    panels = report_panels(spark, trips, resolve_filters(trips, f))
+    sizes = [
+        panel.agg(F.lit(name).alias("panel"), F.count("*").alias("row_count"))
+        for name, panel in panels.items()
+    ]
+    return reduce(DataFrame.unionAll, sizes)
 
 
 def load_then_report(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
@@ -132,7 +107,7 @@ def load_then_report(spark: SparkSession, raw: DataFrame, path: str) -> DataFram
     The report reads the table after the load, so its date bounds are never stale.
     """
     load.full_refresh(spark, raw, path)
-    return panel_sizes(read_trips(spark, path, with_partition=True), Filters())
+    return panel_sizes(spark, read_trips(spark, path, with_partition=True), Filters())
 
 
 def csv_roundtrip(spark: SparkSession, trips: DataFrame, path: str) -> DataFrame:

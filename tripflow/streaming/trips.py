@@ -9,7 +9,7 @@ so a batch replayed after a failure is written once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,8 @@ from tripflow.sources.parquet import MissingColumnError, footer_missing_columns
 
 # Ids of one micro-batch start at batch_id * 2^40, leaving room for 2^40 rows each.
 BATCH_ID_SHIFT = 40
+#: Deliveries bring trips of their own month and of so many months before it.
+MONTHS_LATE = 2
 
 
 def read_deliveries(
@@ -150,42 +152,72 @@ def event_time(ts: str) -> Column:
     return F.timestamp_seconds(F.unix_timestamp(F.col(ts)))
 
 
+def file_month(name: str = "source_file") -> Column:
+    """First day of the month in a delivery file's name; a name without one fails."""
+    month = F.regexp_extract(name, r"([0-9]{4}-[0-9]{2})[.]parquet$", 1)
+    first = F.try_to_timestamp(month, F.lit("yyyy-MM")).cast("date")
+    return F.coalesce(first, F.raise_error(F.concat(F.lit("no month in the file name "), name)))
+
+
 def daily_trend_with_watermark(
     spark: SparkSession, source: str, sink: str, checkpoint: str,
-    lateness: str = "1 day", max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
-    """Trips per pickup date, each date closed once the watermark passes it.
+    """Trips per pickup date, each date closed once no delivery can bring more trips for it.
 
-    A date's count is appended to the file sink once the watermark (latest pickup
-    seen in earlier micro-batches minus ``lateness``) passes the end of that date.
-    Records for a date closed in an earlier micro-batch are dropped; records that
-    arrive in the micro-batch that closes their date still count. Dates still open
-    when the input ends are not emitted.
+    Files arrive in the order of their months. A trip counts if its pickup lies in its file's
+    month or one of the ``MONTHS_LATE`` before. An earlier one is late and dropped. A later one
+    comes from a broken clock: it is set aside (``clock_faults`` counts them under the first day
+    of the file's month) and closes no date. The watermark only lets go of the state of closed
+    dates. Each micro-batch writes the dates that it changed; ``daily_trend`` reads them.
     """
     clean = clean_trips(read_deliveries(spark, source, max_files_per_trigger))
+    day, month = F.to_date("pickup_datetime"), F.col("file_month")
+    dated = clean.withColumn("file_month", file_month()).select(
+        "file_month",
+        (day >= F.add_months(month, 1)).alias("ahead"),
+        (day.between(F.add_months(month, -MONTHS_LATE), F.last_day(month))).alias("counts"),
+        day.alias("day"),
+    )
     counts = (
-        clean.withColumn("_event", event_time("pickup_datetime"))
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
+        dated.withColumn("at", F.when(F.col("counts"), F.col("day")).otherwise(month).cast("timestamp_ntz"))
+        .withColumn("event", event_time("at"))
+        .withWatermark("event", f"{31 * (MONTHS_LATE + 1)} days")
+        .groupBy("event")
+        .agg(
+            F.count_if("counts").alias("trip_count"), F.count_if("ahead").alias("clock_faults"),
+            F.max("file_month").alias("newest_file"),
+        )
         .select(
-            F.date_from_unix_date((F.unix_seconds(F.col("w.start")) / 86400).cast("int")).alias(
-                "trip_date"
-            ),
-            "trip_count",
+            F.date_from_unix_date((F.unix_seconds("event") / 86400).cast("int")).alias("trip_date"),
+            "trip_count", "clock_faults", "newest_file",
         )
     )
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
     writer = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", sink)
+        counts.writeStream.outputMode("update").foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def daily_trend(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest count of each date that ``daily_trend_with_watermark`` wrote to ``sink``, and
+    whether it is final."""
+    changes = spark.read.schema("trip_date date, trip_count bigint, newest_file date").parquet(sink)
+    # Counts only grow, so the largest is the latest. One row per date remains.
+    dates = changes.groupBy("trip_date").agg(
+        F.max("trip_count").alias("trip_count"), F.max("newest_file").alias("newest_file")
+    )
+    newest = F.max("newest_file").over(Window.partitionBy())
+    closed = F.col("trip_date") < F.add_months(newest, -MONTHS_LATE)
+    return dates.select("trip_date", "trip_count", closed.alias("closed")).filter("trip_count > 0")
+
+
 def wait(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Block until ``query`` ends (an available-now query ends when input is drained)."""
     _run(query, timeout_s)
@@ -212,3 +244,15 @@ STREAMING_TRIPS_BY_HOUR_SQL = f"""
 SELECT hour(tpep_pickup_datetime)::INTEGER AS pickup_hour, count(*)::BIGINT AS trip_count
 FROM ({_CLEAN_SQL}) GROUP BY 1
 """
+
+STREAMING_DAILY_TREND_SQL = f"""
+WITH trips AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date,
+         strptime(regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}})[.]parquet$', 1), '%Y-%m') AS file_month
+  FROM ({_CLEAN_SQL}))
+SELECT trip_date, count(*)::BIGINT AS trip_count,
+       trip_date < (SELECT max(file_month) FROM trips) - INTERVAL 2 MONTH AS closed
+FROM trips
+WHERE trip_date >= file_month - INTERVAL 2 MONTH AND trip_date < file_month + INTERVAL 1 MONTH
+GROUP BY trip_date
+"""
