@@ -207,6 +207,25 @@ def test_toxicity_on_held_out_texts():
     assert 0 <= toxicity.fit([]).score("any text") < 0.3
 
 
+def test_toxic_words_of_a_small_language_are_learned():
+    # Made-up slurs: those of the small language are in 3 % of the toxic texts each. One ordinary
+    # text that was labelled toxic has many copies.
+    dice = random.Random(8)
+    common, rare = ["blarghead", "snotwit"], ["zufflonk", "krimpadoo", "vostrigan"]
+    plain = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(60)]
+    copied = ["".join(dice.choices("mnopqrst", k=8)) for _ in range(40)]
+    rows = [(" ".join(copied), 1)] * 40
+    for i in range(3000):
+        words = dice.choices(plain, k=30)
+        if i % 3 == 0:
+            words[dice.randrange(30)] = dice.choice(rare if i % 11 == 0 else common)
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    dice.shuffle(rows)
+    model = toxicity.fit(rows)
+    assert all(model.score(f"{plain[0]} {w} {plain[1]}") >= 0.3 for w in common + rare)
+    assert model.score(f"{plain[0]} {copied[7]} {plain[1]}") < 0.3
+
+
 def test_byte_bpe_round_trip(docs):
     with open(byte_bpe.default_ranks(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}

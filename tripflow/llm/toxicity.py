@@ -9,6 +9,7 @@ gain and the score's dependence on the number of toxic windows are calibrated on
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -25,9 +26,9 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a word that count.
 LONGEST = 40
 MAX_REMEMBERED = 500_000
-ORDINARY_BYTES, TOXIC_BYTES = 65536, 2048
-#: A toxic word is in at least this share of the toxic texts, and in this many.
-LEAST_SHARE, LEAST_TEXTS = 0.05, 5
+ORDINARY_BYTES = 65536
+#: A toxic word is in at least so many toxic texts, however many there are.
+LEAST_TEXTS = 5
 
 
 def window(word: str) -> bytes:
@@ -103,24 +104,54 @@ def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return w[0], max(0.0, w[1]), float((y * np.log(p) + (1 - y) * np.log(1 - p)).sum())
 
 
+def text_counts(texts: list[str]) -> dict[str, int]:
+    """In how many texts each word is, without those where it only has the same neighbours as in
+    texts before: copies and shared passages count once."""
+    ids = {"": 0}
+    words = np.fromiter(
+        (ids.setdefault(w, len(ids)) for t in texts for w in ("", *WORD.findall(t.lower()))), np.uint64
+    )
+    places = np.roll(words, 1) * np.uint64(0xFF51AFD7ED558CCD) + words * np.uint64(0xC4CEB9FE1A85EC53)
+    places += np.roll(words, -1) * np.uint64(0x9E3779B97F4A7C15)
+    first = np.unique(places, return_index=True)[1]
+    text = np.cumsum(words == 0)
+    once = np.unique(text[first] * len(ids) + words[first].astype(np.int64))
+    counts = np.bincount(once % len(ids), minlength=len(ids))
+    return {w: n for w, n in zip(ids, counts.tolist(), strict=True) if w}
+
+
+def surprise(toxic: int, ordinary: int, share: float) -> float:
+    """How unlikely chance puts a word in so many toxic texts when ``share`` of all are toxic:
+    minus the logarithm of the Chernoff bound."""
+    found = toxic / (toxic + ordinary)
+    rest = ordinary * math.log((1 - found) / (1 - share)) if ordinary else 0.0
+    return toxic * math.log(found / share) + rest
+
+
 def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
     """Train on texts with labels (1: toxic): two thirds for dictionaries, the rest to calibrate.
 
     The toxic dictionary holds the windows that occur in toxic texts eight times as often as in
-    ordinary ones, or more. They are few, and zstandard's own trainer leaves out some of so few,
-    so they make up the dictionary as they are, the most frequent last.
+    ordinary ones, or more, unless chance would do that to one of so many words. How many texts
+    that takes hardly depends on the size of the sample, so words of smaller languages get in
+    as well. zstandard's own trainer leaves out some of so few windows, so all of them make up the
+    dictionary as they are, the most frequent last.
     """
     rows = [(t, y) for t, y in rows if t and y is not None]
     learn, check = [r for i, r in enumerate(rows) if i % 3], rows[::3]
-    texts = {y: [set(WORD.findall(t.lower())) for t, label in learn if label == y] for y in (0, 1)}
+    texts = {y: [t for t, label in learn if label == y] for y in (0, 1)}
     if not texts[0] or not texts[1]:
         return ToxicityModel()
-    often = {y: Counter(w for words in texts[y] for w in words) for y in (0, 1)}
+    often = {y: text_counts(texts[y]) for y in (0, 1)}
     common = [window(w) for w, n in sorted(often[0].items()) for _ in range(min(n, 20)) if n > 1]
     model = ToxicityModel(ordinary=train_dictionary(common, ORDINARY_BYTES))
-    odds, least = 8 * len(texts[1]) / len(texts[0]), max(LEAST_TEXTS, LEAST_SHARE * len(texts[1]))
-    marked = [(n, w) for w, n in often[1].items() if n >= least and n > odds * (often[0][w] + 1)]
-    model.toxic = b"".join(window(w) for _, w in sorted(marked))[-TOXIC_BYTES:]
+    odds, share = 8 * len(texts[1]) / len(texts[0]), len(texts[1]) / len(learn)
+    marked = []
+    for word, n in often[1].items():
+        others = often[0].get(word, 0)
+        if n >= LEAST_TEXTS and n > odds * (others + 1) and surprise(n, others, share) > math.log(len(often[1])):
+            marked.append((n, word))
+    model.toxic = b"".join(window(w) for _, w in sorted(marked))
     labels = np.array([y for _, y in check], float)
     gains = [Counter(map(model.gain, WORD.findall(t.lower()))) for t, _ in check]
     fits = []
@@ -150,8 +181,8 @@ def score_toxicity(
     """``docs`` with the column ``into``: how likely each whole text is toxic, from 0 to 1.
 
     A null or empty text scores as one without toxic windows. A column already named ``into``
-    is replaced; all other columns and repeated rows stay. The model is two dictionaries of at
-    most 68 kB together and travels with the tasks.
+    is replaced; all other columns and repeated rows stay. The model is two dictionaries, one of
+    at most 64 kB and one of the few words that mark toxic text, and travels with the tasks.
     """
 
     @F.arrow_udf(DoubleType())
