@@ -226,6 +226,20 @@ def test_toxic_words_of_a_small_language_are_learned():
     assert model.score(f"{plain[0]} {copied[7]} {plain[1]}") < 0.3
 
 
+def test_toxic_words_late_in_a_run_of_letters_count():
+    # Made-up slurs; the last text has no spaces.
+    dice = random.Random(9)
+    plain = ["".join(dice.choices("abcdefgh", k=6)) for _ in range(60)]
+    rows = [(" ".join(dice.choices(plain, k=30) + ["blarghead"] * (i % 3 == 0) + [plain[i % 60]]), int(i % 3 == 0))
+            for i in range(900)]
+    dice.shuffle(rows)
+    model = toxicity.fit(rows)
+    run = "".join(plain[:30])
+    assert model.score(run) < 0.3
+    assert all(model.score(run[:at] + "blarghead" + run[at:]) >= 0.3 for at in (10, 35, 57, 100, 180))
+    assert [len(w) for w in toxicity.words_of("x" * 40 + " " + "y" * 41)] == [40, 40, 21]
+
+
 def test_byte_bpe_round_trip(docs):
     with open(byte_bpe.default_ranks(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}

@@ -23,16 +23,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Letters of a word that count.
-LONGEST = 40
+#: Letters of a window, and how far the next one starts in a longer run of letters.
+LONGEST, STEP = 40, 20
 MAX_REMEMBERED = 500_000
 ORDINARY_BYTES = 65536
 #: A toxic word is in at least so many toxic texts, however many there are.
 LEAST_TEXTS = 5
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text. Longer runs of letters, as in scripts without spaces, are cut into
+    overlapping parts, so that each word in them of up to 21 letters is whole in one."""
+    words = WORD.findall(text.lower())
+    if max(map(len, words), default=0) <= LONGEST:
+        return words
+    return [w[i : i + LONGEST] for w in words for i in range(0, max(1, len(w) - STEP), STEP)]
+
+
 def window(word: str) -> bytes:
-    spaced = f" {word[:LONGEST]} "
+    spaced = f" {word} "
     return b"".join(
         zlib.crc32(spaced[i : i + 3].encode()).to_bytes(4, "little") for i in range(len(spaced) - 2)
     )
@@ -69,23 +78,25 @@ class ToxicityModel:
     gains: dict[str, int] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"gains": {}, "_both": None}
+        return self.__dict__ | {"gains": {}, "_all": None}
 
     def gain(self, word: str) -> int:
-        """Bytes that the toxic dictionary saves over the ordinary one."""
+        """Bytes that the toxic dictionary saves over the ordinary one. More than ``STEP`` letters
+        can be several words, of which one is toxic; there it is what both save over the ordinary
+        one, or else the ordinary words would outweigh the toxic one."""
         known = self.gains.get(word)
         if known is None:
-            if not self.__dict__.get("_both"):
-                self._both = compressor(self.ordinary), compressor(self.toxic)
+            if not self.__dict__.get("_all"):
+                self._all = [compressor(d) for d in (self.ordinary, self.toxic, self.ordinary + self.toxic)]
             data = window(word)
             if len(self.gains) > MAX_REMEMBERED:
                 self.gains.clear()
-            plain, toxic = (len(c.compress(data)) for c in self._both)
-            known = self.gains[word] = plain - toxic
+            plain, toxic = self._all[0], self._all[2 if len(word) > STEP else 1]
+            known = self.gains[word] = len(plain.compress(data)) - len(toxic.compress(data))
         return known
 
     def toxic_windows(self, text: str, least: int) -> int:
-        return sum(self.gain(w) >= least for w in WORD.findall(text.lower()))
+        return sum(self.gain(w) >= least for w in words_of(text))
 
     def score(self, text: str | None) -> float:
         n = self.toxic_windows(text or "", self.least_gain)
@@ -109,7 +120,7 @@ def text_counts(texts: list[str]) -> dict[str, int]:
     texts before: copies and shared passages count once."""
     ids = {"": 0}
     words = np.fromiter(
-        (ids.setdefault(w, len(ids)) for t in texts for w in ("", *WORD.findall(t.lower()))), np.uint64
+        (ids.setdefault(w, len(ids)) for t in texts for w in ("", *words_of(t))), np.uint64
     )
     places = np.roll(words, 1) * np.uint64(0xFF51AFD7ED558CCD) + words * np.uint64(0xC4CEB9FE1A85EC53)
     places += np.roll(words, -1) * np.uint64(0x9E3779B97F4A7C15)
@@ -153,7 +164,7 @@ def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
             marked.append((n, word))
     model.toxic = b"".join(window(w) for _, w in sorted(marked))
     labels = np.array([y for _, y in check], float)
-    gains = [Counter(map(model.gain, WORD.findall(t.lower()))) for t, _ in check]
+    gains = [Counter(map(model.gain, words_of(t))) for t, _ in check]
     fits = []
     for least in range(4, 20):
         counts = np.log1p([sum(n for gain, n in g.items() if gain >= least) for g in gains])
