@@ -128,6 +128,19 @@ def test_personal_data(spark, none):
     assert personal_data.find_personal_data(none, untrained).count() == 0
 
 
+def test_added_personal_data_keeps_apart_from_the_patterns():
+    # Made-up numbers: a card, one written with dots, and one with a wrong check digit.
+    text = "Cards 4539 1488 0343 6467, 4539.1488.0343.6467, 4539148803436468."
+
+    class AllCards:
+        def decode(self, runs):
+            return [[personal_data.LABELS.index("B-card")] * len(run) for run in runs]
+
+    found = personal_data.find_spans([text], AllCards())[0]
+    assert [s for s in found if s[0] == "card"] == base_spans(text)
+    assert [(k, text[a:b]) for k, a, b in found if k != "card"] == [("likely_card", "4539.1488.0343.6467")]
+
+
 def test_mix_reaches_targets(docs, none):
     mixed = source_mix.mix_sources(docs, F.regexp_count("text", F.lit(r"\S+")), ["doc_id"])
     rows = mixed.collect()

@@ -2,8 +2,9 @@
 
 The linear-chain model reads the shapes of words (``+1 (269) 555-3296`` has the shapes
 ``+9 (9) 9-9``), learns from a small labelled table, and is decoded by Viterbi over numpy
-batches. It adds spans that the patterns miss; spans of the patterns always stay. Words
-without a digit or ``@`` are never personal data to it; they serve as context only.
+batches. It adds spans that the patterns miss, under kinds of their own (``likely_phone``);
+spans of the patterns always stay. Words without a digit or ``@`` are never personal data to
+it; they serve as context only.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.personal_patterns import BASE_KINDS, DIGIT, base_spans
+from tripflow.llm.personal_patterns import BASE_KINDS, DIGIT, base_spans, luhn
 from tripflow.llm.spans import SPANS, to_arrow
 
+#: All kinds, in the order in which spans are listed: by the patterns, then by the model.
+KINDS = [*BASE_KINDS, *(f"likely_{kind}" for kind in BASE_KINDS)]
 #: Outside, then the first and the later words of each kind.
 LABELS = ["O", *(f"{part}-{kind}" for kind in BASE_KINDS for part in "BI")]
 SPACE = " \t\n\v\f\r"
@@ -148,11 +151,17 @@ class ShapeField:
 
 
 def plausible(kind: str, found: str) -> bool:
-    """Whether the words labelled as ``kind`` hold what such data must hold."""
-    digits = len(DIGIT.findall(found))
+    """Whether the words labelled as ``kind`` hold what such data must hold. Numbers must pass the
+    checks that the patterns make, or what those drop would come back."""
     if kind == "email":
         return "@" in found.strip("@")
-    return digits >= {"ip": 4, "card": 16, "phone": 8}[kind]
+    digits = "".join(DIGIT.findall(found))
+    if kind == "ip":
+        parts = [p.lstrip("0") for p in re.findall("[0-9]+", found)]
+        return len(digits) >= 4 and all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+    if kind == "card":
+        return 16 <= len(digits) <= 19 and luhn(digits)
+    return 8 <= len(digits) <= 15
 
 
 def label_runs(text: str) -> tuple[list[list[Word]], list[list[int]]]:
@@ -202,7 +211,7 @@ def find_spans(texts: list[str | None], field: ShapeField) -> list[list[tuple[st
             start = run[at][1] + len(words) - len(words.lstrip(EDGES))
             stop = run[at][1] + len(words.rstrip(EDGES))
             if start < stop and plausible(name[2:], texts[i][start:stop]):
-                added.setdefault(i, []).append((name[2:], start, stop))
+                added.setdefault(i, []).append((f"likely_{name[2:]}", start, stop))
             at = end
     for i, more in added.items():
         base = sorted((s, e) for _, s, e in found[i])
@@ -212,7 +221,7 @@ def find_spans(texts: list[str | None], field: ShapeField) -> list[list[tuple[st
             before = int(np.searchsorted(starts, e))
             if not before or ends[before - 1] <= s:
                 found[i].append((kind, s, e))
-        found[i].sort(key=lambda s: (BASE_KINDS.index(s[0]), s[1]))
+        found[i].sort(key=lambda s: (KINDS.index(s[0]), s[1]))
     return found
 
 
