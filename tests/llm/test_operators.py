@@ -74,6 +74,21 @@ def test_similar_sets_match_all_pairs(docs, none):
     assert shingle_join.similar_sets(none).count() == 0
 
 
+def test_similar_sets_with_null_and_repeated_keys(spark):
+    # The text without a key links two others; key 5 has two texts, and each has a copy of its own.
+    words = [f"n{i}" for i in range(90)]
+    middle, other, third = " ".join(words), " ".join(words[::-1]), " ".join(words[::2] + words[1::2])
+    rows = [
+        (1, edited(middle, 20)), (None, middle), (2, edited(middle, 60)),
+        (5, other), (5, third), (6, edited(other, 40)), (7, edited(third, 40)),
+    ]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["component_id"]) for r in shingle_join.similar_sets(texts).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(1, 1), (None, 1), (2, 1), (5, 5), (5, 5), (6, 5), (7, 5)], key=str
+    )
+
+
 def test_repeats_match_a_set_of_all_strings(docs, none):
     seen, want = set(), {}
     for key, text, *_ in ROWS:

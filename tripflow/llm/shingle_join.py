@@ -88,7 +88,7 @@ def profile_of(words: int, percent: int):
     @F.arrow_udf(StructType().add("n", IntegerType()).add("id", LongType()).add("keys", ArrayType(LongType())))
     def profile(texts: pa.Array) -> pa.Array:
         sets = [shingles(t.as_py(), words) for t in texts]
-        ids = [xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets]
+        ids = [set_hash(s) for s in sets]
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int32()), pa.array(ids, pa.int64()),
              long_lists([block_keys(s, percent) for s in sets])], ["n", "id", "keys"],
@@ -97,10 +97,18 @@ def profile_of(words: int, percent: int):
     return profile
 
 
+def set_hash(hashes: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(hashes.tobytes()) - 2**63 if len(hashes) else None
+
+
 def set_of(words: int):
-    @F.arrow_udf(ArrayType(LongType()))
+    """For each text: a hash of its whole set, as in its profile, and the set."""
+
+    @F.arrow_udf(StructType().add("id", LongType()).add("set", ArrayType(LongType())))
     def whole(texts: pa.Array) -> pa.Array:
-        return long_lists([shingles(t.as_py(), words) for t in texts])
+        sets = [shingles(t.as_py(), words) for t in texts]
+        ids = pa.array([set_hash(s) for s in sets], pa.int64())
+        return pa.StructArray.from_arrays([ids, long_lists(sets)], ["id", "set"])
 
     return whole
 
@@ -143,10 +151,9 @@ def similar_sets(
     roles = pairs.select("id", F.lit(False).alias("leads")).union(pairs.select("leader", F.lit(True)))
     wanted = roles.groupBy("id").agg(F.max("leads").alias("leads")).join(one_text, "id").checkpoint()
     likely = Prefilter(wanted.select(F.xxhash64("key"))).may_have(F.xxhash64("key"))
-    sets = (
-        own.filter(likely).join(wanted, "key").select("id", "leads", set_of(words)("text").alias("set"))
-        .dropDuplicates(["id"]).checkpoint()
-    )
+    # Keys only narrow down where to look: they can be null, or stand for several texts.
+    found = own.filter(likely).select(set_of(words)("text").alias("s")).select("s.*")
+    sets = found.join(wanted, "id").select("id", "leads", "set").dropDuplicates(["id"]).checkpoint()
     led = (
         pairs.join(sets.drop("leads"), "id")
         .join(sets.filter("leads").select(F.col("id").alias("leader"), F.col("set").alias("leading")), "leader")
