@@ -198,6 +198,15 @@ def test_line_rules(spark, docs):
     assert {r["doc_id"] for r in line_rules.measure_lines(docs).filter("quality.kept").collect()} == {1, 2, 3, 4, 5, 12}
 
 
+def test_a_long_line_may_mention_boilerplate(spark):
+    page = " ".join(f"p{i}" for i in range(400))
+    rows = [(1, f"First click here, {page}"), (2, f"{page}\nClick here to read more\nSee our privacy policy.")]
+    found = line_rules.measure_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r["doc_id"]: r["quality"] for r in found}
+    assert got[1]["kept"] and got[1]["cleaned"] == rows[0][1]
+    assert got[2]["kept"] and got[2]["cleaned"] == page
+
+
 def test_token_counts_match_a_plain_search():
     scores = {"▁ab": -1.0, "▁": -2.0, "a": -2.5, "b": -2.5, "abc": -3.0, "c": -1.5, "bc": -2.0}
     trie = token_counts.PieceTrie(scores)

@@ -23,6 +23,8 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|accept (all )?cookies"
     r"|enable javascript|click here|subscribe to our|sign up for|lorem ipsum)\b"
 )
+#: A line is boilerplate if such phrases are this share of its words.
+MIN_BOILERPLATE_PERCENT = 20
 NAVIGATION = r"^\s*(home|menu|login|log in|sign in|next|previous|back|share|search|contact)\s*$"
 
 
@@ -76,11 +78,15 @@ def repeated_words(words: Column) -> Column:
 
 
 def bad_line(line: Column) -> Column:
-    """Whether a line is boilerplate, navigation, or words joined or ended by signs."""
+    """Whether a line is boilerplate in good part, navigation, or words joined or ended by signs.
+
+    A long line, such as a whole page without line breaks, stays when it only mentions a phrase.
+    """
     n_words = F.greatest(F.size(words_of(line)), F.lit(1))
     signs = F.length(line) - F.length(F.translate(line, SIGNS, ""))
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
     return (
-        line.rlike(BOILERPLATE)
+        (line.rlike(BOILERPLATE) & (100 * F.size(words_of(phrases)) >= MIN_BOILERPLATE_PERCENT * n_words))
         | F.lower(line).rlike(NAVIGATION)
         | (signs * 3 > n_words)
         | (F.length(line) - F.length(F.translate(line, "!", "")) > n_words)
