@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import (
-    byte_bpe, line_rules, personal_data, repeated_text, secrets, shingle_join, source_mix, spans,
-    token_counts, top_k, toxicity,
+    byte_bpe, line_rules, manifest, page_text, personal_data, phrases, repeated_text, secrets,
+    shingle_join, source_mix, spans, token_counts, top_k, toxicity,
 )
 from tripflow.llm.personal_patterns import BASE_KINDS as PERSONAL_KINDS
 
@@ -109,3 +109,35 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = table(spark, folder, "pages", "page_id", "url", "html")
+    return page_text.extract_text(pages).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def tamper_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a signed manifest of the collection, checked against copies of
+    which half have lost their line breaks."""
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, folder, "documents", *fields)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(changed, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select(
+        "doc_id", "source", manifest.leaf_digest(*map(F.col, fields)).alias("leaf"),
+        manifest.leaf_digest(*map(F.col, fields[:-1]), copy).alias("copy_leaf"),
+    )
+    proven = manifest.prove_rows(leaves).withColumn("folded_root", manifest.fold(F.col("copy_leaf"), F.col("proof")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases whose words keep together, for each language."""
+    found = phrases.find_phrases(table(spark, folder, "documents", "lang", "text"))
+    return found.withColumnRenamed("group", "lang")
