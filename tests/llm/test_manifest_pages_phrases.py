@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tripflow.llm import manifest, page_text, phrases, queries
@@ -150,7 +151,9 @@ def slow_phrases(rows: list, least: int, most: int) -> set:
     return out
 
 
-def test_phrases_match_all_counts(spark):
+def test_phrases_match_all_counts(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SAMPLE", 1.0)
+    monkeypatch.setattr(phrases, "BUSY", 0.01)
     vocabulary = ["The", "the", "of", "x", "é", "É", "a b", "\U0001f600", "z\x00"]
     rows = [
         (DICE.choice(["en", "en", "fr", None, "und"]),
@@ -165,10 +168,21 @@ def test_phrases_match_all_counts(spark):
     assert phrases.find_phrases(docs.limit(0)).count() == 0
 
 
-def test_counts_with_renumbered_runs(monkeypatch):
-    import pyarrow as pa
-    texts = pa.array(["a b c a b c a b", "b c"])
-    groups = pa.array(["g", "h"])
-    plain = phrases.runs_of(groups, texts, 4).to_pylist()
-    monkeypatch.setattr(phrases, "MOST_KEY", 1)
-    assert sorted(map(str, phrases.runs_of(groups, texts, 4).to_pylist())) == sorted(map(str, plain))
+def test_runs_end_before_unknown_words(monkeypatch):
+    texts, groups = pa.array(["a b c a b c a b", "b c"]), pa.array(["g", "h"])
+    rare = phrases.word_keys(pa.array(["c"]))[0]
+
+    def counted(known) -> dict:
+        rows = phrases.runs_of(groups, texts, 3, known).to_pylist()
+        return {(r["node"], r["last"]): r["times"] for r in rows}
+
+    plain = counted(lambda keys: keys == keys)
+    assert plain == {
+        ("g a b", "c"): 2, ("g b c", "a"): 2, ("g c a", "b"): 2, ("g a b", None): 1, ("g b", None): 1,
+        ("h b c", None): 1, ("h c", None): 1,
+    }
+    assert counted(lambda keys: keys != rare) == {
+        ("g a b", None): 3, ("g b", None): 3, ("g", None): 2, ("h b", None): 1, ("h", None): 1,
+    }
+    monkeypatch.setattr(phrases, "MOST_KEY", 1)  # numbers are given anew in every step
+    assert counted(lambda keys: keys == keys) == plain

@@ -3,60 +3,81 @@
 The texts form a graph: each sequence of ``longest`` words is an edge between the two shorter
 sequences that it overlaps, weighted by how often it occurs. Only these edges are counted from
 the text. Every shorter count is a node's flow: the edges that begin with it, plus the pieces of
-text that end too early for a whole edge.
+text that end too early for a whole edge. An edge with a word too rare for any phrase is folded into
+its node before it is shuffled.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripflow.llm.prefilter import Prefilter
+
 #: Marks that no phrase crosses: sentence and clause signs, and line ends.
 PIECE_END = r"[.,;:!?\n\x0B\f\r]"
 NO_GROUP = "und"
-#: Parts of a group that are cut to its first phrases before they meet.
+#: Parts of a group, or of a busy node, that are worked off apart before they meet.
 PARTS = 64
 #: Bytes of text that a task counts at once; a longer text is counted whole.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 #: Numbers for runs are given anew before they pass this.
 MOST_KEY = 1 << 62
-RUN_NAMES = ["group", "phrase", "times", "size"]
+#: A node with this share of all runs is spread over tasks; the share of texts that tells.
+BUSY, SAMPLE = 0.001, 0.01
 
 
-def first_words(phrase: Column, n: Column | int) -> Column:
-    return F.call_function("substring_index", phrase, F.lit(" "), n if isinstance(n, Column) else F.lit(n))
+def first_words(run: str, n: Column | int) -> Column:
+    return F.call_function("substring_index", F.col(run), F.lit(" "), n if isinstance(n, Column) else F.lit(n))
 
 
-def runs_of(groups: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBatch:
-    """The distinct runs of words in these texts and how often each starts, by group."""
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """All words of the texts, the piece of text that each is in, and the text of each piece."""
     spaced = pc.replace_substring(pc.ascii_lower(texts), "\t", " ")
     pieces = pc.split_pattern_regex(spaced, PIECE_END)
     words = pc.split_pattern(pc.list_flatten(pieces), " ")
     of_text, of_piece = pc.list_parent_indices(pieces), pc.list_parent_indices(words)
     words = pc.list_flatten(words)
     real = pc.not_equal(words, "")
-    words, piece = words.filter(real), of_piece.filter(real)
-    of_group = groups.take(of_text.take(piece)).dictionary_encode()
-    piece = piece.to_numpy(zero_copy_only=False)
+    return words.filter(real), of_piece.filter(real).to_numpy(zero_copy_only=False), of_text
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+
+
+def runs_of(
+    groups: pa.Array, texts: pa.Array, longest: int, known: Callable[[np.ndarray], np.ndarray]
+) -> pa.RecordBatch:
+    """The distinct runs of words in these texts and how often each starts, by group: a run's
+    ``node`` is its group and all words but the last of ``longest``; shorter runs are nodes. A run
+    ends before a word that isn't ``known``."""
+    words, piece, of_text = words_of(texts)
+    of_group = groups.take(of_text.take(pa.array(piece))).dictionary_encode()
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    codes *= known(word_keys(coded.dictionary))[codes - 1]
     n, wide = len(codes), len(coded.dictionary) + 1
     key = of_group.indices.to_numpy(zero_copy_only=False) * wide + codes
-    size = np.ones(n, np.int32)
+    goes_on = codes > 0
+    size = goes_on.astype(np.int32)
     for step in range(1, longest):
         if len(key) and key.max() >= MOST_KEY // wide:
             key = np.unique(key, return_inverse=True)[1]
         later = np.zeros(n, np.int64)
         if step < n:
-            later[:-step] = np.where(piece[:-step] == piece[step:], codes[step:], 0)
+            later[:-step] = np.where(goes_on[:-step] & (piece[:-step] == piece[step:]), codes[step:], 0)
         key = key * wide + later
-        size += later > 0
+        goes_on = later > 0
+        size += goes_on
     order = np.argsort(key)
     starts = np.flatnonzero(np.diff(key[order], prepend=-1))
     times = np.diff(starts, append=n)
@@ -65,48 +86,94 @@ def runs_of(groups: pa.Array, texts: pa.Array, longest: int) -> pa.RecordBatch:
     first, times = at[near], times[near]
     size = size[first]
     parts = [words.take(pa.array(first + i, mask=size <= i)) for i in range(longest)]
-    phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
     group = of_group.dictionary.take(of_group.indices.take(pa.array(first)))
-    return pa.RecordBatch.from_arrays([group, phrase, pa.array(times), pa.array(size)], names=RUN_NAMES)
+    node = pc.binary_join_element_wise(group, *parts[:-1], " ", null_handling="skip")
+    return pa.RecordBatch.from_arrays([node, parts[-1], pa.array(times)], names=["node", "last", "times"])
+
 
+def in_portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``TEXT_BYTES`` in its last column."""
+    ends = np.cumsum(pc.binary_length(batch.columns[-1]).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1
+    for start, end in itertools.pairwise([0, *cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
 
-def edge_weights(docs: DataFrame, text: str, group: str, longest: int) -> DataFrame:
-    """``times`` that each run of ``longest`` words starts in a piece, per group; at the end of a
-    piece the run is shorter. ``size`` is its number of words."""
+
+def known_words(docs: DataFrame, text: str, least_times: int) -> Prefilter:
+    """Marks the words that occur ``least_times``. No run with another word can be a phrase. Some
+    rarer words may be marked too, which changes no result."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False))
-            cuts = np.flatnonzero(np.diff(ends // TEXT_BYTES)) + 1
-            for start, end in itertools.pairwise([0, *cuts.tolist(), len(batch)]):
-                part = batch.slice(start, end - start)
-                yield runs_of(part.column(0), part.column(1), longest)
-
-    texts = docs.select(
-        F.coalesce(F.col(group).cast("string"), F.lit(NO_GROUP)), F.coalesce(F.col(text), F.lit(""))
-    )
-    counted = texts.mapInArrow(count, "group string, phrase string, times long, size int")
-    return counted.groupBy("group", "phrase").agg(
-        F.sum("times").alias("times"), F.min("size").alias("size")
-    )
+        for part in itertools.chain.from_iterable(map(in_portions, batches)):
+            seen = words_of(part.column(0))[0].value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(word_keys(seen.field("values"))), seen.field("counts")], names=["word", "times"]
+            )
+
+    words = docs.select(F.coalesce(F.col(text), F.lit(""))).mapInArrow(count, "word long, times long")
+    times = words.groupBy("word").agg(F.sum("times").alias("times"))
+    return Prefilter(times.filter(F.col("times") >= least_times).select("word"))
+
+
+def counted_runs(
+    docs: DataFrame, text: str, group: str, longest: int, known: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Runs of words by ``node`` and ``last`` word, counted within portions of each task's texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in itertools.chain.from_iterable(map(in_portions, batches)):
+            yield runs_of(part.column(0), part.column(1), longest, known)
+
+    # An encoded group has no blanks, so it can stand as the first word of its runs.
+    name = F.url_encode(F.coalesce(F.col(group).cast("string"), F.lit(NO_GROUP)))
+    texts = docs.select(name, F.coalesce(F.col(text), F.lit("")))
+    return texts.mapInArrow(count, "node string, last string, times long")
+
+
+def busy_nodes(runs: DataFrame) -> list[str]:
+    """The nodes that make up a ``BUSY`` share of a sample of runs, at most 1 / ``BUSY`` of them.
+    They only decide where rows go, not what is counted."""
+    nodes = runs.groupBy("node").agg(F.sum("times").alias("times")).checkpoint()
+    all_times = nodes.agg(F.sum("times")).first()[0] or 0
+    return [r["node"] for r in nodes.filter(F.col("times") > BUSY * all_times).collect()]
 
 
-def frequent_runs(edges: DataFrame, longest: int, least_times: int) -> DataFrame:
+def frequent_runs(docs: DataFrame, text: str, group: str, longest: int, least_times: int) -> DataFrame:
     """Runs of 1 to ``longest`` words that occur ``least_times`` or more, and as size 0 the number
-    of all words in each group. Checkpointed: it is far smaller than the edges."""
-    flow, levels = edges, []
-    for size in range(longest, 0, -1):
-        if size < longest:
-            # Runs that begin with the same words flow together; ends of pieces are short already.
-            flow = flow.groupBy("group", first_words(F.col("phrase"), size).alias("phrase")).agg(
-                F.sum("times").alias("times"), F.min(F.least("size", F.lit(size))).alias("size")
-            )
-        levels.append(flow.filter((F.col("size") == size) & (F.col("times") >= least_times)))
-    total = F.sum(F.when(F.col("size") > 0, F.col("times"))).alias("times")
-    levels.append(flow.groupBy("group").agg(total).select("group", F.lit("").alias("phrase"), "times", F.lit(0).alias("size")))
-    runs = levels[0]
-    for level in levels[1:]:
-        runs = runs.unionByName(level)
-    return runs.checkpoint()
+    of all words in each group. Checkpointed: it is far smaller than the edges.
+
+    All edges of a node meet in one task, so that its flow needs no further shuffle; the edges of
+    busy nodes are spread over ``PARTS`` tasks and their flows added up.
+    """
+    def at_least(condition: Column, times: int = least_times) -> Column:
+        # Tied to the count, so that Spark reads one shuffle for all levels instead of filtering before it.
+        return F.when(condition, F.col("times")) >= times
+
+    known = known_words(docs, text, least_times)
+    sample = counted_runs(docs.sample(SAMPLE, seed=1), text, group, longest, known)
+    busy = F.col("node").isin(busy_nodes(sample))
+    part = F.when(busy, F.pmod(F.hash("last"), F.lit(PARTS)) + 1).otherwise(0)
+    met = counted_runs(docs, text, group, longest, known).withColumn("part", part).repartition("node", "part")
+    edges = met.groupBy("node", "part", "last").agg(F.sum("times").alias("times"))
+    flow = edges.groupBy("node", "part").agg(F.sum("times").alias("times"))
+    spread = flow.filter(at_least(F.col("part") > 0, 1)).groupBy("node").agg(F.sum("times").alias("times"))
+
+    def has_size(size: int) -> Column:
+        return F.length("node") - F.length(F.translate("node", " ", "")) == size
+
+    levels = [
+        edges.filter(at_least(F.col("last").isNotNull())).select(F.concat_ws(" ", "node", "last").alias("node"), "times"),
+        flow.filter(at_least((F.col("part") == 0) & has_size(longest - 1))).select("node", "times"),
+        spread.filter(at_least(has_size(longest - 1))),
+    ]
+    for size in range(longest - 2, -1, -1):
+        # Runs that begin with the same words flow together; ends of pieces are short already.
+        flow = flow.groupBy(first_words("node", size + 1).alias("node")).agg(F.sum("times").alias("times"))
+        levels.append(flow.filter(at_least(has_size(size), least_times if size else 1)))
+    runs = reduce(DataFrame.unionByName, levels)
+    name = first_words("node", 1)
+    return runs.select(
+        F.url_decode(name).alias("group"), F.expr("substring(node, instr(concat(node, ' '), ' ') + 1)").alias("phrase"),
+        "times", (F.size(F.split("node", " ")) - 1).alias("size"),
+    ).checkpoint()
 
 
 def weakest_cuts(runs: DataFrame) -> DataFrame:
@@ -123,8 +190,8 @@ def weakest_cuts(runs: DataFrame) -> DataFrame:
     cuts = (
         runs.filter("size > 1")
         .withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
-        .withColumn("left", first_words(F.col("phrase"), F.col("k")))
-        .withColumn("right", first_words(F.col("phrase"), F.col("k") - F.col("size")))
+        .withColumn("left", first_words("phrase", F.col("k")))
+        .withColumn("right", first_words("phrase", F.col("k") - F.col("size")))
     )
     scored = cuts.join(left, ["group", "left"]).join(right, ["group", "right"]).withColumns(
         {"top": whole("times") * whole("times") * F.lit(1_000_000), "below": whole("l") * whole("r")}
@@ -179,7 +246,7 @@ def find_phrases(
     """
     if longest < 2:
         raise ValueError("a phrase has two words or more")
-    runs = frequent_runs(edge_weights(docs, text, group, longest), longest, least_times)
+    runs = frequent_runs(docs, text, group, longest, least_times)
     longer = inside_longer(runs, longest)
     absorbed = F.coalesce(100 * F.col("longer") >= absorbed_percent * F.col("a"), F.lit(False))
     own = weakest_cuts(runs).join(longer, ["group", "phrase"], "left").filter(~absorbed)
