@@ -8,12 +8,16 @@ import pytest
 
 from tests.compare import assert_same
 from tests.conftest import data_root
-from tripflow.operators import clean, histogram, profile, report, requests, stats
+from tripflow.operators import (
+    clean, concurrency, histogram, profile, report, requests, revisions, stats,
+)
 from tripflow.plans import jobs, load
 from tripflow.plans import report as report_plan
 from tripflow.sources import csv, parquet, table
 
 CASES = {
+    "peak_trips_under_way": (jobs.peak_trips_under_way, concurrency.PEAK_TRIPS_UNDER_WAY_SQL),
+    "monthly_kpi_revisions": (jobs.monthly_kpi_revisions, revisions.MONTHLY_KPI_REVISIONS_SQL),
     "kpi_summary": (jobs.kpi_summary, report.KPI_SUMMARY_SQL),
     "has_data": (jobs.has_data, report.HAS_DATA_SQL),
     "trips_by_hour": (jobs.trips_by_hour, report.TRIPS_BY_HOUR_SQL),

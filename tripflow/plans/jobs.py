@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators import clean, filters, histogram, profile, report, requests, stats
+from tripflow.operators import (
+    clean, concurrency, filters, histogram, profile, report, requests, revisions, stats,
+)
 from tripflow.operators.filters import Filters
 from tripflow.plans import load
 from tripflow.plans import report as report_plan
@@ -72,6 +74,11 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.monthly_kpis(stored_trips(spark, data_dir))
 
 
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest moment of each date, and how many trips were under way then."""
+    return concurrency.peak_trips_under_way(read_trips(spark, table_path(data_dir, "taxi_trips")))
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.date_bounds(stored_trips(spark, data_dir))
 
@@ -192,6 +199,11 @@ def null_rate_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_rate_by_column(spark.read.parquet(table_path(data_dir, "trip_records")))
 
 
+def monthly_kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of each pickup month after each delivery file."""
+    return revisions.monthly_kpi_revisions(clean.clean_trips(raw_trips(spark, data_dir)))
+
+
 def resent_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.resent_record_counts(raw_trips(spark, data_dir))
 

@@ -253,6 +253,13 @@ SELECT (SELECT max(id) FROM taxi_trips) + row_number() OVER (ORDER BY source_fil
 FROM ({_CLEAN_RECORDS_SQL})
 """
 
+# The table after a full refresh from files whose positions restart in each.
+LOAD_PLAIN_MONTHLY_FILES_SQL = f"""
+SELECT row_number() OVER (ORDER BY source_file, src_row)::BIGINT AS id,
+       pickup_datetime, dropoff_datetime, passenger_count, trip_distance, fare_amount, total_amount
+FROM ({_CLEAN_RECORDS_SQL})
+"""
+
 # taxi_trips after replacing the months the delivery touches.
 REPLACE_MONTH_PARTITIONS_SQL = f"""
 WITH n AS ({_CLEAN_RECORDS_SQL}),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,9 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
 _TIMESTAMP = (T.TimestampNTZType, T.TimestampType)
 
+#: File footers read at the same time.
+FOOTERS_AT_ONCE = 16
+
 
 class MissingColumnError(ValueError):
     """A raw delivery lacks a column the load needs, or holds it in an unusable type."""
@@ -63,87 +68,78 @@ def check_raw_schema(raw: DataFrame) -> None:
         raise MissingColumnError(f"raw trips lack usable columns: {found}")
 
 
-def footer_missing_columns(path: str, required: tuple[str, ...] = tuple(NEEDED_RAW)) -> list[str]:
-    """Required columns absent from one Parquet file's own footer."""
-    import pyarrow.parquet as pq
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    names = set(pq.read_schema(inner, filesystem=filesystem).names)
-    return [c for c in required if c not in names]
-
+def file_schemas(spark: SparkSession, files: list[str]) -> dict[str, T.StructType]:
+    """Each Parquet file's own schema, from its footer. ``files`` are encoded as Spark lists them.
 
-def files_missing_columns(
-    spark: SparkSession, raw: DataFrame, required: tuple[str, ...] = tuple(NEEDED_RAW)
-) -> DataFrame:
-    """Input files whose own footer lacks a required column.
-
-    Spark reads a column absent from one file as NULL, so each file's footer is
-    checked. The check runs as a Spark job over the file list, reading footers only.
+    Spark reads the footers, so files may be in any store that the session can reach.
     """
-    needed = list(required)
+    def schema(file: str) -> T.StructType:
+        return spark.read.parquet(unquote(file)).schema
 
-    # Defined inside so that it travels to the Python workers by value.
-    def footer_columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.parquet as pq
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(schema, files), strict=True))
 
-        from pyarrow import fs as pafs
 
-        for pdf in batches:
-            out = []
-            for path in pdf["path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                names = set(pq.read_schema(inner, filesystem=filesystem).names)
-                out.append(",".join(c for c in needed if c not in names))
-            yield pd.DataFrame({"path": pdf["path"], "missing": out})
+def check_files(schemas: dict[str, T.StructType], required: Iterable[str] = NEEDED_RAW) -> None:
+    """Raise when a file lacks a required column: Spark would read it as NULL there."""
+    lacking = {f: [c for c in required if c not in s.names] for f, s in schemas.items()}
+    lacking = {f: columns for f, columns in lacking.items() if columns}
+    if lacking:
+        some = "; ".join(f"{f}: {', '.join(c)}" for f, c in sorted(lacking.items())[:5])
+        raise MissingColumnError(f"{len(lacking)} files lack needed columns: {some}")
 
-    files = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string")
-    return files.mapInPandas(footer_columns, "path string, missing string").where(
-        F.col("missing") != ""
-    )
+
+def _same_types(raw: DataFrame, files: list[str], schemas: dict[str, T.StructType]) -> list[DataFrame]:
+    """``raw`` in parts whose files hold the needed columns in the same types."""
+    groups: dict[tuple, list[str]] = {}
+    for file in files:
+        types = tuple(schemas[file][c].dataType.simpleString() for c in NEEDED_RAW)
+        groups.setdefault(types, []).append(unquote(file))
+    if len(groups) == 1:
+        return [raw]
+    return [raw.sparkSession.read.parquet(*group) for group in groups.values()]
 
 
 #: Marks positions that start anew in every file.
 PER_FILE = {"per_file": True}
 
 
-def read_raw(spark: SparkSession, *paths: str, check_files: bool = True) -> DataFrame:
+def _raw_columns(raw: DataFrame) -> DataFrame:
+    """Position, delivery file and the needed columns in the types of the load."""
+    check_raw_schema(raw)
+    position = "src_row" if "src_row" in raw.columns else "_metadata.row_index"
+    file = "source_file" if "source_file" in raw.columns else "_metadata.file_path"
+    return raw.select(
+        F.col(position).cast("bigint").alias("src_row"),
+        F.col(file).cast("string").alias("source_file"),
+        *[F.col(name).cast("timestamp_ntz").alias(name) for name in TIME_COLUMNS],
+        *[F.col(name).cast("double").alias(name) for name in NUMERIC_COLUMNS],
+    )
+
+
+def read_raw(spark: SparkSession, *paths: str, check: bool = True) -> DataFrame:
     """Raw trip records: position, delivery file and the six needed columns.
 
     Numeric columns of any numeric type are read as double and timestamps as
-    wall-clock timestamp_ntz; values pass through unchanged and other columns are
-    dropped by the scan. A missing or unusable needed column fails the read.
-    Files without ``src_row``/``source_file`` columns get the row's index within its
-    file and the file's path instead.
+    wall-clock timestamp_ntz; the types may differ between files. Values pass through
+    unchanged and other columns are dropped by the scan. A missing or unusable needed
+    column, in any one file, fails the read. Files without ``src_row``/``source_file``
+    columns get the row's index within its file and the file's path instead; source
+    order is then the path, then the row.
     """
     raw = spark.read.parquet(*paths)
-    check_raw_schema(raw)
-    # With one file the dataset schema is that file's own footer, already checked.
-    if check_files and len(raw.inputFiles()) > 1:
-        # A position column, once present, must be in every file too.
-        required = (*NEEDED_RAW, *[c for c in ("src_row",) if c in raw.columns])
-        bad = files_missing_columns(spark, raw, required).take(5)
-        if bad:
-            raise MissingColumnError(
-                "files lack needed columns: "
-                + "; ".join(f"{r['path']}: {r['missing']}" for r in bad)
-            )
-    cols = []
-    if "src_row" in raw.columns:
-        cols.append(F.col("src_row").cast("bigint").alias("src_row"))
-    else:
-        # No recorded position: use the row's index inside its file. Source order is
-        # then file path, then row index, as the column's metadata says.
-        cols.append(F.col("_metadata.row_index").cast("bigint").alias("src_row", metadata=PER_FILE))
-    if "source_file" in raw.columns:
-        cols.append(F.col("source_file").cast("string").alias("source_file"))
-    else:
-        cols.append(F.col("_metadata.file_path").alias("source_file"))
-    for name in TIME_COLUMNS:
-        cols.append(F.col(name).cast("timestamp_ntz").alias(name))
-    for name in NUMERIC_COLUMNS:
-        cols.append(F.col(name).cast("double").alias(name))
-    return raw.select(*cols)
+    parts = [raw]
+    files = raw.inputFiles()
+    # With one file the dataset schema is that file's own footer.
+    if check and len(files) > 1:
+        schemas = file_schemas(spark, files)
+        recorded = [c for c in ("src_row", "source_file") if any(c in s.names for s in schemas.values())]
+        check_files(schemas, [*NEEDED_RAW, *recorded])
+        parts = _same_types(raw, files, schemas)
+    records = reduce(DataFrame.unionByName, map(_raw_columns, parts))
+    if "src_row" not in parts[0].columns:
+        records = records.withColumn("src_row", F.col("src_row").alias("src_row", metadata=PER_FILE))
+    return records
 
 
 def read_trips(spark: SparkSession, path: str, with_partition: bool = False) -> DataFrame:

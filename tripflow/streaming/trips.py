@@ -17,7 +17,7 @@ from tripflow.functions.scalar import pickup_hour, round_cents
 from tripflow.operators.clean import clean_trips
 from tripflow.operators.numbering import number_rows
 from tripflow.schema import NEEDED_RAW, RAW_SCHEMA, STORED_COLUMNS
-from tripflow.sources.parquet import MissingColumnError, footer_missing_columns
+from tripflow.sources.parquet import check_files, file_schemas
 
 # Ids of one micro-batch start at batch_id * 2^40, leaving room for 2^40 rows each.
 BATCH_ID_SHIFT = 40
@@ -73,10 +73,7 @@ def ingest(
         try:
             files = [r["_file"] for r in batch.select("_file").distinct().collect()]
             # Positions are numbered within the batch, so they are required too.
-            bad = {f: footer_missing_columns(f, ("src_row", *NEEDED_RAW)) for f in files}
-            bad = {f: m for f, m in bad.items() if m}
-            if bad:
-                raise MissingColumnError(f"delivery files lack needed columns: {bad}")
+            check_files(file_schemas(batch.sparkSession, files), ("src_row", *NEEDED_RAW))
             rows = number_rows(
                 clean_trips(batch.drop("_file")).drop("source_file"),
                 ["src_row"],
