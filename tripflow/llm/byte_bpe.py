@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -23,11 +24,12 @@ PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: A worker forgets its encoded pre-tokens beyond this many, and encodes them again.
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 400_000
 #: Longer pre-tokens are not remembered.
 MAX_REMEMBERED_CHARS = 64
-#: Pre-tokens encoded in one call.
+#: Pre-tokens encoded in one call, and characters of texts that are split at the same time.
 GROUP = 512
+PORTION = 1 << 20
 
 
 def default_ranks() -> str:
@@ -41,13 +43,25 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
 
 
-class Codec:
-    """Encoder and decoder of one rank file."""
+@cache
+def read_ranks(ranks_file: str) -> dict[bytes, int]:
+    """The rank of each token's bytes."""
+    with open(ranks_file, "rb") as lines:
+        pairs = [line.split() for line in lines if line.strip()]
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+@cache
+def token_bytes(ranks_file: str) -> dict[int, bytes]:
+    """The bytes of each token."""
+    return {rank: token for token, rank in read_ranks(ranks_file).items()}
+
+
+class Encoder:
+    """The encoder of one rank file."""
 
     def __init__(self, ranks_file: str):
-        with open(ranks_file, "rb") as lines:
-            pairs = [line.split() for line in lines if line.strip()]
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        ranks = read_ranks(ranks_file)
         chars = byte_characters()
         shown = {token: "".join(chars[b] for b in token) for token in ranks}
         # Any two tokens that join to a third may merge; the third's rank is their turn.
@@ -63,11 +77,6 @@ class Codec:
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(
             add_prefix_space=False, use_regex=False
         )
-        # Decoding: from the vocabulary's characters back to bytes.
-        byte_of = {c: b for b, c in enumerate(chars)}
-        self.token_bytes = {
-            rank: bytes(byte_of[c] for c in token) for token, rank in vocab.items()
-        }
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -91,24 +100,32 @@ class Codec:
                 del self.known[piece]
         return out
 
-    def decode(self, ids: list[int] | np.ndarray) -> bytes:
-        """The bytes of the tokens; the characters that tokens split are whole again."""
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The same for any number of texts, of which few are in memory at once."""
+        portion, size = [], 0
+        for text in texts:
+            portion.append(text)
+            size += len(text or "")
+            if size >= PORTION:
+                yield from self.encode(portion)
+                portion, size = [], 0
+        yield from self.encode(portion)
+
 
-    def offsets(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """First character and exclusive last character of each token, one row each. Tokens
-        that share a split character all cover it."""
-        raw = np.frombuffer(text.encode(), np.uint8)
-        character = np.cumsum((raw & 0xC0) != 0x80) - 1
-        ends = np.cumsum([len(self.token_bytes[i]) for i in ids], dtype=np.int64)
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        return np.stack([character[starts], character[ends - 1] + 1], axis=1)
+def character_offsets(text: str, ids: np.ndarray, table: dict[int, bytes]) -> np.ndarray:
+    """First character and exclusive last character of each token, one row each. Tokens
+    that share a split character all cover it."""
+    raw = np.frombuffer(text.encode(), np.uint8)
+    character = np.cumsum((raw & 0xC0) != 0x80) - 1
+    ends = np.cumsum([len(table[i]) for i in ids], dtype=np.int64)
+    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    return np.stack([character[starts], character[ends - 1] + 1], axis=1)
 
 
 @cache
-def codec(ranks_file: str) -> Codec:
+def encoder(ranks_file: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-    return Codec(ranks_file)
+    return Encoder(ranks_file)
 
 
 def lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
@@ -128,12 +145,13 @@ def encode_text(
     docs: DataFrame, text: str = "text", into: str = "ids", ranks_file: str | None = None
 ) -> DataFrame:
     """``docs`` with the column ``into``: the token ids of each whole text, without special
-    tokens. A null or empty text has no tokens. A column named ``into`` is replaced."""
+    tokens. A null or empty text has no tokens. A column named ``into`` is replaced; all others and
+    repeated rows stay as they are."""
     path = ranks_file or default_ranks()
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        packed = codec(path).encode(texts.to_pylist())
+        packed = encoder(path).encode_all(text.as_py() for text in texts)
         return lists([np.frombuffer(p, "<u4") for p in packed], pa.int32())
 
     return docs.withColumn(into, encode(F.col(text)))
@@ -143,12 +161,15 @@ def decode_ids(
     docs: DataFrame, ids: str = "ids", into: str = "decoded", ranks_file: str | None = None
 ) -> DataFrame:
     """``docs`` with the column ``into``: the bytes that each row's ids stand for, so that a
-    slice of ids that starts or ends inside a character loses nothing. Null ids give no bytes."""
+    slice of ids that starts or ends inside a character loses nothing. Null ids give no bytes. A column
+    named ``into`` is replaced."""
     path = ranks_file or default_ranks()
 
     @F.arrow_udf(BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([codec(path).decode(r.tolist()) for r in id_arrays(rows)], pa.binary())
+        table = token_bytes(path)
+        decoded = (b"".join(map(table.__getitem__, r.tolist())) for r in id_arrays(rows))
+        return pa.array(decoded, pa.binary())
 
     return docs.withColumn(into, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
 
@@ -167,7 +188,7 @@ def token_offsets(
     def offsets(texts: pa.Array, rows: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), id_arrays(rows), strict=True)
         return pa.array(
-            [codec(path).offsets(t, r).tolist() if t and len(r) else [] for t, r in pairs],
+            [character_offsets(t, r, token_bytes(path)).tolist() if t and len(r) else [] for t, r in pairs],
             pa.list_(pa.list_(pa.int32())),
         )
 
