@@ -29,6 +29,16 @@ def test_export_round_trip_is_exact(spark):
     assert ",2025-01-03 23:59:59.999999,0," in text[0]
 
 
+def test_export_keeps_times_that_the_session_zone_skips(spark):
+    skipped = "2025-03-09 02:30:00"  # summer time begins in the tests' zone
+    one = spark.sql(f"SELECT timestamp_ntz'{skipped}' AS a, timestamp_ntz'{skipped}.5' AS b, 1, 1D, 1D, 1D")
+    path = fresh_path(spark, "csv")
+    csv.write_csv(one.toDF(*CSV_SCHEMA.names), path)
+    assert [r[0] for r in spark.read.text(path).collect()] == [f"{skipped},{skipped}.500000,1,1.0,1.0,1.0"]
+    back = csv.read_csv(spark, path).selectExpr("string(pickup_datetime)", "string(dropoff_datetime)")
+    assert tuple(back.first()) == (skipped, f"{skipped}.5")
+
+
 def test_multiset_difference_counts_both_sides(spark):
     a = spark.createDataFrame([(1.0,), (1.0,), (0.0,)], "x double")
     b = spark.createDataFrame([(1.0,), (-0.0,), (2.0,)], "x double")

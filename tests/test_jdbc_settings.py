@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tripflow.sources.jdbc import DatabaseSettings
+from tripflow.sources.table import empty_trips
 
 
 def test_settings_from_environment():
@@ -22,3 +23,14 @@ def test_settings_from_environment():
 def test_missing_settings_fail():
     with pytest.raises(KeyError):
         DatabaseSettings.from_env(environ={"POSTGRES_HOST": "x"})
+
+
+def test_created_columns_have_no_time_zone(spark):
+    jvm = spark.sparkContext._jvm.org.apache.spark.sql
+    dialect = jvm.jdbc.JdbcDialects.get("jdbc:postgresql://db.example/trips")
+    none = spark.sparkContext._jvm.scala.Option.empty()
+    schema = empty_trips(spark)._jdf.schema()
+    columns = jvm.execution.datasources.jdbc.JdbcUtils.schemaString(dialect, schema, False, none)
+    assert [c.split()[1:] for c in columns.split(",")] == [
+        ["BIGINT", "NOT", "NULL"], ["TIMESTAMP"], ["TIMESTAMP"], ["INTEGER"], ["FLOAT8"], ["FLOAT8"], ["FLOAT8"],
+    ]

@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from tripflow.operators import report
-from tripflow.operators.filters import Filters
+from tripflow.operators.filters import Filters, date_bounds
 from tripflow.plans.load import full_refresh, numbered_trips
 from tripflow.scratch import fresh_path
 from tripflow.sources.parquet import (
@@ -44,6 +44,15 @@ def test_date_filter_prunes_months_and_pushes_down(stored):
     assert "trip_distance" in read_schema and "passenger_count" not in read_schema
 
 
+def test_date_bounds_read_two_months(stored):
+    bounds = date_bounds(stored)
+    plan = _plan(bounds)
+    scan = next(n for n in plan.split("\n\n") if "ReadSchema: struct<pickup_datetime" in n)
+    assert "PartitionFilters: [pickup_month" in scan and scan.count("Subquery") == 2
+    assert bounds.collect() == date_bounds(stored.drop("pickup_month")).collect()
+    assert date_bounds(stored.where("id < 0")).first()["min_date"] is None
+
+
 def test_report_panels_run_without_python(stored):
     for df in (
         report.kpi_summary(stored, Filters()),

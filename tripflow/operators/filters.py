@@ -123,8 +123,14 @@ def plausible_fares(trips: DataFrame, f: Filters) -> DataFrame:
 
 
 def date_bounds(trips: DataFrame) -> DataFrame:
-    """Earliest and latest pickup date; NULLs for a table without pickups."""
+    """Earliest and latest pickup date; NULLs for a table without pickups.
+
+    Of a table in monthly folders, only the first and the last month are read.
+    """
     day = pickup_date("pickup_datetime")
+    if PARTITION_COLUMN in trips.columns:
+        ends = [trips.agg(end(PARTITION_COLUMN)).scalar() for end in (F.min, F.max)]
+        trips = trips.where(F.col(PARTITION_COLUMN).isin(*ends))
     return trips.agg(F.min(day).alias("min_date"), F.max(day).alias("max_date"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripflow.schema import CSV_SCHEMA, CSV_TIMESTAMP_READ, DATA_COLUMNS
 
 FIELDS = len(DATA_COLUMNS)
+MICROSECOND_LENGTH = len("2025-01-01 00:00:00.000001")
 
 # Shapes of good field text. Digits are ASCII only.
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
@@ -28,15 +29,12 @@ SPECIAL_SHAPE = r"^(?i)[+-]?(nan|infinity)\z"
 
 
 def _timestamp_text(c: str) -> Column:
-    """Wall-clock text with microseconds only when the value has them."""
-    ts = F.col(c)
-    return (
-        F.when(
-            F.date_format(ts, "SSSSSS") == "000000", F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
-        )
-        .otherwise(F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-        .alias(c)
-    )
+    """Wall-clock text with microseconds only when the value has them.
+
+    Taken from the value's own text: a date format would shift times that the session's zone skips.
+    """
+    text = F.col(c).cast("string")
+    return F.when(text.contains("."), F.rpad(text, MICROSECOND_LENGTH, "0")).otherwise(text).alias(c)
 
 
 def write_csv(trips: DataFrame, path: str) -> None:

@@ -17,12 +17,6 @@ from pyspark.sql import functions as F
 
 from tripflow.schema import STORED_COLUMNS, STORED_SCHEMA
 
-# Column types for a table Spark creates, in Spark's names, matching the stored schema.
-CREATE_COLUMN_TYPES = (
-    "id BIGINT, pickup_datetime TIMESTAMP, dropoff_datetime TIMESTAMP, passenger_count INTEGER, "
-    "trip_distance DOUBLE, fare_amount DOUBLE, total_amount DOUBLE"
-)
-
 
 @dataclasses.dataclass(frozen=True)
 class DatabaseSettings:
@@ -66,7 +60,8 @@ def write_trips(
 ) -> None:
     """Replace the database table's content with ``trips``.
 
-    The table is created if absent; otherwise it is truncated (keeping its
+    The table is created if absent, with the column types that Spark derives from the stored
+    schema, so times stay without a zone; otherwise it is truncated (keeping its
     definition) before ``parallelism`` tasks insert their rows in batches of
     ``batch_size``. Each task commits on its own, so a failed write must be rerun.
     """
@@ -79,7 +74,6 @@ def write_trips(
         .option("truncate", "true")
         .option("batchsize", batch_size)
         .option("numPartitions", parallelism)
-        .option("createTableColumnTypes", CREATE_COLUMN_TYPES)
         .mode("overwrite")
         .save()
     )
