@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.edge_rows import NAN, edge_raw, ts
 from tripflow.functions.scalar import month_start
 from tripflow.operators import report
+from tripflow.operators.changes import differing_blocks, in_blocks, version_changes
 from tripflow.operators.clean import clean_trips
 from tripflow.operators.concurrency import peak_trips_under_way
 from tripflow.operators.filters import Filters
@@ -180,3 +181,27 @@ def test_trips_under_way(spark):
         (5, 1, ts("2025-01-05 00:00:00")), (6, 1, ts("2025-01-06 00:00:00")),
     ]
     assert peak_trips_under_way(table.empty_trips(spark)).count() == 0
+
+
+def test_changes_between_versions(spark):
+    feb, mar, apr = (ts(f"2025-0{m}-05 10:00:00") for m in (2, 3, 4))
+    old = [(1, feb, None, 1, 0.0, NAN, 1.0), (2, feb, None, 1, 1.0, 1.0, 1.0), (3, mar, feb, None, 1.0, 1.0, 1.0),
+           (4, None, feb, 1, 1.0, 1.0, 1.0), (5, mar, None, 1, 1.0, 1.0, 1.0), (6, feb, feb, 1, 1.0, 1.0, 1.0)]
+    new = [(1, feb, None, 1, -0.0, NAN, 1.0), (2, apr, None, 1, 1.0, 1.0, 2.0), (3, mar, None, None, 1.0, 1.0, 1.0),
+           (4, feb, None, 1, 1.0, 1.0, 1.0), (6, feb, feb, 1, 1.0, 1.0, 1.0), (70000, apr, None, 1, 1.0, 1.0, 1.0)]
+    a, b = (spark.createDataFrame(rows, STORED_SCHEMA) for rows in (old, new))
+
+    def changes(x, y) -> dict:
+        return {r["id"]: (r["change"], r["changed_columns"]) for r in version_changes(x, y).collect()}
+
+    found = {
+        2: ("changed", ["pickup_datetime", "total_amount"]), 3: ("changed", ["dropoff_datetime"]),
+        4: ("changed", ["pickup_datetime", "dropoff_datetime"]), 5: ("removed", []), 70000: ("added", []),
+    }
+    assert changes(a, b) == found
+    swap = {"added": "removed", "removed": "added", "changed": "changed"}
+    assert changes(b, a) == {i: (swap[kind], columns) for i, (kind, columns) in found.items()}
+    assert changes(a, a.repartition(3)) == {} == changes(table.empty_trips(spark), table.empty_trips(spark))
+    # Only the month with another row is compared row by row.
+    one = a.where("id <> 5")
+    assert [r["month"] for r in differing_blocks(in_blocks(a), in_blocks(one)).collect()] == [dt.date(2025, 3, 1)]
