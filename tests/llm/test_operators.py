@@ -295,3 +295,10 @@ def test_pipeline_on_odd_rows(spark):
     pipeline = pytest.importorskip("corpus_pipeline")
     result = pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert result.count() > 0 and result.filter("ids IS NULL").count() == 0
+
+
+def test_ip_parts_with_thousands_of_zeros():
+    # Made-up addresses; Python refuses to read a number of so many digits.
+    zeros = "0" * 5000
+    text = f"{zeros}1.2.3.{zeros} and 1.2.3.{zeros}256"
+    assert base_spans(text) == [("ip", 0, 10006)]
