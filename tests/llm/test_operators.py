@@ -302,3 +302,12 @@ def test_ip_parts_with_thousands_of_zeros():
     zeros = "0" * 5000
     text = f"{zeros}1.2.3.{zeros} and 1.2.3.{zeros}256"
     assert base_spans(text) == [("ip", 0, 10006)]
+
+
+def test_of_repeated_ids_the_least_vector_asks(spark):
+    rows = [(0, [2.0, 0.0]), (0, [1.0, 5.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])]
+    for order in (rows, rows[::-1]):
+        vectors = spark.createDataFrame(order, "vec_id long, embedding array<float>").repartition(3)
+        got = top_k.top_k(vectors, F.col("vec_id") == 0, k=1, scale=1).collect()
+        assert [tuple(r) for r in got] == [(0, 1, 2, 5)]
+    assert top_k.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0

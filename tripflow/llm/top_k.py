@@ -78,14 +78,14 @@ def top_k(
     Components become whole numbers: ``scale`` times the value, rounded down. Scores are exact
     below 2**53. Returns query_id, rank (from 1), the candidate's id under the name of ``key``,
     and score; ties go to the smaller id. A query's own id is no candidate; repeated rows are
-    candidates each. Rows with a null id, or a vector that is null or has null or infinite
+    candidates each, and of several vectors with a query's id the least (by its components) asks. Rows with a null id, or a vector that is null or has null or infinite
     components, take no part. Fewer than ``k`` candidates give fewer rows.
     """
     usable = vectors.select(
         F.col(key).cast("long").alias("id"), scaled(F.col(vector), scale).alias("vector"),
         queries.alias("asks"),
     ).filter("id IS NOT NULL AND vector IS NOT NULL")
-    asking = usable.filter("asks").drop("asks").dropDuplicates(["id"])
+    asking = usable.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     n_queries, n_rows = asking.count(), usable.count()
     over, across = -(-n_queries // QUERIES) or 1, -(-n_rows // CANDIDATES) or 1
     spread = F.pmod(F.xxhash64("id"), F.lit(over)).cast("int")
