@@ -311,3 +311,21 @@ def test_of_repeated_ids_the_least_vector_asks(spark):
         got = top_k.top_k(vectors, F.col("vec_id") == 0, k=1, scale=1).collect()
         assert [tuple(r) for r in got] == [(0, 1, 2, 5)]
     assert top_k.top_k(vectors.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_samples_take_whole_texts_by_label(spark):
+    """Repeated and null keys, both labels for one key, labels without a text, and long texts."""
+    docs = spark.createDataFrame(
+        [(i, f"text {i} " + "long " * (9000 if i == 3 else 1)) for i in range(40)]
+        + [(5, "another text 5"), (None, "no key"), (41, None)], "doc_id long, text string",
+    )
+    labels = spark.createDataFrame(
+        [(i, i % 2) for i in range(60)] + [(4, 1), (None, 1), (41, 1)], "doc_id long, toxic int"
+    )
+    taken = toxicity.labelled_sample(docs, labels, "toxic")
+    expected = {i: int(i % 2 or i == 4) for i in range(40)}
+    assert {int(re.search("[0-9]+", t)[0]): y for t, y in taken} == expected and len(taken) == 40
+    assert max(len(t) for t, _ in taken) > 40_000 and ("another text 5", 1) in taken
+    few = toxicity.labelled_sample(docs, labels, "toxic", rows=6)
+    assert len(few) <= 12 and set(few) <= set(taken)
+    assert toxicity.labelled_sample(docs.limit(0), labels, "toxic") == []

@@ -10,6 +10,7 @@ it; they serve as context only.
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.personal_patterns import BASE_KINDS, DIGIT, base_spans, luhn
+from tripflow.llm.samples import first_keys, texts_of
 from tripflow.llm.spans import SPANS, to_arrow
 
 #: All kinds, in the order in which spans are listed: by the patterns, then by the model.
@@ -166,30 +168,36 @@ def plausible(kind: str, found: str) -> bool:
 
 def label_runs(text: str) -> tuple[list[list[Word]], list[list[int]]]:
     """Runs of a text and their labels by the fixed patterns."""
-    spans, runs = base_spans(text), sequences(text)
-    labels = []
+    spans, runs = sorted(base_spans(text), key=lambda s: s[1:]), sequences(text)
+    labels, first = [], 0
     for run in runs:
         row, last = [], None
         for _, start, end in run:
-            hit = next((s for s in spans if start < s[2] and s[1] < end), None) if end > 0 else None
+            hit = None
+            if end > 0:
+                while first < len(spans) and spans[first][2] <= start:
+                    first += 1
+                if first < len(spans) and spans[first][1] < end:
+                    hit = spans[first]
             row.append(LABELS.index(f"{'I' if hit == last else 'B'}-{hit[0]}") if hit else 0)
             last = hit
         labels.append(row)
     return runs, labels
 
 
-def labelled_runs(docs: DataFrame, text: str = "text", key: str = "doc_id", rows: int = 2000):
-    """A labelled table for training: the runs of at most ``rows`` texts, taken in the order
-    of a hash of their key, with labels from the fixed patterns. At most 4 runs a text."""
-    marked = docs.filter(F.col(text).rlike("[0-9@]")).select(F.substring(text, 1, 20_000), key)
-    taken = marked.orderBy(F.xxhash64(key), F.col(key)).limit(rows).collect()
-    runs, labels = [], []
-    for row in taken:
-        a, b = label_runs(row[0])
-        keep = [i for i, r in enumerate(a) if len(r) <= 30][:4]
-        runs += [a[i] for i in keep]
-        labels += [b[i] for i in keep]
-    return runs, labels
+def labelled_runs(
+    docs: DataFrame, text: str = "text", key: str = "doc_id", texts: int = 2000, rows: int = 8000
+):
+    """A labelled table for training: at most ``rows`` runs of words with labels from the fixed
+    patterns. They come from at most ``texts`` whole texts, the first in the order of a hash of
+    their key; runs of more than 30 words are cut into rows of 30."""
+    chosen = first_keys(docs.filter(F.col(text).rlike("[0-9@]")), key, texts)
+    table = []
+    for whole, _ in texts_of(docs, chosen, text, key):
+        for run, labels in zip(*label_runs(whole), strict=True):
+            table += [(run[i : i + 30], labels[i : i + 30]) for i in range(0, len(run), 30)]
+    table.sort(key=lambda row: zlib.crc32(repr(row).encode()))
+    return [run for run, _ in table[:rows]], [labels for _, labels in table[:rows]]
 
 
 def find_spans(texts: list[str | None], field: ShapeField) -> list[list[tuple[str, int, int]]]:

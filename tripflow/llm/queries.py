@@ -80,8 +80,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of them is held out from training."""
     docs = table(spark, folder, "documents", "doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == HELD_OUT
-    known = docs.filter(~held_out).join(table(spark, folder, "labels", "doc_id", "toxic"), "doc_id")
-    model = toxicity.fit(toxicity.labelled_sample(known, "text", "toxic", "doc_id"))
+    labels = table(spark, folder, "labels", "doc_id", "toxic").filter(~held_out)
+    model = toxicity.fit(toxicity.labelled_sample(docs, labels, "toxic"))
     return toxicity.score_toxicity(docs, model, into="score").select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),

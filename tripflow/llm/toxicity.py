@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tripflow.llm.samples import first_keys, texts_of
+
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a window, and how far the next one starts in a longer run of letters.
 LONGEST, STEP = 40, 20
@@ -175,15 +177,17 @@ def fit(rows: list[tuple[str, int]]) -> ToxicityModel:
 
 
 def labelled_sample(
-    labelled: DataFrame, text: str, label: str, key: str, rows: int = 3000, chars: int = 20_000
+    docs: DataFrame, labels: DataFrame, label: str, text: str = "text", key: str = "doc_id", rows: int = 3000
 ) -> list[tuple[str, int]]:
-    """At most ``rows`` texts of each label, the first in the order of a hash of their key, cut
-    at ``chars`` characters. Only training uses this sample."""
-    out = []
-    for value in (0, 1):
-        part = labelled.filter(F.col(label) == value).orderBy(F.xxhash64(key), F.col(key)).limit(rows)
-        out += [(r[0], value, str(r[1])) for r in part.select(F.substring(text, 1, chars), key).collect()]
-    return [(t, y) for t, y, _ in sorted(out, key=lambda r: zlib.crc32(r[2].encode()))]
+    """At most ``rows`` whole texts of each label, the first in the order of a hash of their key.
+
+    ``labels`` alone decides which texts are taken, so ``docs`` is neither sorted nor shuffled. A
+    key with both labels counts as toxic. Keys that are null or have no text give no row. Only
+    training uses this sample.
+    """
+    one_each = labels.groupBy(key).agg(F.max(label).alias("label"))
+    parts = [first_keys(one_each.filter(F.col("label") == v), key, rows, F.col("label")) for v in (0, 1)]
+    return texts_of(docs, parts[0].union(parts[1]), text, key)
 
 
 def score_toxicity(
