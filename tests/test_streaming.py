@@ -114,3 +114,22 @@ def test_late_and_future_pickups_close_no_date(spark):
     ]
     faults = spark.read.parquet(f"{run}/sink").filter("clock_faults > 0").select("trip_date", "clock_faults")
     assert faults.collect() == [(dt.date(2025, 1, 1), 1)]
+
+
+def test_resent_records_after_a_restart(spark):
+    """Copies in one batch, in later batches of the same file, and around a stop with input left."""
+    run = fresh_path(spark, "resent")
+    parts = [(1, [1, 2, 2, 3]), (1, [3, 4, 2]), (2, [11, 12, 11]), (2, [12, 13, 11])]
+    for i, (month, positions) in enumerate(parts):
+        rows = spark.createDataFrame([(p, f"trips_2025-0{month}.parquet") for p in positions], "src_row long, source_file string")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name not in rows.columns]
+        rows.select("*", *missing).coalesce(1).write.parquet(f"{run}/source/part{i}")
+        if i in (1, 3):  # the first run ends before the last two parts arrive
+            query = stream.watch_resent_records(
+                spark, f"{run}/source/part*", f"{run}/sink", f"{run}/ck", max_files_per_trigger=1
+            )
+            stream.wait(query, 120)
+    alarms = sorted((r["src_row"], r["copy_no"]) for r in stream.resent_records(spark, f"{run}/sink").collect())
+    assert alarms == [(2, 2), (2, 3), (3, 2), (11, 2), (11, 3), (12, 2)]
+    states = spark.read.format("statestore").load(f"{run}/ck")
+    assert {r["key"]["source_file"] for r in states.collect()} == {"trips_2025-02.parquet"}

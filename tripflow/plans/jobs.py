@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators import (
-    clean, concurrency, filters, histogram, profile, report, requests, revisions, stats,
+    clean, concurrency, filters, histogram, profile, report, requests, revisions, sketches, stats,
 )
 from tripflow.operators.filters import Filters
 from tripflow.plans import load
@@ -366,6 +366,24 @@ def streaming_daily_trend_watermark(spark: SparkSession, data_dir: str) -> DataF
     return stream_trips.daily_trend(spark, f"{run}/sink")
 
 
+def streaming_resent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alarm for every record that arrives again in the delivery stream."""
+    run = fresh_path(spark, "stream_resent")
+    query = stream_trips.watch_resent_records(
+        spark, _delivery_stream_path(data_dir), f"{run}/sink", f"{run}/checkpoint"
+    )
+    stream_trips.wait(query)
+    return stream_trips.resent_records(spark, f"{run}/sink")
+
+
+def stored_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a distance sketch per pickup date, then answer every report request from the sketches."""
+    trips, path = stored_trips(spark, data_dir), fresh_path(spark, "distance_sketches")
+    sketches.distance_sketches(trips).write.parquet(path)
+    submitted = spark.read.parquet(table_path(data_dir, "report_requests"))
+    return sketches.quantiles_for_requests(requests.resolve_requests(submitted, trips), spark.read.parquet(path))
+
+
 def csv_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a fresh stored table with the transfer files that have no bad line."""
     return load.load_csv_lines(spark, _transfer_lines(spark, data_dir), fresh_path(spark, "csv_table"))

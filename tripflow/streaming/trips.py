@@ -215,6 +215,44 @@ def daily_trend(spark: SparkSession, sink: str) -> DataFrame:
     return dates.select("trip_date", "trip_count", closed.alias("closed")).filter("trip_count > 0")
 
 
+def watch_resent_records(
+    spark: SparkSession, source: str, sink: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Count the copies of every record, so that ``resent_records`` can tell which came again.
+
+    Copies share their position and delivery file, and files arrive in the order of their months.
+    The state holds one count per record of the newest file; once a later file has arrived, the
+    watermark lets go of the earlier ones. Each micro-batch writes the records that then had
+    more than one copy, in place of what a stopped attempt at the same batch wrote.
+    """
+    records = read_deliveries(spark, source, max_files_per_trigger)
+    copies = (
+        records.select("src_row", "source_file", F.timestamp_seconds(F.unix_date(file_month()) * 86400).alias("month"))
+        .withWatermark("month", "1 day")
+        .groupBy("month", "source_file", "src_row").agg(F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1").select("src_row", "source_file", "copies")
+    )
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+
+    writer = (
+        copies.writeStream.outputMode("update").foreachBatch(write_changes)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def resent_records(spark: SparkSession, sink: str) -> DataFrame:
+    """One alarm for each further copy of a record, from what ``watch_resent_records`` wrote: its
+    second copy has ``copy_no`` 2, its third 3."""
+    counts = spark.read.schema("src_row bigint, source_file string, copies bigint").parquet(sink)
+    most = counts.groupBy("src_row", "source_file").agg(F.max("copies").alias("copies"))
+    return most.select("src_row", "source_file", F.explode(F.sequence(F.lit(2).cast("long"), "copies")).alias("copy_no"))
+
+
 def wait(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Block until ``query`` ends (an available-now query ends when input is drained)."""
     _run(query, timeout_s)
@@ -253,3 +291,9 @@ FROM trips
 WHERE trip_date >= file_month - INTERVAL 2 MONTH AND trip_date < file_month + INTERVAL 1 MONTH
 GROUP BY trip_date
 """
+
+STREAMING_RESENT_RECORDS_SQL = """
+SELECT src_row, source_file, copy_no
+FROM (SELECT src_row, source_file, row_number() OVER (PARTITION BY src_row)::BIGINT AS copy_no FROM trip_records)
+WHERE copy_no > 1
+"""
