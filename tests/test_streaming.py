@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tests.conftest import data_root
 from tripflow.operators.clean import clean_trips
+from tripflow.plans import jobs
 from tripflow.schema import RAW_SCHEMA
 from tripflow.scratch import fresh_path
 from tripflow.sources.parquet import read_raw, read_trips
@@ -133,3 +134,8 @@ def test_resent_records_after_a_restart(spark):
     assert alarms == [(2, 2), (2, 3), (3, 2), (11, 2), (11, 3), (12, 2)]
     states = spark.read.format("statestore").load(f"{run}/ck")
     assert {r["key"]["source_file"] for r in states.collect()} == {"trips_2025-02.parquet"}
+
+
+def test_resent_records_match_their_sql(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    assert_same(jobs.streaming_resent_records(spark, folder), stream.STREAMING_RESENT_RECORDS_SQL, folder)
