@@ -151,6 +151,18 @@ def test_summary_counts_each_delivery_once(spark, monkeypatch):
         assert panels["passengers"].collect() == report.passenger_distribution(trips, f).collect()
 
 
+def test_summary_does_not_gather_a_delivery_by_file(spark, monkeypatch, capsys):
+    raw, path = edge_raw(spark), fresh_path(spark, "summary")
+    summary.create_summary(table.empty_trips(spark), path)
+    clean, seen = summary.clean_trips, []
+    monkeypatch.setattr(summary, "clean_trips", lambda batch: clean(seen.append(batch) or batch))
+    summary.refresh_summary(raw, path)
+    capsys.readouterr()
+    seen[0].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_revisions_add_up_in_the_order_of_files(spark):
     trip = ("2025-01-31 23:59:59.999999", "2025-02-01 00:10:00", 1.0)
     rows = [

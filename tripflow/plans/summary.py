@@ -55,6 +55,7 @@ def refresh_summary(raw: DataFrame, path: str) -> DataFrame:
     new = {f: c for f, c in given.items() if f not in known}
     if new:
         files = spark.createDataFrame([(f,) for f in new], "new_file string")
-        batch = raw.join(files, F.col("source_file").eqNullSafe(F.col("new_file")), "left_semi")
+        # The few names go to the records: by name, all records of a file would meet in one task.
+        batch = raw.join(F.broadcast(files), F.col("source_file").eqNullSafe(F.col("new_file")), "left_semi")
         _publish(merge(read_summary(spark, path), summarise(clean_trips(batch))), known | new, path)
     return read_summary(spark, path)
