@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.byte_bpe import encode_text
 from tripflow.llm.line_rules import WORD, measure_lines
+from tripflow.llm.prefilter import Prefilter
 from tripflow.llm.secrets import find_secrets, redacted
 from tripflow.llm.shingle_join import similar_sets
 from tripflow.llm.source_mix import in_training_order, mix_sources
@@ -36,10 +37,17 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each class of near copies, the one with the smallest id."""
     classes = similar_sets(docs, words=NEAR_COPY_WORDS, percent=NEAR_COPY_PERCENT)
-    kept = classes.filter("doc_id <=> component_id").select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "_kept")
-    one_each = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-    return one_each.dropDuplicates(["doc_id", "text"])
+    # Most documents are alone with their id and stay; only the others are moved to decide on them.
+    stays = F.bool_or(F.expr("doc_id <=> component_id")).alias("_stays")
+    doubtful = (
+        classes.groupBy(F.col("doc_id").alias("_id")).agg(stays, F.count("*").alias("_n"))
+        .filter("_n > 1 OR NOT _stays").drop("_n").checkpoint()
+    )
+    marked = docs.withColumn("_doubtful", Prefilter(doubtful.select(F.xxhash64("_id"))).may_have(F.xxhash64("doc_id")))
+    sure, rest = (marked.filter(part).drop("_doubtful") for part in ("NOT _doubtful", "_doubtful"))
+    gone = doubtful.filter("NOT _stays")
+    one_each = rest.join(gone, rest["doc_id"].eqNullSafe(gone["_id"]), "left_anti")
+    return sure.union(one_each.dropDuplicates(["doc_id", "text"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+import corpus_pipeline
 from tripflow.llm import repeated_text
 
 
@@ -12,3 +13,15 @@ def test_anchors_are_spread_over_all_hashes():
     hashes = np.concatenate([run[0] for run in repeated_text.anchor_runs(text)])
     eighths = np.bincount((hashes >> np.uint64(61)).astype(int), minlength=8) / len(hashes)
     assert eighths.min() > 0.09 and eighths.max() < 0.16
+
+
+def test_documents_without_copies_are_not_moved(spark):
+    # Made-up texts; the last five rows are a copy, a repeated row, two texts with one id, and no id.
+    texts = [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(204)]
+    rows = [(i, texts[i]) for i in range(200)]
+    rows += [(900, texts[7]), (8, texts[8]), (901, texts[201]), (901, texts[202]), (None, texts[203])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert len(kept) == 203 and set(kept) == set(rows) - {(900, texts[7])}
+    alone = [r[0] for r in kept if r[0] is not None and r[0] < 200 and r[0] != 8]
+    assert alone == [i for i in range(200) if i != 8]
