@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 import corpus_pipeline
-from tripflow.llm import repeated_text
+from tripflow.llm import byte_bpe, repeated_text
 
 
 def test_anchors_are_spread_over_all_hashes():
@@ -25,3 +25,9 @@ def test_documents_without_copies_are_not_moved(spark):
     assert len(kept) == 203 and set(kept) == set(rows) - {(900, texts[7])}
     alone = [r[0] for r in kept if r[0] is not None and r[0] < 200 and r[0] != 8]
     assert alone == [i for i in range(200) if i != 8]
+
+
+def test_ascii_texts_have_the_same_pre_tokens():
+    signs = [chr(i) for i in range(128)]
+    for text in (f"it{a}{b}s {a}" for a in signs for b in signs):
+        assert byte_bpe.pre_tokens(text) == byte_bpe.PRE_TOKEN.findall(text)

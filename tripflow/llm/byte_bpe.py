@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -20,8 +21,13 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Pre-tokens: contractions, letters, digits, other signs (each with one space before), space.
+#: Letters are tried first, as most pre-tokens are words.
 PRE_TOKEN = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    r" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+#: The same for ASCII texts, in which it is found faster.
+ASCII_PRE_TOKEN = re.compile(
+    r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
 )
 #: A worker forgets its encoded pre-tokens beyond this many, and encodes them again.
 MAX_REMEMBERED = 400_000
@@ -57,6 +63,10 @@ def token_bytes(ranks_file: str) -> dict[int, bytes]:
     return {rank: token for token, rank in read_ranks(ranks_file).items()}
 
 
+def pre_tokens(text: str | None) -> list[str]:
+    return (ASCII_PRE_TOKEN if text.isascii() else PRE_TOKEN).findall(text) if text else []
+
+
 class Encoder:
     """The encoder of one rank file."""
 
@@ -81,7 +91,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as packed little-endian 32-bit integers."""
-        split = [PRE_TOKEN.findall(t) if t else [] for t in texts]
+        split = [pre_tokens(t) for t in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known = {}
         new = list({p for pieces in split for p in pieces if p not in self.known})
