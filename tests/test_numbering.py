@@ -79,3 +79,15 @@ def test_different_rows_with_one_position_fail(spark):
     df = spark.createDataFrame([(1, 1.5), (1, 9.5)], "src_row bigint, trip_distance double")
     with pytest.raises(Exception, match="different rows share one position"):
         number_rows(df, ["src_row"]).collect()
+
+
+def test_one_large_file_is_numbered_by_several_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    try:
+        rows = number_rows(spark.range(300_000).withColumnRenamed("id", "src_row"), ["src_row"])
+        tasks = rows.rdd.mapPartitions(lambda part: [[r["id"] - r["src_row"] for r in part]]).collect()
+    finally:
+        spark.conf.unset(name)
+    assert sum(map(len, tasks)) == 300_000 and {x for task in tasks for x in task} == {1}
+    assert max(map(len, tasks)) < 200_000

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BLOCK = 1 << 20
+# Positions in one block. A task sorts whole blocks, so small ones share the rows out evenly.
+DEFAULT_BLOCK = 1 << 16
 # Blocks whose row counts are summed together.
 GROUP = 1 << 10
 # Copies of one record that are numbered in one array.
@@ -87,6 +88,8 @@ def number_rows(
     starts = block_start.select(
         *[F.col(c).alias(f"_start_{i}") for i, c in enumerate(block_keys)], "_block_start"
     )
+    # The starts come from one task, and would keep all rows that join them there.
+    starts = starts.repartition(*[f"_start_{i}" for i in range(len(block_keys))])
     on = [keyed[c].eqNullSafe(starts[f"_start_{i}"]) for i, c in enumerate(block_keys)]
     firsts = keyed.join(starts, on).drop(*[f"_start_{i}" for i in range(len(block_keys))]).withColumn(
         "_first",
