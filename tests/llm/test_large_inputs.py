@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 import corpus_pipeline
-from tripflow.llm import byte_bpe, repeated_text
+from tripflow.llm import byte_bpe, repeated_text, shingle_join
 
 
 def test_anchors_are_spread_over_all_hashes():
@@ -31,3 +33,24 @@ def test_ascii_texts_have_the_same_pre_tokens():
     signs = [chr(i) for i in range(128)]
     for text in (f"it{a}{b}s {a}" for a in signs for b in signs):
         assert byte_bpe.pre_tokens(text) == byte_bpe.PRE_TOKEN.findall(text)
+
+
+def test_changed_copies_of_one_text_meet_few_others(spark):
+    # Made-up copies of one text, each with three words changed; the last one is a changed copy of the first.
+    draw, words = random.Random(1), [f"w{i}" for i in range(150)]
+    copies = [list(words) for _ in range(300)]
+    for i, copy in enumerate(copies):
+        for place in draw.sample(range(150), 3):
+            copy[place] = f"c{i}"
+    copies.append([*copies[0][:75], "new", *copies[0][76:]])
+    leading, rows = shingle_join.shingles(" ".join(words)).view(np.int64), []
+    for i, copy in enumerate(copies):
+        own = shingle_join.shingles(" ".join(copy)).view(np.int64)
+        more, less = np.setdiff1d(own, leading), np.setdiff1d(leading, own)
+        linked = 190 * (len(more) + len(less)) <= 10 * (len(own) + len(leading))
+        rows.append((i, -1, len(own), len(leading), more.tolist(), less.tolist(), bool(linked)))
+    led = spark.createDataFrame(
+        rows, "id long, leader long, n int, leading_n int, more array<long>, less array<long>, linked boolean"
+    )
+    pairs = {tuple(r) for r in shingle_join.likely_pairs(led, spark.createDataFrame([], "node long, root long"), 90).collect()}
+    assert (0, 300) in pairs and len(pairs) < len(rows)

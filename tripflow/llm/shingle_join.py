@@ -30,6 +30,8 @@ WORDS, PERCENT = 3, 90
 SPARE = 4
 #: Sets without enough company go, then those that had only their company, and so on.
 PRUNINGS = 2
+#: A difference that so many followers of one leader have is common.
+COMMON = 4
 #: Sizes of sets that are blocked alike: up to the first limit, to the next, and so on.
 LIMITS = [9]
 while LIMITS[-1] < 2**40:
@@ -173,14 +175,9 @@ def similar_sets(
         .join(sets.filter("leads").select(F.col("id").alias("leader"), F.col("set").alias("leading")), "leader")
         .select(
             "id", "leader", F.size("set").alias("n"), F.size("leading").alias("leading_n"),
-            F.sort_array(F.array_except("set", "leading")).alias("more"),
-            F.sort_array(F.array_except("leading", "set")).alias("less"),
-        )
-        .select(
-            "id", "leader", "n",
-            alike(F.size("more") + F.size("less"), F.col("n") + F.col("leading_n"), percent).alias("linked"),
-            *first_differences(percent),
+            F.array_except("set", "leading").alias("more"), F.array_except("leading", "set").alias("less"),
         )
+        .withColumn("linked", alike(F.size("more") + F.size("less"), F.col("n") + F.col("leading_n"), percent))
         .checkpoint()
     )
     links = led.filter("linked").select(F.col("id").alias("a"), F.col("leader").alias("b"))
@@ -206,49 +203,54 @@ def in_company(members: DataFrame) -> DataFrame:
     return met.join(enough, "id", "left_semi")
 
 
-def first_differences(percent: int) -> list[Column]:
-    """By what a set can meet those alike to it among the followers of its leader.
-
-    Alike sets differ in a small part of their size. Of their common differences from the leader,
-    the first ones therefore stand near the start of both sorted lists. Sets with ``many`` shingles
-    of their own share ``several`` of these; others may share only shingles that both lack.
-    """
-    most = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
-    several = F.floor(most / 2).cast("int") + 1
-    many = F.size("more") >= most + several
-    firsts = F.when(many, F.slice("more", 1, most + several)).otherwise(
-        F.concat("more", F.slice("less", 1, most + 1))
-    )
-    return [several.alias("several"), many.alias("many"), firsts.alias("firsts")]
-
-
-def derived_links(led: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between sets with the same leader that aren't connected yet.
+def likely_pairs(led: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, id_2) of sets with the same leader that may be alike and aren't connected yet.
 
-    A set that isn't alike its leader can only be alike a set that shares some of its differences
-    from the leader, so sets meet by those, and only the few pairs that share enough of them are
-    compared. Sets whose leader has no other followers, or whose leader's followers are all
-    connected, are done.
+    A set that isn't alike its leader can only be alike a set that shares more than a certain number
+    of its differences from the leader. With all differences in one order, two such sets then share
+    one near the start of both lists. Differences that few followers have stand first, and additions
+    before gaps, so what a whole group adds or lacks makes hardly any of them meet. Sets whose
+    leader has no other followers, or whose leader's followers are all connected, are done.
     """
     roots = roots.select(F.col("node").alias("id"), "root")
     placed = led.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     unsettled = placed.groupBy("leader").agg(
         F.min("root").alias("low"), F.max("root").alias("high"), F.bool_and("linked").alias("all")
     ).filter("low <> high AND NOT all").select("leader")
-    lists = placed.join(unsettled, "leader", "left_semi").select(
-        F.explode("firsts").alias("shingle"), "leader", "id", "root", "n", "linked", "several", "many"
-    ).select(F.xxhash64("leader", "shingle").alias("meet"), "id", "root", "n", "linked", "several", "many")
-    other = lists.select("meet", *[F.col(c).alias(f"{c}_2") for c in lists.columns[1:]])
-    least = F.when(F.col("many") | F.col("many_2"), F.least("several", "several_2")).otherwise(1)
-    met = (
-        lists.filter("NOT linked").join(other, "meet")
-        .filter(
-            "root <> root_2 AND (linked_2 OR id < id_2)"
-            f" AND 100 * n >= {percent} * n_2 AND 100 * n_2 >= {percent} * n"
-        )
-        .groupBy("id", "id_2").agg(F.count("*").alias("both"), F.min(least).alias("least"))
-        .filter("both >= least").select("id", "id_2").checkpoint()
+    # Additions get negative keys, which are sorted first.
+    added = F.transform("more", lambda shingle: F.xxhash64("leader", shingle).bitwiseOR(-(2**63)))
+    lacking = F.transform("less", lambda shingle: F.xxhash64("leader", shingle).bitwiseAND(2**63 - 1))
+    open_sets = placed.join(unsettled, "leader", "left_semi").select(
+        "id", "root", "n", "leading_n", "linked", F.concat(added, lacking).alias("keys")
+    ).checkpoint()
+    times = open_sets.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("times"))
+    common = Prefilter(times.filter(F.col("times") >= COMMON).select("key")).those_with(F.col("keys"))
+    # What a set can lack of any other alike to it, and what it can lack of one that isn't alike the leader.
+    most = F.floor(F.col("n") * (100 - percent) / percent).cast("int")
+    shared = F.expr(
+        f"({100 + percent} * size(keys) + {100 - percent} * (leading_n - n)) div {2 * (100 + percent)}"
+    )
+    lists = open_sets.withColumn("common", common).select(
+        "id", "root", "n", "linked", (most + 1).alias("most"),
+        F.least(most + 1, F.size("keys") - F.greatest(shared, F.lit(0))).cast("int").alias("first"),
+        F.concat(F.sort_array(F.array_except("keys", "common")), F.sort_array("common")).alias("keys"),
+    )
+    one = lists.filter("NOT linked").select(
+        F.posexplode(F.slice("keys", 1, F.col("most"))).alias("at", "meet"), "id", "root", "n", "first"
     )
+    other = lists.select(
+        F.explode(F.slice("keys", 1, F.col("first"))).alias("meet"),
+        *[F.col(c).alias(f"{c}_2") for c in ("id", "root", "n", "linked")],
+    )
+    return one.join(other, "meet").filter(
+        "root <> root_2 AND (linked_2 OR (id < id_2 AND at < first))"
+        f" AND 100 * n >= {percent} * n_2 AND 100 * n_2 >= {percent} * n"
+    ).select("id", "id_2").distinct()
+
+
+def derived_links(led: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets with the same leader that aren't connected yet."""
+    met = likely_pairs(led, roots, percent).checkpoint()
     likely = Prefilter(met.select("id").union(met.select("id_2"))).may_have(F.col("id"))
     first = sets.filter(likely).select("id", "set")
     second = first.select(F.col("id").alias("id_2"), F.col("set").alias("set_2"))
