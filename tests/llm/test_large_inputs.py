@@ -54,3 +54,12 @@ def test_changed_copies_of_one_text_meet_few_others(spark):
     )
     pairs = {tuple(r) for r in shingle_join.likely_pairs(led, spark.createDataFrame([], "node long, root long"), 90).collect()}
     assert (0, 300) in pairs and len(pairs) < len(rows)
+
+
+def test_an_encoder_forgets_pieces_that_never_come_again():
+    encoder = byte_bpe.Encoder(byte_bpe.default_ranks())
+    # Made-up numbers, of which no two are equal.
+    numbers = range(10**6, 10**6 + 330_000)
+    texts = [" ".join(map(str, numbers[i : i + 1000])) for i in range(0, len(numbers), 1000)]
+    assert len(list(encoder.encode_all(texts))) == len(texts)
+    assert len(encoder.known) < 300_000

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import models
 
 #: Pre-tokens: contractions, letters, digits, other signs (each with one space before), space.
 #: Letters are tried first, as most pre-tokens are words.
@@ -30,11 +31,10 @@ ASCII_PRE_TOKEN = re.compile(
     r" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
 )
 #: A worker forgets its encoded pre-tokens beyond this many, and encodes them again.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 200_000
 #: Longer pre-tokens are not remembered.
 MAX_REMEMBERED_CHARS = 64
-#: Pre-tokens encoded in one call, and characters of texts that are split at the same time.
-GROUP = 512
+#: Characters of texts that are split at the same time.
 PORTION = 1 << 20
 
 
@@ -82,11 +82,8 @@ class Encoder:
             if token[:i] in ranks and token[i:] in ranks
         ]
         vocab = {shown[token]: rank for token, rank in ranks.items()}
-        model = models.BPE(vocab=vocab, merges=merges, ignore_merges=True)
-        self.tokenizer = Tokenizer(model)
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(
-            add_prefix_space=False, use_regex=False
-        )
+        self.model = models.BPE(vocab=vocab, merges=merges, ignore_merges=True)
+        self.shown = dict(enumerate(chars))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -95,15 +92,9 @@ class Encoder:
         if len(self.known) > MAX_REMEMBERED:
             self.known = {}
         new = list({p for pieces in split for p in pieces if p not in self.known})
-        groups = [new[i : i + GROUP] for i in range(0, len(new), GROUP)]
-        encoded = self.tokenizer.encode_batch(
-            groups, is_pretokenized=True, add_special_tokens=False
-        )
-        for group, e in zip(groups, encoded, strict=True):
-            raw = np.array(e.ids, "<u4").tobytes()
-            cuts = (4 * np.searchsorted(e.word_ids, np.arange(len(group) + 1))).tolist()
-            for piece, start, end in zip(group, cuts[:-1], cuts[1:], strict=True):
-                self.known[piece] = raw[start:end]
+        for piece in new:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.shown))
+            self.known[piece] = array("I", [t.id for t in tokens]).tobytes()
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         for piece in new:
             if len(piece) > MAX_REMEMBERED_CHARS:
@@ -138,12 +129,6 @@ def encoder(ranks_file: str) -> Encoder:
     return Encoder(ranks_file)
 
 
-def lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    sizes = np.concatenate([[0], np.cumsum([len(r) for r in rows])]).astype(np.int32)
-    values = np.concatenate(rows) if rows else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(sizes), pa.array(values.astype(kind.to_pandas_dtype())))
-
-
 def id_arrays(ids: pa.Array) -> list[np.ndarray]:
     """The ids of each row; none for a null row."""
     flat = ids.values.to_numpy(zero_copy_only=False)
@@ -161,8 +146,10 @@ def encode_text(
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        packed = encoder(path).encode_all(text.as_py() for text in texts)
-        return lists([np.frombuffer(p, "<u4") for p in packed], pa.int32())
+        packed = list(encoder(path).encode_all(text.as_py() for text in texts))
+        ends = np.cumsum([0, *map(len, packed)]) // 4
+        values = np.frombuffer(b"".join(packed), "<i4")
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
 
     return docs.withColumn(into, encode(F.col(text)))
 
@@ -181,7 +168,7 @@ def decode_ids(
         decoded = (b"".join(map(table.__getitem__, r.tolist())) for r in id_arrays(rows))
         return pa.array(decoded, pa.binary())
 
-    return docs.withColumn(into, decode(F.coalesce(F.col(ids), F.array().cast("array<int>"))))
+    return docs.withColumn(into, decode(F.col(ids)))
 
 
 def token_offsets(
