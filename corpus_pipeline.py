@@ -15,7 +15,7 @@ from tripflow.llm.prefilter import Prefilter
 from tripflow.llm.secrets import find_secrets, redacted
 from tripflow.llm.shingle_join import similar_sets
 from tripflow.llm.source_mix import in_training_order, mix_sources
-from tripflow.scratch import fresh_path
+from tripflow.scratch import fresh_path, stored
 
 NEAR_COPY_WORDS, NEAR_COPY_PERCENT = 5, 80
 
@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     stays = F.bool_or(F.expr("doc_id <=> component_id")).alias("_stays")
     doubtful = (
         classes.groupBy(F.col("doc_id").alias("_id")).agg(stays, F.count("*").alias("_n"))
-        .filter("_n > 1 OR NOT _stays").drop("_n").checkpoint()
+        .filter("_n > 1 OR NOT _stays").drop("_n").transform(stored)
     )
     marked = docs.withColumn("_doubtful", Prefilter(doubtful.select(F.xxhash64("_id"))).may_have(F.xxhash64("doc_id")))
     sure, rest = (marked.filter(part).drop("_doubtful") for part in ("NOT _doubtful", "_doubtful"))

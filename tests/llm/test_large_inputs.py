@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
 import corpus_pipeline
-from tripflow.llm import byte_bpe, repeated_text, shingle_join
+from tripflow.llm import byte_bpe, components, repeated_text, shingle_join
 
 
 def test_anchors_are_spread_over_all_hashes():
@@ -63,3 +64,19 @@ def test_an_encoder_forgets_pieces_that_never_come_again():
     texts = [" ".join(map(str, numbers[i : i + 1000])) for i in range(0, len(numbers), 1000)]
     assert len(list(encoder.encode_all(texts))) == len(texts)
     assert len(encoder.known) < 300_000
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffle_files()
+    links = spark.range(50).selectExpr("id AS a", "id + 1 AS b").repartition(3)
+    roots = components.connected_components(links)
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert {tuple(r) for r in roots.collect()} == {(i, 0) for i in range(51)}
