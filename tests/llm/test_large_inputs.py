@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 import time
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
+from tripflow import scratch
 from tripflow.llm import byte_bpe, components, repeated_text, shingle_join
 
 
@@ -80,3 +83,12 @@ def test_finished_steps_leave_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files() - before
     assert {tuple(r) for r in roots.collect()} == {(i, 0) for i in range(51)}
+
+
+def test_a_passing_table_goes_with_its_block(spark):
+    rows = spark.range(20).selectExpr("id % 3 AS a", "id AS b").repartition(4, "a")
+    with pytest.raises(KeyError), scratch.passing_table(rows) as table:
+        folder = os.path.dirname(table.inputFiles()[0].removeprefix("file://"))
+        assert sorted(table.collect()) == sorted(rows.collect())
+        raise KeyError
+    assert os.path.isdir(os.path.dirname(folder)) and not os.path.exists(folder)
