@@ -7,6 +7,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -92,3 +93,13 @@ def test_a_passing_table_goes_with_its_block(spark):
         assert sorted(table.collect()) == sorted(rows.collect())
         raise KeyError
     assert os.path.isdir(os.path.dirname(folder)) and not os.path.exists(folder)
+
+
+def test_decoding_many_rows_at_once():
+    tokens = byte_bpe.token_array(byte_bpe.default_ranks())
+    texts = [f"{i} größer" for i in range(600)] + [""]
+    ids = [np.frombuffer(i, "<u4").tolist() for i in byte_bpe.encoder(byte_bpe.default_ranks()).encode_all(texts)]
+    rows = pa.array([[1, 2], *ids, None], pa.list_(pa.int32())).slice(1)
+    assert byte_bpe.decoded(rows, tokens).to_pylist() == [*(t.encode() for t in texts), b""]
+    with pytest.raises(ValueError, match="no token"):
+        byte_bpe.decoded(pa.array([[50_256]], pa.list_(pa.int32())), pa.concat_arrays([tokens, pa.nulls(1, pa.binary())]))

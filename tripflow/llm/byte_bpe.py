@@ -1,7 +1,7 @@
 """Byte-level BPE: token ids of whole texts, their character offsets, and decoding.
 
-The ranks come from a file with one base64 token and its rank per line. The tokenizers
-library encodes each distinct pre-token once per worker; texts are joined from those.
+The ranks come from a file with one base64 token and its rank per line. The tiktoken
+library merges each distinct pre-token once per worker; texts are joined from those.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
-from tokenizers import models
 
 #: Pre-tokens: contractions, letters, digits, other signs (each with one space before), space.
 #: Letters are tried first, as most pre-tokens are words.
@@ -34,21 +35,16 @@ ASCII_PRE_TOKEN = re.compile(
 MAX_REMEMBERED = 200_000
 #: Longer pre-tokens are not remembered.
 MAX_REMEMBERED_CHARS = 64
-#: Characters of texts that are split at the same time.
-PORTION = 1 << 20
+#: Characters of texts that are split at the same time: few enough for a processor's cache.
+PORTION = 1 << 18
+#: Rows that are decoded at the same time.
+DECODED_ROWS = 256
 
 
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
 @cache
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
     """The rank of each token's bytes."""
@@ -71,19 +67,10 @@ class Encoder:
     """The encoder of one rank file."""
 
     def __init__(self, ranks_file: str):
-        ranks = read_ranks(ranks_file)
-        chars = byte_characters()
-        shown = {token: "".join(chars[b] for b in token) for token in ranks}
-        # Any two tokens that join to a third may merge; the third's rank is their turn.
-        merges = [
-            (shown[token[:i]], shown[token[i:]])
-            for token in sorted(ranks, key=ranks.get)
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        ]
-        vocab = {shown[token]: rank for token, rank in ranks.items()}
-        self.model = models.BPE(vocab=vocab, merges=merges, ignore_merges=True)
-        self.shown = dict(enumerate(chars))
+        # Texts are split before, so a pre-token is matched whole.
+        self.model = tiktoken.Encoding(
+            "pre-tokens", pat_str=r"(?s:.+)", mergeable_ranks=read_ranks(ranks_file), special_tokens={}
+        )
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -91,10 +78,9 @@ class Encoder:
         split = [pre_tokens(t) for t in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known = {}
-        new = list({p for pieces in split for p in pieces if p not in self.known})
+        new = set(chain.from_iterable(split)).difference(self.known)
         for piece in new:
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.shown))
-            self.known[piece] = array("I", [t.id for t in tokens]).tobytes()
+            self.known[piece] = array("I", self.model.encode_ordinary(piece)).tobytes()
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         for piece in new:
             if len(piece) > MAX_REMEMBERED_CHARS:
@@ -125,7 +111,6 @@ def character_offsets(text: str, ids: np.ndarray, table: dict[int, bytes]) -> np
 
 @cache
 def encoder(ranks_file: str) -> Encoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
     return Encoder(ranks_file)
 
 
@@ -154,6 +139,28 @@ def encode_text(
     return docs.withColumn(into, encode(F.col(text)))
 
 
+@cache
+def token_array(ranks_file: str) -> pa.Array:
+    """The bytes of each token at the place of its id."""
+    table = token_bytes(ranks_file)
+    return pa.array([table.get(i) for i in range(max(table) + 1)], pa.binary())
+
+
+def decoded(rows: pa.Array, tokens: pa.Array) -> pa.Array:
+    """The joined bytes of each row's ids; none for a null row."""
+    out = []
+    for start in range(0, len(rows), DECODED_ROWS):
+        part = rows.slice(start, DECODED_ROWS)
+        at = part.offsets.to_numpy()
+        joined = tokens.take(part.values.slice(at[0], at[-1] - at[0]))
+        if joined.null_count:
+            raise ValueError("an id has no token")
+        ends, data = joined.buffers()[1:]
+        cuts = np.frombuffer(ends, np.int32)[at - at[0]]
+        out += [data[a:b].to_pybytes() for a, b in pairwise(cuts.tolist())]
+    return pa.array(out, pa.binary())
+
+
 def decode_ids(
     docs: DataFrame, ids: str = "ids", into: str = "decoded", ranks_file: str | None = None
 ) -> DataFrame:
@@ -164,9 +171,7 @@ def decode_ids(
 
     @F.arrow_udf(BinaryType())
     def decode(rows: pa.Array) -> pa.Array:
-        table = token_bytes(path)
-        decoded = (b"".join(map(table.__getitem__, r.tolist())) for r in id_arrays(rows))
-        return pa.array(decoded, pa.binary())
+        return decoded(rows, token_array(path))
 
     return docs.withColumn(into, decode(F.col(ids)))
 
